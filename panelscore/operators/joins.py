@@ -1,0 +1,23 @@
+"""Join helpers.
+
+Only a side whose size has a proven bound is broadcast. Geographic lookups and
+per-spec tables (factors x levels, model coefficients) are bounded by their domain, not
+by the data; ``bounded_broadcast`` still checks the row count against a limit before
+hinting, and otherwise leaves the strategy to the planner and adaptive execution.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOOKUP_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint for a lookup side when it has at most ``max_rows`` rows.
+
+    The bound is checked with a cheap count over the lookup (a small, pruned scan);
+    beyond it the side is joined without a hint."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
