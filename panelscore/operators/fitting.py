@@ -1,10 +1,10 @@
 """Model fitting on DataFrames.
 
 ``newton_fit`` minimises ``0.5 * |beta_penalised|^2 + C * sum(weight * loss)`` for the
-logistic and squared-hinge losses by Newton's method. Each iteration is one aggregate
-over the training rows that returns the loss, gradient and Hessian sums (a few hundred
-numbers), so the rows stay on the executors and only model-sized results reach the
-driver. With ``group`` set, independent models (one per group value) are fitted in the
+logistic and squared-hinge losses by Newton's method. Each iteration is one pass over
+the cached training rows: every partition computes its loss, gradient and Hessian sums
+with NumPy (``mapInPandas``, Arrow batches), and only those partials, a few hundred
+numbers per partition, reach the driver. With ``group`` set, independent models (one per group value) are fitted in the
 same passes: a walk-forward backtest of many refits costs as many passes as one fit.
 
 MLlib estimators are used where they express the model directly: least squares,
@@ -30,26 +30,53 @@ class NewtonResult:
     history: dict[object, list[float]] = field(default_factory=dict)
 
 
-def _dot(x, beta: Sequence[float]):
-    total = F.lit(beta[-1])
-    for j, b in enumerate(beta[:-1]):
-        total = total + x[j] * F.lit(float(b))
-    return total
-
-
-def _loss_terms(z, y, w, loss: str):
+def _loss_parts(z: np.ndarray, y: np.ndarray, w: np.ndarray, loss: str):
+    """Per-row loss, gradient factor and Hessian factor of the linear score ``z``."""
     if loss == "logistic":
-        p = 1.0 / (1.0 + F.exp(-z))
-        softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
+        p = 1.0 / (1.0 + np.exp(-z))
+        softplus = np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z)))
         return w * (softplus - y * z), w * (p - y), w * p * (1.0 - p)
     if loss == "squared_hinge":
         s = 2.0 * y - 1.0
-        m = F.greatest(1.0 - s * z, F.lit(0.0))
-        active = F.when(m > 0, 1.0).otherwise(0.0)
-        return w * m * m, -2.0 * w * s * m, 2.0 * w * active
+        m = np.maximum(1.0 - s * z, 0.0)
+        return w * m * m, -2.0 * w * s * m, 2.0 * w * (m > 0)
     raise ValueError(f"unknown loss {loss!r}")
 
 
+def _pass_function(betas: dict, d: int, loss: str):
+    """mapInPandas body: per partition and group, the loss, gradient and Hessian sums
+    at the group's current coefficients (intercept last)."""
+
+    def run(batches):
+        import pandas as pd
+
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["_x"].to_numpy()).astype(float).reshape(len(pdf), d)
+            x1 = np.hstack([x, np.ones((len(pdf), 1))])
+            y = pdf["_y"].to_numpy(float)
+            w = pdf["_w"].to_numpy(float)
+            g_all = pdf["_g"].to_numpy()
+            for g in np.unique(g_all):
+                if g not in betas:
+                    continue
+                m = g_all == g
+                xm = x1[m]
+                lz, r, h = _loss_parts(xm @ betas[g], y[m], w[m], loss)
+                part = (float(lz.sum()), xm.T @ r, (xm * h[:, None]).T @ xm)
+                if g in acc:
+                    a = acc[g]
+                    acc[g] = (a[0] + part[0], a[1] + part[1], a[2] + part[2])
+                else:
+                    acc[g] = part
+        for g, (lz, gr, he) in acc.items():
+            yield pd.DataFrame({"_g": [g], "l": [lz], "grad": [gr.tolist()], "hess": [he.ravel().tolist()]})
+
+    return run
+
+
 def newton_fit(
     df: DataFrame,
     features: str,
@@ -65,81 +92,61 @@ def newton_fit(
 ) -> NewtonResult:
     """Fit one model per value of ``group`` (one model when ``group`` is None)."""
     d = n_features
-    x = F.col(features)
-    y = F.col(label).cast("double")
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
     pen = np.ones(d + 1)
     if not penalize_intercept:
         pen[-1] = 0.0
-    pairs = [(j, k) for j in range(d + 1) for k in range(j, d + 1)]
-
-    def xj(j):
-        return F.lit(1.0) if j == d else x[j]
-
-    keys = [row[0] for row in df.select(group).distinct().collect()] if group else [None]
+    g_col = F.col(group) if group else F.lit(0)
+    data = df.select(
+        F.col(features).cast("array<double>").alias("_x"),
+        F.col(label).cast("double").alias("_y"),
+        (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"),
+        g_col.alias("_g"),
+    ).cache()
+    g_type = data.schema["_g"].dataType.simpleString()
+    schema = f"_g {g_type}, l double, grad array<double>, hess array<double>"
+    keys = [row[0] for row in data.select("_g").distinct().collect()]
     beta = {g: np.zeros(d + 1) for g in keys}
     step = {g: np.zeros(d + 1) for g in keys}
     scale = {g: 1.0 for g in keys}
     best = {g: np.inf for g in keys}
     history: dict[object, list[float]] = {g: [] for g in keys}
     active = set(keys)
-    spark = df.sparkSession
-
-    for _ in range(max_iter):
-        if not active:
-            break
-        trial = {g: beta[g] - scale[g] * step[g] for g in active}
-        if group:
-            table = spark.createDataFrame(
-                [(g, [float(v) for v in trial[g]]) for g in active], f"{group} {df.schema[group].dataType.simpleString()}, _beta array<double>"
-            )
-            rows = df.join(F.broadcast(table), group)
-            z = F.aggregate(
-                F.zip_with(x, F.slice("_beta", 1, d), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v
-            ) + F.col("_beta")[d]
-        else:
-            rows = df
-            z = _dot(x, list(trial[None]))
-        lz, r, h = _loss_terms(z, y, w, loss)
-        rows = rows.select(
-            *( [F.col(group)] if group else [] ),
-            lz.alias("_l"), r.alias("_r"), h.alias("_h"), x.alias("_x"),
-        )
-        xx = F.col("_x")
-
-        def xc(j):
-            return F.lit(1.0) if j == d else xx[j]
-
-        aggs = [F.sum("_l").alias("l")]
-        aggs += [F.sum(F.col("_r") * xc(j)).alias(f"g{j}") for j in range(d + 1)]
-        aggs += [F.sum(F.col("_h") * xc(j) * xc(k)).alias(f"h{j}_{k}") for j, k in pairs]
-        stats = (rows.groupBy(group) if group else rows).agg(*aggs).collect()
-        for row in stats:
-            g = row[group] if group else None
-            if g not in active:
-                continue
-            b = trial[g]
-            obj = 0.5 * float(np.sum(pen * b * b)) + c * row["l"]
-            if obj > best[g] * (1 + 1e-15) and scale[g] > 1e-8:
-                scale[g] /= 2.0  # backtrack towards the last accepted point
-                continue
-            beta[g], best[g] = b, obj
-            history[g].append(obj)
-            grad = c * np.array([row[f"g{j}"] for j in range(d + 1)]) + pen * b
-            hess = np.zeros((d + 1, d + 1))
-            for j, k in pairs:
-                hess[j, k] = hess[k, j] = c * row[f"h{j}_{k}"]
-            hess += np.diag(pen)
-            # Jacobi scaling keeps the solve accurate for unscaled features.
-            dscale = 1.0 / np.sqrt(np.maximum(np.diag(hess), 1e-300))
-            sol = np.linalg.lstsq(hess * np.outer(dscale, dscale), grad * dscale, rcond=None)[0]
-            step[g] = sol * dscale
-            scale[g] = 1.0
-            decrement = float(grad @ step[g])
-            if decrement < tol * max(1.0, abs(obj)):
-                active.discard(g)
-        # groups with no rows in this pass would loop forever; drop them
-        active &= {row[group] if group else None for row in stats}
+    try:
+        for _ in range(max_iter):
+            if not active:
+                break
+            trial = {g: beta[g] - scale[g] * step[g] for g in active}
+            totals: dict = {}
+            for row in data.mapInPandas(_pass_function(trial, d, loss), schema).collect():
+                g = row["_g"]
+                part = (row["l"], np.array(row["grad"]), np.array(row["hess"]).reshape(d + 1, d + 1))
+                a = totals.get(g)
+                totals[g] = part if a is None else (a[0] + part[0], a[1] + part[1], a[2] + part[2])
+            for g, (lz, gr, he) in totals.items():
+                if g not in active:
+                    continue
+                b = trial[g]
+                obj = 0.5 * float(np.sum(pen * b * b)) + c * lz
+                if obj > best[g] * (1 + 1e-15) and scale[g] > 1e-8:
+                    scale[g] /= 2.0  # backtrack towards the last accepted point
+                    continue
+                beta[g], best[g] = b, obj
+                history[g].append(obj)
+                grad = c * gr + pen * b
+                hess = c * he + np.diag(pen)
+                # Jacobi scaling keeps the solve accurate for unscaled features.
+                ds = 1.0 / np.sqrt(np.maximum(np.diag(hess), 1e-300))
+                sol = np.linalg.lstsq(hess * np.outer(ds, ds), grad * ds, rcond=None)[0]
+                step[g] = sol * ds
+                scale[g] = 1.0
+                if float(grad @ step[g]) < tol * max(1.0, abs(obj)):
+                    active.discard(g)
+            active &= set(totals)
+    finally:
+        data.unpersist()
+    if group is None:
+        beta = {None: beta[0]} if 0 in beta else {None: np.zeros(d + 1)}
+        history = {None: history.get(0, [])}
     return NewtonResult(beta, history)
 
 

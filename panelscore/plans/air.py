@@ -109,10 +109,10 @@ def latest_region_pages(pages: DataFrame) -> DataFrame:
     )
     latest = parsed.groupBy("region_id").agg(
         F.max_by(
-            F.struct("page_id", "geo_code", "cells"), F.struct("fetched_at", "page_id")
+            F.struct("page_id", "fetched_at", "geo_code", "cells"), F.struct("fetched_at", "page_id")
         ).alias("p")
     )
-    return latest.select("region_id", "p.page_id", "p.geo_code", "p.cells")
+    return latest.select("region_id", "p.page_id", "p.fetched_at", "p.geo_code", "p.cells")
 
 
 def densify_readings(latest: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -134,12 +134,14 @@ def densify_readings(latest: DataFrame, start: dt.date, end: dt.date) -> DataFra
             F.try_element_at(F.filter(F.col("recs"), lambda r: r["obs_date"] == d), F.lit(-1)).alias("hit"),
         ),
     )
+    keep = [c for c in ("page_id", "fetched_at") if c in latest.columns]
     return (
-        latest.select("region_id", "geo_code", recs.alias("recs"))
-        .select("region_id", "geo_code", F.inline(per_day))
+        latest.select("region_id", "geo_code", *keep, recs.alias("recs"))
+        .select("region_id", "geo_code", *keep, F.inline(per_day))
         .select(
             "region_id",
             "geo_code",
+            *keep,
             "obs_date",
             F.col("hit.reading").alias("reading"),
             F.col("hit").isNull().alias("filled"),
@@ -149,7 +151,8 @@ def densify_readings(latest: DataFrame, start: dt.date, end: dt.date) -> DataFra
 
 def region_daily(pages: DataFrame, start: dt.date = CALENDAR[0], end: dt.date = CALENDAR[1]) -> DataFrame:
     """Every region's parsed reading for each calendar day, from its latest report."""
-    return densify_readings(latest_region_pages(pages), start, end)
+    latest = latest_region_pages(pages).drop("page_id", "fetched_at")
+    return densify_readings(latest, start, end)
 
 
 def state_daily(region_days: DataFrame) -> DataFrame:

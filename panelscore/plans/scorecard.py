@@ -195,3 +195,36 @@ def build_scorecard(spark: SparkSession, panel: DataFrame, out: str) -> DataFram
 
 def scorecard_build(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     return build_scorecard(spark, panel_frame(spark, source_dir), out or result_table(spark, "scorecard_build"))
+
+
+def fit_scorecard_coefficients(encoded_rows: DataFrame):
+    """Class-balanced L2 logistic regression of bad days (level 2) on the seven WOE
+    columns, over rows where all of them and the target are present. Returns
+    (coefficient per factor, intercept)."""
+    from panelscore.operators.fitting import newton_fit
+    from panelscore.operators.modeling import balanced_weights
+
+    woe_cols = list(WOE_NAMES.values())
+    train = encoded_rows.dropna(subset=["level_mr", *woe_cols]).select(
+        F.array(*[F.col(c) for c in woe_cols]).alias("features"),
+        (F.col("level_mr") == 2).cast("int").alias("label"),
+    )
+    fit = newton_fit(balanced_weights(train).cache(), "features", "label", "weight", len(woe_cols), "logistic", 1.0, False)
+    beta = fit.coefficients[None]
+    return {f.name: float(beta[i]) for i, f in enumerate(PANEL_FACTORS)}, float(beta[-1])
+
+
+def fitted_scorecard(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job with fitted coefficients: levels and WOE (written once), a logistic fit
+    on the WOE-encoded rows, its coefficients written by factor name, and the points
+    table from them."""
+    out = out or fresh_output(spark, "fitted_scorecard")
+    levels = _replace(levelled(panel_frame(spark, source_dir)), f"{out}/levelled_panel")
+    woe = _replace(woe_from_levels(levels), f"{out}/woe_table")
+    coefs, intercept = fit_scorecard_coefficients(encoded(levels, woe))
+    table = spark.createDataFrame(
+        [(k, v) for k, v in coefs.items()] + [("intercept", intercept)], "term string, coefficient double"
+    )
+    _replace(table, f"{out}/coefficients")
+    pts = sc.points(woe, sc.coefficient_table(spark, coefs), intercept, POINTS_SCALE, POINTS_OFFSET)
+    return _replace(pts, f"{out}/scorecard")

@@ -121,24 +121,23 @@ def bad_responses(responses: DataFrame) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
-def latest_usable(responses: DataFrame) -> DataFrame:
+def latest_usable(geo_resp: DataFrame) -> DataFrame:
     """Per (geo, window_start): the usable response (non-empty array) with the greatest
-    fetched_at, then response_id. One aggregate over compact rows."""
-    usable = geo_responses(responses).filter(F.size("regions") > 0)
+    fetched_at, then response_id, from compact response rows. One aggregate over
+    compact rows, before any array is exploded."""
+    usable = geo_resp.filter(F.size("regions") > 0)
     return usable.groupBy("geo", "window_start").agg(
         F.max_by(F.struct("response_id", "regions"), F.struct("fetched_at", "response_id")).alias("w")
     ).select("geo", "window_start", "w.response_id", "w.regions")
 
 
-def interest_daily(
-    responses: DataFrame, names: list[str], start: dt.date = COLLECTION_DAYS[0],
+def interest_from_geo_responses(
+    geo_resp: DataFrame, names: list[str], start: dt.date = COLLECTION_DAYS[0],
     end: dt.date = COLLECTION_DAYS[1],
 ) -> DataFrame:
     """Keyword scores per state and day from the winning response of each country-day;
     a code repeated within a response keeps its first element."""
-    winners = latest_usable(
-        responses.filter(window_start("time_window").between(F.lit(start), F.lit(end)))
-    )
+    winners = latest_usable(geo_resp.filter(F.col("window_start").between(F.lit(start), F.lit(end))))
     elems = winners.select(
         "geo", "window_start", F.posexplode("regions").alias("pos", "r")
     ).filter(F.col("r.geoCode").isNotNull())
@@ -152,6 +151,15 @@ def interest_daily(
     )
 
 
+def interest_daily(
+    responses: DataFrame, names: list[str], start: dt.date = COLLECTION_DAYS[0],
+    end: dt.date = COLLECTION_DAYS[1],
+) -> DataFrame:
+    """Keyword scores per state and day from raw responses."""
+    picked = responses.filter(window_start("time_window").between(F.lit(start), F.lit(end)))
+    return interest_from_geo_responses(geo_responses(picked), names, start, end)
+
+
 def missing_days(
     responses: DataFrame, start: dt.date = COLLECTION_DAYS[0], end: dt.date = COLLECTION_DAYS[1]
 ) -> DataFrame:
