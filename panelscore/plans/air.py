@@ -309,3 +309,102 @@ def zip_blocks(states: DataFrame, dates: DataFrame, readings: DataFrame, block:
         F.try_to_date("date_text", "MM/dd/yyyy").alias("obs_date"),
         "reading_text",
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement restates a job's result over the raw tables registered as views.
+
+_FIRST_H1 = r"(?is)<h1\b[^>]*>(.*?)</h1\s*>"
+_IS_ERROR_SQL = (
+    f"coalesce(regexp_matches(html, '{_FIRST_H1}') AND "
+    f"regexp_replace(regexp_replace(regexp_extract(html, '{_FIRST_H1}', 1), '<[^>]*>', '', 'g'), "
+    r"'^\s+|\s+$', '', 'g') = 'This request completed with errors.', false)"
+)
+
+AIR_ERROR_PAGES_SQL = f"""
+SELECT page_id, region_id, fetched_at FROM air_pages
+WHERE kind = 'region' AND {_IS_ERROR_SQL}
+"""
+
+AIR_REGION_INDEX_SQL = r"""
+WITH tags AS (
+  SELECT page_id, unnest(regexp_extract_all(html, '(?i)<option\b[^>]*>', 0)) AS t
+  FROM air_pages WHERE kind = 'index'),
+vals AS (
+  SELECT page_id,
+         CASE WHEN regexp_matches(t, '(?i)\svalue\s*=\s*"([^"]*)"')
+              THEN regexp_extract(t, '(?i)\svalue\s*=\s*"([^"]*)"', 1)
+              ELSE regexp_extract(t, '(?i)\svalue\s*=\s*''([^'']*)''', 1) END AS region_id
+  FROM tags)
+SELECT DISTINCT page_id, region_id FROM vals WHERE region_id NOT IN ('-1', '')
+"""
+
+_LABEL_SQL = (
+    r"CASE WHEN regexp_matches(html, '(?is)</strong\s*>([^<]*)') THEN "
+    r"regexp_replace(regexp_extract(html, '(?is)</strong\s*>([^<]*)', 1), '^\s+|\s+$', '', 'g') END"
+)
+_AFTER_COMMA_SQL = (
+    r"CASE WHEN strpos(label, ',') > 0 THEN "
+    r"regexp_replace(regexp_extract(label, ',([^,]*)$', 1), '^\s+|\s+$', '', 'g') END"
+)
+
+AIR_REGION_LABELS_SQL = f"""
+WITH l AS (
+  SELECT page_id, region_id, {_LABEL_SQL} AS label FROM air_pages
+  WHERE kind = 'region' AND NOT {_IS_ERROR_SQL})
+SELECT page_id, region_id, label, {_AFTER_COMMA_SQL} AS geo_code FROM l
+"""
+
+_REGION_DAILY_SQL = f"""
+WITH rp AS (
+  SELECT page_id, region_id, fetched_at, html FROM air_pages
+  WHERE kind = 'region' AND NOT {_IS_ERROR_SQL}),
+latest AS (
+  SELECT * FROM rp
+  QUALIFY row_number() OVER (PARTITION BY region_id ORDER BY fetched_at DESC, page_id DESC) = 1),
+lab AS (SELECT region_id, html, {_LABEL_SQL} AS label FROM latest),
+cells AS (
+  SELECT region_id, {_AFTER_COMMA_SQL} AS geo_code,
+         list_transform(regexp_extract_all(html, '(?is)<td\\b[^>]*>(.*?)</td\\s*>', 1),
+           lambda c: regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '^\\s+|\\s+$', '', 'g')) AS cells
+  FROM lab),
+recs AS (
+  SELECT region_id, k, cells[9 * k + 1] AS date_text, cells[9 * k + 2] AS reading_text
+  FROM (SELECT region_id, cells, unnest(range(0, (len(cells) + 8) // 9)) AS k FROM cells)),
+parsed AS (
+  SELECT region_id, k,
+         CASE WHEN regexp_full_match(date_text, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+              THEN CAST(try_strptime(date_text, '%m/%d/%Y') AS DATE) END AS obs_date,
+         CASE WHEN regexp_full_match(reading_text, '[0-9]+') AND TRY_CAST(reading_text AS INTEGER) <> 0
+              THEN TRY_CAST(reading_text AS INTEGER) END AS reading
+  FROM recs),
+best AS (
+  SELECT region_id, obs_date, reading FROM parsed
+  WHERE obs_date BETWEEN DATE '2020-01-01' AND DATE '2020-04-27'
+  QUALIFY row_number() OVER (PARTITION BY region_id, obs_date ORDER BY k DESC) = 1),
+cal AS (
+  SELECT region_id, geo_code, CAST(d AS DATE) AS obs_date
+  FROM cells, generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2020-04-27', INTERVAL 1 DAY) AS g(d))
+SELECT cal.region_id, cal.geo_code, cal.obs_date, best.reading,
+       best.obs_date IS NULL AS filled
+FROM cal LEFT JOIN best ON cal.region_id IS NOT DISTINCT FROM best.region_id AND cal.obs_date = best.obs_date
+"""
+
+AIR_REGION_DAILY_SQL = _REGION_DAILY_SQL
+
+# Half-even rounding to one decimal of sum / n, in exact integer arithmetic.
+AIR_QUALITY_DAILY_SQL = f"""
+WITH rd AS ({_REGION_DAILY_SQL}),
+g AS (
+  SELECT geo_code, obs_date, CAST(sum(reading) AS HUGEINT) AS s, count(reading) AS n_readings,
+         count(*) AS n_regions
+  FROM rd WHERE geo_code IS NOT NULL GROUP BY geo_code, obs_date),
+q AS (SELECT *, (10 * s) // n_readings AS fl, (10 * s) % n_readings AS r FROM g)
+SELECT geo_code, obs_date,
+       CASE WHEN n_readings = 0 THEN 0.0
+            ELSE CAST(fl + CASE WHEN 2 * r > n_readings THEN 1
+                                WHEN 2 * r = n_readings AND fl % 2 = 1 THEN 1 ELSE 0 END AS DOUBLE) / 10
+       END AS air_value_avg,
+       n_readings, n_regions
+FROM q
+"""

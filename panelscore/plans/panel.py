@@ -310,3 +310,68 @@ def unmatched_states(spark: SparkSession, source_dir: str) -> DataFrame:
         *[F.coalesce(c, F.lit(False)).alias(c) for c in ("has_cases", "has_capacity", "has_interest", "has_air")],
         F.coalesce("panel_rows", F.lit(0)).cast("long").alias("panel_rows"),
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement restates a job's result over the raw tables registered as views.
+
+COUNTY_DAILY_LONG_SQL = """
+WITH u AS (SELECT DISTINCT * FROM case_series_wide)
+SELECT uid, fips, province_state, measure,
+       CAST(strptime(substr(day, 3), '%Y_%m_%d') AS DATE) AS obs_date, value
+FROM u UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^d_')))
+"""
+
+STATE_DAILY_CASES_SQL = f"""
+WITH long AS ({COUNTY_DAILY_LONG_SQL}),
+k AS (SELECT *, lower(trim(province_state)) AS state_key FROM long),
+agg AS (
+  SELECT state_key, obs_date,
+         sum(value) FILTER (WHERE measure = 'confirmed') AS confirmed,
+         sum(value) FILTER (WHERE measure = 'deaths') AS deaths,
+         count(*) FILTER (WHERE measure = 'confirmed') AS nc,
+         count(*) FILTER (WHERE measure = 'deaths') AS nd
+  FROM k GROUP BY state_key, obs_date),
+ns AS (SELECT state_key, count(DISTINCT uid) AS n_series FROM k GROUP BY state_key)
+SELECT a.state_key, a.obs_date, a.confirmed, a.deaths, ns.n_series
+FROM agg a JOIN ns USING (state_key) WHERE a.nc > 0 AND a.nd > 0
+"""
+
+STATE_CAPACITY_TOTALS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM county_capacity)
+SELECT lower(trim(state_name)) AS state_key, count(*) AS n_counties,
+       sum(icu_beds) AS icu_beds, sum(total_population) AS total_population,
+       sum(population_60_plus) AS population_60_plus
+FROM u GROUP BY 1
+"""
+
+COUNTY_STATE_LOOKUP_SQL = """
+WITH c AS (SELECT DISTINCT fips, state_name, geo_code FROM county_capacity),
+p AS (SELECT geo_code, state_name AS lookup_name FROM provinces WHERE state_name IS NOT NULL)
+SELECT c.fips, c.geo_code, p.lookup_name AS state_name,
+       CASE WHEN p.lookup_name IS NULL THEN NULL
+            ELSE lower(trim(c.state_name)) = lower(trim(p.lookup_name)) END AS name_matches
+FROM c LEFT JOIN p ON c.geo_code = p.geo_code
+"""
+
+STATE_DAILY_VISITS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM visit_series_wide),
+codes AS (SELECT DISTINCT fips, geo_code FROM county_capacity WHERE geo_code IS NOT NULL),
+melted AS (
+  SELECT fips, venue, CAST(strptime(substr(day, 3), '%Y_%m_%d') AS DATE) AS obs_date, value
+  FROM u UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^d_')))),
+long AS (
+  SELECT codes.geo_code, m.fips, m.venue, m.obs_date, m.value
+  FROM melted m JOIN codes ON m.fips = codes.fips
+  WHERE m.venue IN ('grocery', 'hospital')),
+agg AS (
+  SELECT geo_code, obs_date,
+         sum(value) FILTER (WHERE venue = 'grocery') AS grocery,
+         sum(value) FILTER (WHERE venue = 'hospital') AS hospital,
+         count(*) FILTER (WHERE venue = 'grocery') AS ng,
+         count(*) FILTER (WHERE venue = 'hospital') AS nh
+  FROM long GROUP BY geo_code, obs_date),
+nc AS (SELECT geo_code, count(DISTINCT fips) AS n_counties FROM long GROUP BY geo_code)
+SELECT a.geo_code, a.obs_date, a.grocery, a.hospital, nc.n_counties
+FROM agg a JOIN nc USING (geo_code) WHERE a.ng > 0 AND a.nh > 0
+"""
