@@ -74,3 +74,43 @@ def event_error_woe(spark: SparkSession, source_dir: str) -> DataFrame:
     return error_woe(
         nation_day_panel(read_table(spark, source_dir, "events"), read_table(spark, source_dir, "customer"))
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+EVENT_ERROR_WOE_SQL = """
+WITH p AS (
+  SELECT c.c_nationkey, CAST(e.ts AS DATE) AS day, count(*) AS n,
+         count(*) FILTER (WHERE e.event_type = 'click') AS n_click,
+         count(*) FILTER (WHERE e.event_type = 'view') AS n_view,
+         count(*) FILTER (WHERE e.event_type = 'purchase') AS n_purchase,
+         count(*) FILTER (WHERE e.event_type = 'error') AS n_error,
+         sum(CAST(e.value AS DECIMAL(38, 6))) AS vs, count(e.value) AS vn
+  FROM events e JOIN customer c ON e.user_id = c.c_custkey
+  WHERE e.ts IS NOT NULL AND c.c_nationkey IS NOT NULL
+  GROUP BY 1, 2),
+s AS (
+  SELECT CASE WHEN n_error / n > 0.2 THEN 2 ELSE 1 END AS t,
+         n_click / n AS click, n_view / n AS view, n_purchase / n AS purchase,
+         CASE WHEN vn = 0 THEN NULL ELSE vs / vn END AS mean_value
+  FROM p),
+long AS (
+  SELECT 'click' AS factor, t, CASE WHEN click <= 0.17 THEN 1 WHEN click <= 0.23 THEN 2 ELSE 3 END AS level FROM s
+  UNION ALL SELECT 'view', t, CASE WHEN view <= 0.17 THEN 1 WHEN view <= 0.23 THEN 2 ELSE 3 END FROM s
+  UNION ALL SELECT 'purchase', t, CASE WHEN purchase <= 0.17 THEN 1 WHEN purchase <= 0.23 THEN 2 ELSE 3 END FROM s
+  UNION ALL SELECT 'value', t, CASE WHEN mean_value IS NULL THEN NULL WHEN mean_value <= 45 THEN 1
+                                    WHEN mean_value <= 55 THEN 2 ELSE 3 END FROM s),
+grid AS (SELECT * FROM (VALUES ('click'), ('view'), ('purchase'), ('value')) f(factor), (VALUES (1), (2), (3)) v(level)),
+c AS (SELECT factor, level, count(*) FILTER (WHERE t = 1) AS goods, count(*) FILTER (WHERE t = 2) AS bads
+      FROM long WHERE level IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT grid.factor, grid.level, coalesce(goods, 0) AS goods, coalesce(bads, 0) AS bads
+      FROM grid LEFT JOIN c USING (factor, level)),
+t AS (SELECT *, sum(goods) OVER (PARTITION BY factor) AS gg, sum(bads) OVER (PARTITION BY factor) AS bb FROM g),
+w AS (SELECT factor, level, goods, bads,
+             CASE WHEN gg = 0 OR bb = 0 THEN NULL ELSE goods / gg END AS dg,
+             CASE WHEN gg = 0 OR bb = 0 THEN NULL ELSE bads / bb END AS db FROM t),
+x AS (SELECT *, CASE WHEN dg > 0 AND db > 0 THEN ln(dg / db) END AS woe FROM w)
+SELECT factor, level, goods, bads, woe,
+       coalesce(sum((dg - db) * woe) OVER (PARTITION BY factor), 0.0) AS iv
+FROM x
+"""

@@ -384,3 +384,58 @@ def model_comparison(spark: SparkSession, source_dir: str, out: str | None = Non
     out = out or fresh_output(spark, "model_comparison")
     table.write.mode("errorifexists").parquet(out)
     return spark.read.schema(table.schema).parquet(out)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_COMPLETE_SQL = f"""
+SELECT * FROM model_rows
+WHERE mortality_rate IS NOT NULL AND {" AND ".join(f"{c} IS NOT NULL" for c in BASE_FEATURES)}
+"""
+
+MODEL_FEATURES_SQL = f"""
+WITH k AS ({_COMPLETE_SQL}),
+ent AS (SELECT geo_code, CAST(row_number() OVER (ORDER BY geo_code) - 1 AS INTEGER) AS entity_index
+        FROM (SELECT DISTINCT geo_code FROM k)),
+first AS (SELECT min(obs_date) AS d0 FROM k)
+SELECT k.row_id, k.geo_code, k.obs_date, k.mortality_rate,
+       CAST(k.mortality_rate >= 0.01 AS INTEGER) AS label, ent.entity_index,
+       CAST(date_diff('day', first.d0, k.obs_date) AS INTEGER) AS day_index,
+       [{", ".join(f"CAST(k.{c} AS DOUBLE)" for c in BASE_FEATURES)},
+        CAST(ent.entity_index AS DOUBLE), CAST(date_diff('day', first.d0, k.obs_date) AS DOUBLE)] AS features
+FROM k JOIN ent USING (geo_code), first
+"""
+
+TIME_SPLIT_SQL = f"""
+WITH f AS ({MODEL_FEATURES_SQL}), m AS (SELECT max(day_index) + 1 AS d FROM f)
+SELECT row_id, day_index, CASE WHEN day_index < CAST(floor(d * 0.8) AS INTEGER) THEN 'train' ELSE 'test' END AS split
+FROM f, m
+"""
+
+BURN_IN_SPLIT_SQL = f"""
+WITH f AS ({MODEL_FEATURES_SQL}), m AS (SELECT max(day_index) + 1 AS d FROM f)
+SELECT row_id, day_index,
+       CASE WHEN day_index < CAST(floor(d * 0.3) AS INTEGER) THEN 'discard'
+            WHEN day_index < CAST(floor(d * 0.8) AS INTEGER) THEN 'train' ELSE 'test' END AS split
+FROM f, m
+"""
+
+TAIL_HOLDOUT_SQL = f"""
+WITH f AS ({MODEL_FEATURES_SQL}), m AS (SELECT max(day_index) AS mx FROM f)
+SELECT row_id, day_index, CASE WHEN day_index > mx - 20 THEN 'test' ELSE 'train' END AS split
+FROM f, m
+"""
+
+CLASS_COUNTS_BY_DAY_SQL = f"""
+SELECT obs_date, count(*) FILTER (WHERE label = 0) AS good, count(*) FILTER (WHERE label = 1) AS bad,
+       count(*) AS n_rows
+FROM ({MODEL_FEATURES_SQL}) GROUP BY obs_date
+"""
+
+BALANCED_WEIGHTS_SQL = f"""
+WITH s AS ({TIME_SPLIT_SQL}), f AS ({MODEL_FEATURES_SQL}),
+t AS (SELECT f.row_id, f.label FROM f JOIN s USING (row_id) WHERE s.split = 'train'),
+c AS (SELECT label, count(*) AS nl FROM t GROUP BY label),
+n AS (SELECT count(*) AS n, count(DISTINCT label) AS k FROM t)
+SELECT t.row_id, t.label, n.n / (n.k * c.nl) AS weight FROM t JOIN c USING (label), n
+"""

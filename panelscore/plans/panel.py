@@ -375,3 +375,26 @@ nc AS (SELECT geo_code, count(DISTINCT fips) AS n_counties FROM long GROUP BY ge
 SELECT a.geo_code, a.obs_date, a.grocery, a.hospital, nc.n_counties
 FROM agg a JOIN nc USING (geo_code) WHERE a.ng > 0 AND a.nh > 0
 """
+
+STATE_DAY_PANEL_SQL = f"""
+WITH cases AS ({STATE_DAILY_CASES_SQL}),
+cap AS ({STATE_CAPACITY_TOTALS_SQL}),
+st AS (SELECT geo_code, state_name, state_latitude, lower(trim(state_name)) AS state_key
+       FROM provinces WHERE state_name IS NOT NULL),
+interest AS ({trends.SEARCH_INTEREST_DAILY_SQL}),
+airq AS ({air.AIR_QUALITY_DAILY_SQL})
+SELECT st.geo_code, st.state_name, cases.obs_date, cases.confirmed, cases.deaths, cap.icu_beds,
+       cap.total_population, cap.population_60_plus, st.state_latitude AS latitude,
+       CASE WHEN cases.deaths IS NULL OR cases.confirmed IS NULL THEN NULL
+            WHEN cases.confirmed = 0 THEN 0.0 ELSE cases.deaths / cases.confirmed END AS mortality_rate,
+       CASE WHEN cap.icu_beds = 0 THEN NULL ELSE cap.population_60_plus / cap.icu_beds END
+         AS residents_60_per_icu_bed,
+       interest.mask, interest.face_mask, interest.covid_19, interest.coronavirus, interest.sanitizer,
+       airq.air_value_avg
+FROM cases
+JOIN cap USING (state_key)
+JOIN st USING (state_key)
+JOIN interest ON interest.geo_code = st.geo_code AND interest.obs_date = cases.obs_date
+JOIN airq ON airq.geo_code = st.geo_code AND airq.obs_date = cases.obs_date
+WHERE cases.obs_date BETWEEN DATE '2020-01-22' AND DATE '2020-04-20'
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.operators import scorecard as sc
-from panelscore.plans.panel import panel_frame
+from panelscore.plans.panel import STATE_DAY_PANEL_SQL, panel_frame
 from panelscore.session import fresh_output, result_table
 from panelscore.sources.tables import CASE_SERIES_DAYS
 
@@ -228,3 +228,79 @@ def fitted_scorecard(spark: SparkSession, source_dir: str, out: str | None = Non
     _replace(table, f"{out}/coefficients")
     pts = sc.points(woe, sc.coefficient_table(spark, coefs), intercept, POINTS_SCALE, POINTS_OFFSET)
     return _replace(pts, f"{out}/scorecard")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement restates a job's result over the raw tables registered as views.
+
+def _level_sql(col: str, a: float, b: float) -> str:
+    return (
+        f"CASE WHEN {col} IS NULL OR isnan({col}) THEN NULL WHEN {col} <= {a} THEN 1 "
+        f"WHEN {col} <= {b} THEN 2 ELSE 3 END"
+    )
+
+
+_PANEL_SQL = STATE_DAY_PANEL_SQL
+
+LEVELLED_PANEL_SQL = f"""
+WITH p AS ({_PANEL_SQL})
+SELECT geo_code, obs_date,
+       CASE WHEN mortality_rate IS NULL OR isnan(mortality_rate) THEN NULL
+            WHEN mortality_rate <= 0.01 THEN 1 ELSE 2 END AS level_mr,
+       {", ".join(f"{_level_sql('CAST(' + f.source + ' AS DOUBLE)', *f.cuts)} AS {f.level_column}" for f in PANEL_FACTORS)}
+FROM p
+"""
+
+CONTINGENCY_COUNTS_SQL = f"""
+WITH l AS ({LEVELLED_PANEL_SQL}),
+long AS (
+  {" UNION ALL ".join(f"SELECT '{f.name}' AS factor, level_mr, {f.level_column} AS level FROM l" for f in PANEL_FACTORS)}),
+grid AS (
+  SELECT factor, level FROM (VALUES {", ".join(f"('{f.name}')" for f in PANEL_FACTORS)}) f(factor),
+  (VALUES (1), (2), (3)) v(level)),
+c AS (
+  SELECT factor, level, count(*) FILTER (WHERE level_mr = 1) AS goods,
+         count(*) FILTER (WHERE level_mr = 2) AS bads
+  FROM long WHERE level_mr IS NOT NULL AND level IS NOT NULL GROUP BY factor, level)
+SELECT grid.factor, grid.level, coalesce(goods, 0) + coalesce(bads, 0) AS count,
+       coalesce(goods, 0) AS goods, coalesce(bads, 0) AS bads
+FROM grid LEFT JOIN c USING (factor, level)
+"""
+
+WOE_TABLE_SQL = f"""
+WITH c AS ({CONTINGENCY_COUNTS_SQL}),
+t AS (
+  SELECT *, sum(goods) OVER (PARTITION BY factor) AS gg, sum(bads) OVER (PARTITION BY factor) AS bb FROM c),
+d AS (
+  SELECT factor, level, count, goods, bads,
+         CASE WHEN gg + bb = 0 THEN NULL ELSE (goods + bads) / (gg + bb) END AS dist_count,
+         CASE WHEN gg = 0 THEN NULL ELSE goods / gg END AS dist_goods,
+         CASE WHEN bb = 0 THEN NULL ELSE bads / bb END AS dist_bads,
+         CASE WHEN bads = 0 THEN NULL ELSE goods / bads END AS odds
+  FROM t),
+r AS (SELECT *, CASE WHEN dist_bads = 0 THEN NULL ELSE dist_goods / dist_bads END AS goods_divide_bads FROM d)
+SELECT *, CASE WHEN goods_divide_bads > 0 THEN ln(goods_divide_bads) END AS woe FROM r
+"""
+
+IV_CONTRIBUTIONS_SQL = f"""
+SELECT factor, level, (dist_goods - dist_bads) * woe AS iv_term FROM ({WOE_TABLE_SQL})
+"""
+
+INFORMATION_VALUE_SQL = f"""
+SELECT factor, coalesce(sum(iv_term), 0.0) AS iv,
+       CAST(count(*) FILTER (WHERE iv_term IS NULL) AS INTEGER) AS levels_skipped
+FROM ({IV_CONTRIBUTIONS_SQL}) GROUP BY factor
+"""
+
+GLOBAL_CLASS_TOTALS_SQL = f"""
+SELECT factor, sum(goods) AS goods, sum(bads) AS bads, sum(count) AS count
+FROM ({CONTINGENCY_COUNTS_SQL}) GROUP BY factor
+"""
+
+SCORECARD_POINTS_SQL = f"""
+WITH w AS ({WOE_TABLE_SQL}),
+k AS (SELECT * FROM (VALUES {", ".join(f"('{k}', {v!r})" for k, v in REFERENCE_COEFFICIENTS.items())}) k(factor, coefficient))
+SELECT factor || '_Level_' || CAST(level AS VARCHAR) AS characteristic_name, factor, level,
+       round_even((woe * coefficient + ({REFERENCE_INTERCEPT!r})) * {POINTS_SCALE!r} + {POINTS_OFFSET!r}, 2) AS point
+FROM w JOIN k USING (factor)
+"""

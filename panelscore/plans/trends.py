@@ -260,3 +260,44 @@ def interest_daily_append(spark: SparkSession, source_dir: str, table: str | Non
 def read_interest_table(spark: SparkSession, table: str, names: list[str]) -> DataFrame:
     schema = "geo_code string, " + ", ".join(f"{n} int" for n in names) + ", obs_date date"
     return spark.read.schema(schema).parquet(table).select("geo_code", "obs_date", *names)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement restates a job's result over the raw tables registered as views.
+
+TREND_GEO_ROWS_SQL = """
+WITH g AS (
+  SELECT response_id, geo, fetched_at,
+         CAST(substr(time_window, 1, 10) AS DATE) AS window_start,
+         json_transform(json_extract(substr(body, 6), '$.default.geoMapData'),
+              '[{"geoCode": "VARCHAR", "geoName": "VARCHAR", "value": ["INTEGER"]}]') AS regions
+  FROM trend_responses
+  WHERE kind = 'geo_map' AND status = 200 AND json_valid(substr(body, 6))),
+e AS (SELECT response_id, geo, fetched_at, window_start, unnest(regions) AS r FROM g)
+SELECT response_id, geo, fetched_at, window_start, r.geoCode AS geo_code, r.geoName AS geo_name,
+       r."value" AS scores
+FROM e
+"""
+
+SEARCH_INTEREST_DAILY_SQL = """
+WITH g AS (
+  SELECT response_id, geo, fetched_at,
+         CAST(substr(time_window, 1, 10) AS DATE) AS window_start,
+         json_transform(json_extract(substr(body, 6), '$.default.geoMapData'),
+              '[{"geoCode": "VARCHAR", "geoName": "VARCHAR", "value": ["INTEGER"]}]') AS regions
+  FROM trend_responses
+  WHERE kind = 'geo_map' AND status = 200 AND json_valid(substr(body, 6))),
+w AS (
+  SELECT * FROM g
+  WHERE len(regions) > 0 AND window_start BETWEEN DATE '2020-01-20' AND DATE '2020-04-21'
+  QUALIFY row_number() OVER (PARTITION BY geo, window_start ORDER BY fetched_at DESC, response_id DESC) = 1),
+e AS (
+  SELECT geo, window_start, unnest(regions) AS r, unnest(range(len(regions))) AS pos FROM w),
+f AS (
+  SELECT * FROM e WHERE r.geoCode IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY geo, window_start, r.geoCode ORDER BY pos) = 1)
+SELECT r.geoCode AS geo_code, window_start AS obs_date,
+       r."value"[1] AS mask, r."value"[2] AS face_mask, r."value"[3] AS covid_19,
+       r."value"[4] AS coronavirus, r."value"[5] AS sanitizer
+FROM f
+"""
