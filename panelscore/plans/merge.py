@@ -38,6 +38,15 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def _all_versions(spark: SparkSession, table: str) -> list[int]:
+    """Every version folder, committed or left behind by a stopped run."""
+    root, fs = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    return [int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
+
+
 def read_current(spark: SparkSession, table: str, schema) -> DataFrame | None:
     versions = committed_versions(spark, table)
     if not versions:
@@ -64,11 +73,11 @@ def merge_into(spark: SparkSession, new: DataFrame, table: str, keys: Sequence[s
     """Merge ``new`` into ``table`` by ``keys`` as a new committed version; returns the
     merged table read back. A key twice in ``new`` fails the job."""
     counted = new.withColumn("_dups", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    checked = counted.withColumn(
-        "_dups", F.when(F.col("_dups") > 1, F.raise_error(F.lit("a key occurs twice in the merge input"))).otherwise(F.col("_dups"))
+    checked = counted.filter(
+        F.when(F.col("_dups") > 1, F.raise_error(F.lit("a key occurs twice in the merge input"))).otherwise(F.lit(True))
     ).drop("_dups")
     versions = committed_versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = max([0, *versions, *_all_versions(spark, table)]) + 1
     target = f"{table}/{VERSION_PREFIX}{nxt}"
     if versions:
         old = spark.read.schema(new.schema).parquet(f"{table}/{VERSION_PREFIX}{versions[-1]}")
