@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelscore.operators import scorecard as sc
 from panelscore.plans.panel import STATE_DAY_PANEL_SQL, panel_frame
-from panelscore.session import fresh_output, result_table
+from panelscore.session import fresh_output, materialize, result_table
 from panelscore.sources.tables import CASE_SERIES_DAYS
 
 # Target: a day is good when its mortality rate is at most 1 percent.
@@ -160,14 +160,21 @@ def scorecard_points(spark: SparkSession, source_dir: str, out: str | None = Non
     return _replace(pts, out or result_table(spark, "scorecard_points"))
 
 
+def _levels_and_woe(spark: SparkSession, source_dir: str):
+    """The levelled panel and its WOE table, each computed once: the per-factor lookups
+    that follow read them from the checkpoint instead of recomputing the panel."""
+    levels = materialize(levelled(panel_frame(spark, source_dir)))
+    return levels, materialize(woe_from_levels(levels))
+
+
 def woe_encoded_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    levels = levelled(panel_frame(spark, source_dir))
-    return encoded(levels, woe_from_levels(levels))
+    levels, woe = _levels_and_woe(spark, source_dir)
+    return encoded(levels, woe)
 
 
 def row_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    levels = levelled(panel_frame(spark, source_dir))
-    return scores(levels, reference_points(woe_from_levels(levels), rounded=False))
+    levels, woe = _levels_and_woe(spark, source_dir)
+    return scores(levels, reference_points(woe, rounded=False))
 
 
 def state_scores(spark: SparkSession, source_dir: str) -> DataFrame:

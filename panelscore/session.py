@@ -38,3 +38,10 @@ def fresh_output(spark: SparkSession, name: str) -> str:
 def result_table(spark: SparkSession, name: str) -> str:
     """The stable folder of a result table that each run replaces."""
     return f"{shared_root(spark)}/panelscore/tables/{name}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    folder, for results that several later branches of a plan read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,9 +20,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+BLANKS = " \t\n\r\f"
+
+
 def strip_tags(c: Column | str) -> Column:
-    """Text of an HTML fragment: inner tags removed, outer white space trimmed."""
-    return trimmed(F.regexp_replace(_col(c), r"<[^>]*>", ""))
+    """Text of an HTML fragment: inner tags removed, outer white space trimmed. The
+    regular expression only runs on fragments that contain a tag."""
+    x = _col(c)
+    text = F.when(F.instr(x, "<") > 0, F.regexp_replace(x, r"<[^>]*>", "")).otherwise(x)
+    return F.trim(text, F.lit(BLANKS))
 
 
 def attribute_values(html: Column | str, tag: str, attr: str) -> Column:

@@ -71,6 +71,19 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry CPU-heavy work (raw pages, wide series, event facts).
+HEAVY_TABLES = frozenset({"air_pages", "case_series_wide", "visit_series_wide", "events"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the session's cores when the scan produced fewer
+    splits than that (one large row group, say). A scan that is already split finely,
+    as on a cluster reading many files, is returned unchanged and adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``source_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spread(df) if name in HEAVY_TABLES else df
