@@ -27,8 +27,10 @@ def _latest_region_days(store: DataFrame) -> DataFrame:
     """Region-day rows of each region's latest page in the store."""
     latest = store.groupBy("region_id").agg(
         F.max_by(F.struct("page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("p")
-    ).select("region_id", F.col("p.page_id").alias("page_id"))
-    return store.join(latest, ["region_id", "page_id"], "left_semi")
+    ).select(F.col("region_id").alias("_r"), F.col("p.page_id").alias("_p"))
+    # Pages without a region id form one region, as in the batch job: null-safe keys.
+    cond = store["region_id"].eqNullSafe(latest["_r"]) & (store["page_id"] == latest["_p"])
+    return store.join(latest, cond, "left_semi")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, table: str) -> None:
@@ -39,7 +41,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
     if written.limit(1).count() == 0:
         return
     everything = spark.read.parquet(store)
-    touched_codes = everything.join(regions, "region_id", "left_semi").select("geo_code").distinct()
+    touched = everything.join(
+        regions.withColumnRenamed("region_id", "_r"), everything["region_id"].eqNullSafe(F.col("_r")), "left_semi"
+    )
+    touched_codes = touched.select("geo_code").distinct()
     current = _latest_region_days(everything)
     in_touched = current.join(touched_codes, current["geo_code"].eqNullSafe(touched_codes["geo_code"]), "left_semi")
     daily = air.state_daily(in_touched.drop("page_id", "fetched_at", "batch_id"))
