@@ -62,6 +62,10 @@ def daily_sums_wide(
 
 def first_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for tables whose rows equal in ``key`` are exact copies.
-    Partial aggregation drops local copies before the shuffle."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
+
+    For such tables one row per key is one row per distinct row, so the copies are
+    dropped by a hash aggregate on the whole row: map-side de-duplication, no sort and
+    no per-column buffers (``first`` over strings would force a sort-based aggregate).
+    ``key`` names the identity the copies share."""
+    del key
+    return df.distinct()
