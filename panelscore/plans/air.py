@@ -311,7 +311,7 @@ def zip_blocks(states: DataFrame, dates: DataFrame, readings: DataFrame, block:
     )
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------- SQL restatements (DuckDB)
 # Each statement restates a job's result over the raw tables registered as views.
 
 _FIRST_H1 = r"(?is)<h1\b[^>]*>(.*?)</h1\s*>"

@@ -76,7 +76,7 @@ def event_error_woe(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------- SQL restatements (DuckDB)
 
 EVENT_ERROR_WOE_SQL = """
 WITH p AS (

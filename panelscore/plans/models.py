@@ -386,7 +386,7 @@ def model_comparison(spark: SparkSession, source_dir: str, out: str | None = Non
     return spark.read.schema(table.schema).parquet(out)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------- SQL restatements (DuckDB)
 
 _COMPLETE_SQL = f"""
 SELECT * FROM model_rows

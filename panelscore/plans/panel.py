@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,8 +271,6 @@ def panel_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFram
     """The first ``n`` panel rows by date, then code; a top-n, so the sort is a
     per-partition top-n followed by a merge of ``n`` rows per partition."""
     top = panel_frame(spark, source_dir).orderBy("obs_date", "geo_code").limit(n)
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy("obs_date", "geo_code")).alias("rank"),
         "geo_code", "obs_date", "confirmed", "deaths", "mortality_rate",
@@ -312,7 +310,7 @@ def unmatched_states(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------- SQL restatements (DuckDB)
 # Each statement restates a job's result over the raw tables registered as views.
 
 COUNTY_DAILY_LONG_SQL = """

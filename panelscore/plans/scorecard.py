@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.operators import scorecard as sc
+from panelscore.operators.fitting import newton_fit
+from panelscore.operators.modeling import balanced_weights
 from panelscore.plans.panel import STATE_DAY_PANEL_SQL, panel_frame
 from panelscore.session import fresh_output, materialize, result_table
 from panelscore.sources.tables import CASE_SERIES_DAYS
@@ -21,7 +23,7 @@ from panelscore.sources.tables import CASE_SERIES_DAYS
 # Target: a day is good when its mortality rate is at most 1 percent.
 MORTALITY_THRESHOLD = 0.01
 
-# The seven panel factors with the reference's right-closed cut points (a, b):
+# The seven panel factors and their right-closed cut points (a, b):
 # level 1 for x <= a, 2 for a < x <= b, 3 above.
 PANEL_FACTORS = (
     sc.Factor("ICU", "residents_60_per_icu_bed", "level_icu", (750.0, 1000.0)),
@@ -33,12 +35,12 @@ PANEL_FACTORS = (
     sc.Factor("air_avg", "air_value_avg", "level_air_avg", (32.0, 48.0)),
 )
 
-# The reference's fixed model: shared intercept, points scale and offset, and one
+# The fixed scoring model: shared intercept, points scale and offset, and one
 # coefficient per factor.
-REFERENCE_INTERCEPT = -0.01161306
+FIXED_INTERCEPT = -0.01161306
 POINTS_SCALE = 115.41
 POINTS_OFFSET = 148.5
-REFERENCE_COEFFICIENTS = {
+FIXED_COEFFICIENTS = {
     "ICU": -0.0019276020458007983,
     "trends_mask": 0.12154219147248996,
     "trends_face_mask": -0.7607582033915038,
@@ -71,9 +73,9 @@ def woe_from_levels(levels: DataFrame) -> DataFrame:
     return sc.woe_table(sc.contingency(levels, PANEL_FACTORS))
 
 
-def reference_points(woe: DataFrame, rounded: bool = True) -> DataFrame:
-    coefs = sc.coefficient_table(woe.sparkSession, REFERENCE_COEFFICIENTS)
-    return sc.points(woe, coefs, REFERENCE_INTERCEPT, POINTS_SCALE, POINTS_OFFSET, rounded)
+def fixed_model_points(woe: DataFrame, rounded: bool = True) -> DataFrame:
+    coefs = sc.coefficient_table(woe.sparkSession, FIXED_COEFFICIENTS)
+    return sc.points(woe, coefs, FIXED_INTERCEPT, POINTS_SCALE, POINTS_OFFSET, rounded)
 
 
 def encoded(levels: DataFrame, woe: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def information_value(spark: SparkSession, source_dir: str, out: str | None = No
 
 
 def scorecard_points(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    pts = reference_points(woe_from_levels(levelled(panel_frame(spark, source_dir))))
+    pts = fixed_model_points(woe_from_levels(levelled(panel_frame(spark, source_dir))))
     return _replace(pts, out or result_table(spark, "scorecard_points"))
 
 
@@ -174,7 +176,7 @@ def woe_encoded_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def row_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     levels, woe = _levels_and_woe(spark, source_dir)
-    return scores(levels, reference_points(woe, rounded=False))
+    return scores(levels, fixed_model_points(woe, rounded=False))
 
 
 def state_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,7 +199,7 @@ def build_scorecard(spark: SparkSession, panel: DataFrame, out: str) -> DataFram
     levels = _replace(levelled(panel), f"{out}/levelled_panel")
     woe = _replace(woe_from_levels(levels), f"{out}/woe_table")
     _replace(sc.information_value(sc.iv_terms(woe)), f"{out}/information_value")
-    return _replace(reference_points(woe), f"{out}/scorecard")
+    return _replace(fixed_model_points(woe), f"{out}/scorecard")
 
 
 def scorecard_build(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -208,9 +210,6 @@ def fit_scorecard_coefficients(encoded_rows: DataFrame):
     """Class-balanced L2 logistic regression of bad days (level 2) on the seven WOE
     columns, over rows where all of them and the target are present. Returns
     (coefficient per factor, intercept)."""
-    from panelscore.operators.fitting import newton_fit
-    from panelscore.operators.modeling import balanced_weights
-
     woe_cols = list(WOE_NAMES.values())
     train = encoded_rows.dropna(subset=["level_mr", *woe_cols]).select(
         F.array(*[F.col(c) for c in woe_cols]).alias("features"),
@@ -237,7 +236,7 @@ def fitted_scorecard(spark: SparkSession, source_dir: str, out: str | None = Non
     return _replace(pts, f"{out}/scorecard")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------- SQL restatements (DuckDB)
 # Each statement restates a job's result over the raw tables registered as views.
 
 def _level_sql(col: str, a: float, b: float) -> str:
@@ -306,8 +305,8 @@ FROM ({CONTINGENCY_COUNTS_SQL}) GROUP BY factor
 
 SCORECARD_POINTS_SQL = f"""
 WITH w AS ({WOE_TABLE_SQL}),
-k AS (SELECT * FROM (VALUES {", ".join(f"('{k}', {v!r})" for k, v in REFERENCE_COEFFICIENTS.items())}) k(factor, coefficient))
+k AS (SELECT * FROM (VALUES {", ".join(f"('{k}', {v!r})" for k, v in FIXED_COEFFICIENTS.items())}) k(factor, coefficient))
 SELECT factor || '_Level_' || CAST(level AS VARCHAR) AS characteristic_name, factor, level,
-       round_even((woe * coefficient + ({REFERENCE_INTERCEPT!r})) * {POINTS_SCALE!r} + {POINTS_OFFSET!r}, 2) AS point
+       round_even((woe * coefficient + ({FIXED_INTERCEPT!r})) * {POINTS_SCALE!r} + {POINTS_OFFSET!r}, 2) AS point
 FROM w JOIN k USING (factor)
 """

@@ -262,7 +262,7 @@ def read_interest_table(spark: SparkSession, table: str, names: list[str]) -> Da
     return spark.read.schema(schema).parquet(table).select("geo_code", "obs_date", *names)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------- SQL restatements (DuckDB)
 # Each statement restates a job's result over the raw tables registered as views.
 
 TREND_GEO_ROWS_SQL = """

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same parquet tables."""
+"""Jobs compared with their SQL restatements, run by DuckDB over the same parquet tables."""
 
 import datetime
 import os

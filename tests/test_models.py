@@ -8,7 +8,7 @@ from panelscore.plans import models
 
 
 def _numpy_newton(x, y, w, loss, pen_intercept, c=1.0):
-    """Brute-force reference: dense Newton steps on the whole matrix in memory."""
+    """Brute-force check: dense Newton steps on the whole matrix in memory."""
     x1 = np.hstack([x, np.ones((len(x), 1))])
     pen = np.ones(x1.shape[1])
     if not pen_intercept:

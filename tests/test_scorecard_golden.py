@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelscore.operators import scorecard as sc
 from panelscore.plans.scorecard import (
-    POINTS_OFFSET, POINTS_SCALE, REFERENCE_COEFFICIENTS, REFERENCE_INTERCEPT,
+    POINTS_OFFSET, POINTS_SCALE, FIXED_COEFFICIENTS, FIXED_INTERCEPT,
 )
 
 # Published goods/bads per level (levels 1-3) with the expected WOE and IV.
@@ -62,8 +62,8 @@ def test_woe_and_iv_match_published_values(levelled_rows):
 
 def test_points_match_calculated_values(spark, levelled_rows):
     woe = sc.woe_table(sc.contingency(levelled_rows, FACTORS))
-    coefs = sc.coefficient_table(spark, REFERENCE_COEFFICIENTS)
-    pts = sc.points(woe, coefs, REFERENCE_INTERCEPT, POINTS_SCALE, POINTS_OFFSET).collect()
+    coefs = sc.coefficient_table(spark, FIXED_COEFFICIENTS)
+    pts = sc.points(woe, coefs, FIXED_INTERCEPT, POINTS_SCALE, POINTS_OFFSET).collect()
     got = {(r.factor, r.level): r.point for r in pts}
     for name, expected in GOLDEN_POINTS.items():
         assert [got[(name, lv)] for lv in (1, 2, 3)] == expected
@@ -99,6 +99,6 @@ def test_points_per_level_rejects_repeated_parameters(spark, levelled_rows):
     params = spark.createDataFrame([("ICU", 1, 0.0, 1.0), ("ICU", 1, 0.0, 2.0)], "factor string, level int, intercept double, slope double")
     with pytest.raises((PySparkException, Py4JJavaError)):
         sc.points_per_level(woe, params, POINTS_SCALE, POINTS_OFFSET).collect()
-    ok = spark.createDataFrame([("ICU", 1, REFERENCE_INTERCEPT, REFERENCE_COEFFICIENTS["ICU"])], "factor string, level int, intercept double, slope double")
+    ok = spark.createDataFrame([("ICU", 1, FIXED_INTERCEPT, FIXED_COEFFICIENTS["ICU"])], "factor string, level int, intercept double, slope double")
     got = {r.characteristic_name: r.point for r in sc.points_per_level(woe, ok, POINTS_SCALE, POINTS_OFFSET).collect()}
     assert got["ICU_Level_1"] == 147.18 and got["ICU_Level_2"] is None
