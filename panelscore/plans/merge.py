@@ -57,6 +57,17 @@ def read_current(spark: SparkSession, table: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(f"{table}/{VERSION_PREFIX}{versions[-1]}")
 
 
+def write_version(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the next version of ``table`` and return it read back. Earlier
+    versions stay in place; readers take the highest committed one, so each run
+    replaces the result without deleting anything."""
+    spark = df.sparkSession
+    nxt = max([0, *_all_versions(spark, table)]) + 1
+    target = f"{table}/{VERSION_PREFIX}{nxt}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def change_summary(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: 'insert', 'update', 'delete' or 'keep'."""
     values = [c for c in new.columns if c not in keys]

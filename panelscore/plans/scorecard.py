@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelscore.operators import scorecard as sc
 from panelscore.operators.fitting import newton_fit
 from panelscore.operators.modeling import balanced_weights
+from panelscore.plans.merge import write_version
 from panelscore.plans.panel import STATE_DAY_PANEL_SQL, panel_frame
 from panelscore.session import fresh_output, materialize, result_table
 from panelscore.sources.tables import CASE_SERIES_DAYS
@@ -118,10 +119,9 @@ def quantile_cuts(panel: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def _replace(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the whole content of ``path`` (replacing an earlier result) and
-    return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` as the new current version of the result table at ``path`` (an
+    earlier result is superseded, never appended to) and return it read back."""
+    return write_version(df, path)
 
 
 # ----------------------------------------------------------------------------- jobs
