@@ -9,6 +9,7 @@ T0 = dt.datetime(2020, 4, 28)
 
 
 def pages(spark, rows):
+    """Fetched pages for a test; every page in this file is made up for the test."""
     return spark.createDataFrame(rows, SCHEMAS["air_pages"])
 
 
@@ -96,6 +97,7 @@ def test_bad_and_empty_json_give_no_rows(spark):
 
 def test_latest_usable_response_wins_and_first_code_kept(spark):
     schema = SCHEMAS["trend_responses"]
+    # Response bodies below are made up for the test.
 
     def body(v1, v2):
         return (')]}\',{"default": {"geoMapData": ['
