@@ -408,3 +408,62 @@ SELECT geo_code, obs_date,
        n_readings, n_regions
 FROM q
 """
+
+_CELLS_SQL = (
+    r"list_transform(regexp_extract_all(html, '(?is)<td\b[^>]*>(.*?)</td\s*>', 1), "
+    r"lambda c: regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '^\s+|\s+$', '', 'g'))"
+)
+
+AIR_TABLE_RECORDS_SQL = f"""
+WITH c AS (
+  SELECT page_id, {_CELLS_SQL} AS cells FROM air_pages
+  WHERE kind = 'region' AND NOT {_IS_ERROR_SQL}),
+r AS (SELECT page_id, cells, unnest(range(0, (len(cells) + 8) // 9)) AS k FROM c)
+SELECT page_id, CAST(k AS INTEGER) AS record, cells[9 * k + 1] AS date_text,
+       CASE WHEN regexp_full_match(cells[9 * k + 1], '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+            THEN CAST(try_strptime(cells[9 * k + 1], '%m/%d/%Y') AS DATE) END AS obs_date,
+       cells[9 * k + 2] AS reading_text, cells[9 * k + 3] AS category,
+       cells[9 * k + 4] AS pollutant, cells[9 * k + 5] AS site
+FROM r
+"""
+
+AIR_MISSING_REGIONS_SQL = f"""
+WITH idx AS (SELECT DISTINCT region_id FROM ({AIR_REGION_INDEX_SQL})),
+rp AS (SELECT region_id, fetched_at, {_IS_ERROR_SQL} AS err FROM air_pages WHERE kind = 'region'),
+s AS (SELECT region_id, count(*) FILTER (WHERE err) AS error_fetches,
+             count(*) FILTER (WHERE NOT err) AS reports, max(fetched_at) AS last_fetched_at
+      FROM rp GROUP BY region_id)
+SELECT idx.region_id, coalesce(s.error_fetches, 0) AS error_fetches, s.last_fetched_at
+FROM idx LEFT JOIN s ON idx.region_id = s.region_id
+WHERE coalesce(s.reports, 0) = 0
+"""
+
+AIR_RUN_MEANS_SQL = f"""
+WITH rd AS ({_REGION_DAILY_SQL}),
+o AS (
+  SELECT *, row_number() OVER (ORDER BY region_id NULLS FIRST, obs_date) AS rn,
+         lag(geo_code) OVER (ORDER BY region_id NULLS FIRST, obs_date) AS prev_code
+  FROM rd),
+f AS (SELECT *, CASE WHEN rn = 1 OR geo_code IS DISTINCT FROM prev_code THEN 1 ELSE 0 END AS st FROM o),
+r AS (SELECT *, sum(st) OVER (ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no FROM f),
+g AS (
+  SELECT run_no, any_value(geo_code) AS geo_code, arg_min(region_id, rn) AS first_region,
+         arg_max(region_id, rn) AS last_region, arg_max(obs_date, rn) AS last_date, count(*) AS n_rows,
+         CAST(sum(reading) AS HUGEINT) AS s, count(reading) AS n
+  FROM r GROUP BY run_no),
+q AS (SELECT *, (10 * s) // n AS fl, (10 * s) % n AS rem FROM g WHERE n > 0)
+SELECT g.run_no, g.geo_code, g.first_region, g.last_region, g.last_date, g.n_rows,
+       CASE WHEN g.n = 0 THEN 0.0
+            ELSE CAST(q.fl + CASE WHEN 2 * q.rem > q.n THEN 1
+                                  WHEN 2 * q.rem = q.n AND q.fl % 2 = 1 THEN 1 ELSE 0 END AS DOUBLE) / 10 END
+         AS air_value_avg
+FROM g LEFT JOIN q USING (run_no)
+"""
+
+AIR_VECTORS_ZIP_SQL = f"""
+WITH rd AS ({_REGION_DAILY_SQL}),
+reg AS (SELECT region_id, row_number() OVER (ORDER BY region_id NULLS FIRST) - 1 AS i FROM (SELECT DISTINCT region_id FROM rd))
+SELECT reg.i * 118 + date_diff('day', DATE '2020-01-01', rd.obs_date) AS pos, rd.geo_code, rd.obs_date,
+       coalesce(CAST(rd.reading AS VARCHAR), '0') AS reading_text
+FROM rd JOIN reg ON rd.region_id IS NOT DISTINCT FROM reg.region_id
+"""

@@ -301,3 +301,50 @@ SELECT r.geoCode AS geo_code, window_start AS obs_date,
        r."value"[4] AS coronavirus, r."value"[5] AS sanitizer
 FROM f
 """
+
+TREND_WIDGET_TOKENS_SQL = """
+WITH w AS (
+  SELECT response_id, geo, CAST(substr(time_window, 1, 10) AS DATE) AS window_start,
+         json_transform(json_extract(substr(body, 5), '$.widgets'),
+           '[{"id": "VARCHAR", "token": "VARCHAR", "request": {"geo": {"country": "VARCHAR"}}}]') AS widgets
+  FROM trend_responses
+  WHERE kind = 'widgets' AND status = 200 AND json_valid(substr(body, 5))),
+g AS (SELECT *, list_filter(widgets, lambda x: x.id = 'GEO_MAP') AS geo_maps FROM w WHERE widgets IS NOT NULL)
+SELECT response_id, geo, window_start, geo_maps[1].token AS token,
+       geo_maps[1].request.geo.country AS request_geo, CAST(len(widgets) AS INTEGER) AS n_widgets
+FROM g
+"""
+
+TREND_BAD_RESPONSES_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN kind = 'widgets' THEN substr(body, 5) ELSE substr(body, 6) END AS js FROM trend_responses),
+c AS (
+  SELECT *,
+    CASE WHEN status <> 200 THEN 'status'
+         WHEN NOT json_valid(js) THEN 'malformed'
+         WHEN kind = 'widgets' AND coalesce(len(list_filter(
+                json_transform(json_extract(js, '$.widgets'), '[{"id": "VARCHAR"}]'),
+                lambda x: x.id = 'GEO_MAP')), 0) = 0 THEN 'empty'
+         WHEN kind <> 'widgets' AND coalesce(json_array_length(json_extract(js, '$.default.geoMapData')), 0) = 0
+              THEN 'empty' END AS reason
+  FROM p)
+SELECT response_id, kind, geo, time_window, status, fetched_at, reason FROM c WHERE reason IS NOT NULL
+"""
+
+TREND_MISSING_DAYS_SQL = f"""
+WITH rows AS ({TREND_GEO_ROWS_SQL}),
+usable AS (SELECT DISTINCT geo, window_start FROM rows),
+cal AS (
+  SELECT g.geo, CAST(d AS DATE) AS window_start
+  FROM (SELECT DISTINCT geo FROM trend_responses) g,
+       generate_series(TIMESTAMP '2020-01-20', TIMESTAMP '2020-04-21', INTERVAL 1 DAY) AS s(d)),
+att AS (
+  SELECT geo, CAST(substr(time_window, 1, 10) AS DATE) AS window_start, count(*) AS attempts,
+         arg_max(status, (fetched_at, response_id)) AS last_status
+  FROM trend_responses WHERE kind = 'geo_map' GROUP BY 1, 2)
+SELECT cal.geo, cal.window_start, coalesce(att.attempts, 0) AS attempts, att.last_status
+FROM cal
+LEFT JOIN usable u ON u.geo = cal.geo AND u.window_start = cal.window_start
+LEFT JOIN att ON att.geo = cal.geo AND att.window_start = cal.window_start
+WHERE u.geo IS NULL
+"""
