@@ -205,11 +205,13 @@ def run_means(region_days: DataFrame) -> DataFrame:
         F.max("obs_date").alias("last_date"),
     )
     runs = ordered_runs(per_region, ["region_id"], "geo_code")
+    # A NULL region id sorts first, so it is the first region of any run holding it.
     return runs.groupBy("run_no").agg(
         F.first("geo_code").alias("geo_code"),
-        F.min("region_id").alias("first_region"),
+        F.when(F.count_if(F.col("region_id").isNull()) > 0, F.lit(None).cast("string"))
+        .otherwise(F.min("region_id")).alias("first_region"),
         F.max("region_id").alias("last_region"),
-        F.max_by("last_date", "region_id").alias("last_date"),
+        F.max("last_date").alias("last_date"),
         F.sum("n_rows").alias("n_rows"),
         F.coalesce(round_even(F.sum("total") / F.sum("n_read"), 1), F.lit(0.0)).alias("air_value_avg"),
     ).select("run_no", "geo_code", "first_region", "last_region", "last_date", "n_rows", "air_value_avg")
@@ -284,7 +286,9 @@ def air_vectors_zip(spark: SparkSession, source_dir: str, out: str | None = None
     block = (CALENDAR[1] - CALENDAR[0]).days + 1
     days = air_region_daily(spark, source_dir)
     regions = ordered_index(days.select("region_id", "geo_code").distinct(), ["region_id"], "i")
-    rows = days.join(regions.select("region_id", "i"), "region_id").select(
+    ids = regions.select(F.col("region_id").alias("_r"), "i")
+    # Pages without a region id form one region: match it null-safely.
+    rows = days.join(ids, days["region_id"].eqNullSafe(ids["_r"])).select(
         (F.col("i") * block + F.datediff("obs_date", F.lit(CALENDAR[0]))).alias("pos"),
         F.date_format("obs_date", "MM/dd/yyyy").alias("date_text"),
         F.coalesce(F.col("reading").cast("string"), F.lit("0")).alias("reading_text"),
