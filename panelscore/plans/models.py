@@ -439,3 +439,13 @@ c AS (SELECT label, count(*) AS nl FROM t GROUP BY label),
 n AS (SELECT count(*) AS n, count(DISTINCT label) AS k FROM t)
 SELECT t.row_id, t.label, n.n / (n.k * c.nl) AS weight FROM t JOIN c USING (label), n
 """
+
+POWER_FEATURES_SQL = f"""
+WITH f AS ({MODEL_FEATURES_SQL})
+SELECT f.row_id, f.label, f.mortality_rate,
+       [{", ".join(f"CAST(k.{c} AS DOUBLE)" for c in BASE_FEATURES)},
+        {", ".join(f"pow(CAST(k.{c} AS DOUBLE), 2)" for c in KEYWORDS)},
+        {", ".join(f"pow(CAST(k.{c} AS DOUBLE), 3)" for c in KEYWORDS)},
+        CAST(f.entity_index AS DOUBLE), CAST(f.day_index AS DOUBLE)] AS features
+FROM f JOIN model_rows k USING (row_id)
+"""

@@ -396,3 +396,36 @@ JOIN interest ON interest.geo_code = st.geo_code AND interest.obs_date = cases.o
 JOIN airq ON airq.geo_code = st.geo_code AND airq.obs_date = cases.obs_date
 WHERE cases.obs_date BETWEEN DATE '2020-01-22' AND DATE '2020-04-20'
 """
+
+PANEL_WITH_VISITS_SQL = f"""
+WITH p AS ({STATE_DAY_PANEL_SQL}), v AS ({STATE_DAILY_VISITS_SQL})
+SELECT p.*, v.grocery, v.hospital
+FROM p LEFT JOIN v ON v.geo_code = p.geo_code AND v.obs_date = p.obs_date
+"""
+
+PANEL_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY obs_date, geo_code) AS INTEGER) AS rank, geo_code, obs_date,
+       confirmed, deaths, mortality_rate
+FROM ({STATE_DAY_PANEL_SQL})
+ORDER BY obs_date, geo_code LIMIT 20
+"""
+
+UNMATCHED_STATES_SQL = f"""
+WITH st AS (SELECT lower(trim(state_name)) AS state_key, geo_code FROM provinces WHERE state_name IS NOT NULL),
+raw AS (SELECT lower(trim(province_state)) AS state_key FROM case_series_wide
+        UNION SELECT lower(trim(state_name)) FROM county_capacity),
+keys AS (SELECT state_key, geo_code FROM st
+         UNION ALL SELECT state_key, CAST(NULL AS VARCHAR) FROM raw WHERE state_key NOT IN (SELECT state_key FROM st)),
+cases AS (SELECT DISTINCT state_key FROM ({STATE_DAILY_CASES_SQL})),
+cap AS (SELECT DISTINCT state_key FROM ({STATE_CAPACITY_TOTALS_SQL})),
+interest AS (SELECT DISTINCT geo_code FROM ({trends.SEARCH_INTEREST_DAILY_SQL})),
+airq AS (SELECT DISTINCT geo_code FROM ({air.AIR_QUALITY_DAILY_SQL})),
+pr AS (SELECT geo_code, count(*) AS panel_rows FROM ({STATE_DAY_PANEL_SQL}) GROUP BY geo_code)
+SELECT k.state_key, k.geo_code,
+       k.state_key IN (SELECT state_key FROM cases) AS has_cases,
+       k.state_key IN (SELECT state_key FROM cap) AS has_capacity,
+       coalesce(k.geo_code IN (SELECT geo_code FROM interest), false) AS has_interest,
+       coalesce(k.geo_code IN (SELECT geo_code FROM airq), false) AS has_air,
+       coalesce(pr.panel_rows, 0) AS panel_rows
+FROM keys k LEFT JOIN pr ON pr.geo_code = k.geo_code
+"""

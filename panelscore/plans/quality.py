@@ -57,3 +57,29 @@ def case_series_quality(spark: SparkSession, source_dir: str, out: str | None =
     out = out or fresh_output(spark, "case_series_quality")
     issues.write.mode("errorifexists").parquet(out)
     return spark.read.schema(issues.schema).parquet(out)
+
+
+# ------------------------------------------------------- SQL restatements (DuckDB)
+
+CASE_SERIES_QUALITY_SQL = """
+WITH c AS (SELECT uid, count(*) AS copies FROM case_series_wide GROUP BY uid),
+u AS (SELECT DISTINCT * FROM case_series_wide),
+long AS (
+  SELECT uid, CAST(strptime(substr(day, 3), '%Y_%m_%d') AS DATE) AS d, value
+  FROM u UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^d_')))),
+lastv AS (
+  SELECT uid, d, value,
+         last_value(value IGNORE NULLS) OVER (PARTITION BY uid ORDER BY d
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM long),
+cells AS (SELECT uid, count(*) FILTER (WHERE value < prev) AS decreases,
+                 count(*) FILTER (WHERE value IS NULL) AS nulls FROM lastv GROUP BY uid),
+known AS (SELECT DISTINCT lower(trim(state_name)) AS k FROM provinces WHERE state_name IS NOT NULL),
+issues AS (
+  SELECT u.uid, 'repeated_row' AS issue, c.copies - 1 AS n FROM u JOIN c USING (uid)
+  UNION ALL SELECT uid, 'unknown_state', CASE WHEN lower(trim(province_state)) IN (SELECT k FROM known) THEN 0 ELSE 1 END FROM u
+  UNION ALL SELECT uid, 'count_decrease', decreases FROM cells
+  UNION ALL SELECT uid, 'null_cells', nulls FROM cells
+  UNION ALL SELECT uid, 'null_fips', CASE WHEN fips IS NULL THEN 1 ELSE 0 END FROM u)
+SELECT uid, issue, CAST(n AS BIGINT) AS n FROM issues WHERE n > 0
+"""

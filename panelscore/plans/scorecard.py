@@ -310,3 +310,35 @@ SELECT factor || '_Level_' || CAST(level AS VARCHAR) AS characteristic_name, fac
        round_even((woe * coefficient + ({FIXED_INTERCEPT!r})) * {POINTS_SCALE!r} + {POINTS_OFFSET!r}, 2) AS point
 FROM w JOIN k USING (factor)
 """
+
+WOE_TRAIN_ONLY_SQL = WOE_TABLE_SQL.replace(
+    f"WITH p AS ({_PANEL_SQL})",
+    f"WITH p AS (SELECT * FROM ({_PANEL_SQL}) WHERE obs_date < DATE '{TRAIN_END.isoformat()}')",
+)
+
+_WOE_JOINS = "\n".join(
+    f"LEFT JOIN w AS w{i} ON w{i}.factor = '{f.name}' AND w{i}.level = l.{f.level_column}"
+    for i, f in enumerate(PANEL_FACTORS)
+)
+
+WOE_ENCODED_PANEL_SQL = f"""
+WITH l AS ({LEVELLED_PANEL_SQL}), w AS ({WOE_TABLE_SQL})
+SELECT l.geo_code, l.obs_date, l.level_mr,
+       {", ".join(f"w{i}.woe AS {WOE_NAMES[f.name]}" for i, f in enumerate(PANEL_FACTORS))}
+FROM l
+{_WOE_JOINS}
+"""
+
+ROW_SCORES_SQL = f"""
+WITH e AS ({WOE_ENCODED_PANEL_SQL})
+SELECT geo_code, obs_date,
+       {" + ".join(
+           f"(({WOE_NAMES[f.name]} * {FIXED_COEFFICIENTS[f.name]!r} + ({FIXED_INTERCEPT!r})) * {POINTS_SCALE!r} + {POINTS_OFFSET!r})"
+           for f in PANEL_FACTORS)} AS score
+FROM e
+"""
+
+STATE_SCORES_SQL = f"""
+SELECT geo_code, count(*) AS n_days, count(score) AS n_scored, avg(score) AS score
+FROM ({ROW_SCORES_SQL}) GROUP BY geo_code
+"""

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from panelscore.plans import air, events, models, panel, scorecard, trends
+from panelscore.plans import air, events, models, panel, quality, scorecard, trends
 
 CASES = [
     (panel.state_daily_cases, panel.STATE_DAILY_CASES_SQL),
@@ -25,6 +25,14 @@ CASES = [
     (events.event_error_woe, events.EVENT_ERROR_WOE_SQL),
     (models.balanced_weights, models.BALANCED_WEIGHTS_SQL),
     (models.burn_in_split, models.BURN_IN_SPLIT_SQL),
+    (air.air_run_means, air.AIR_RUN_MEANS_SQL),
+    (air.air_missing_regions, air.AIR_MISSING_REGIONS_SQL),
+    (trends.trend_bad_responses, trends.TREND_BAD_RESPONSES_SQL),
+    (trends.trend_widget_tokens, trends.TREND_WIDGET_TOKENS_SQL),
+    (trends.trend_missing_days, trends.TREND_MISSING_DAYS_SQL),
+    (quality.case_series_quality, quality.CASE_SERIES_QUALITY_SQL),
+    (scorecard.row_scores, scorecard.ROW_SCORES_SQL),
+    (panel.unmatched_states, panel.UNMATCHED_STATES_SQL),
 ]
 
 
