@@ -96,36 +96,42 @@ def table_records_rows(pages: DataFrame) -> DataFrame:
     )
 
 
+def compact_records(cells_col: str = "cells"):
+    """``array<struct<record, obs_date, reading>>``: each record reduced to what the
+    daily table needs, so that only dates and integers cross the shuffle."""
+    return F.transform(
+        _records(cells_col),
+        lambda r: F.struct(
+            r["record"].alias("record"),
+            F.try_to_date(r["date_text"], "MM/dd/yyyy").alias("obs_date"),
+            valid_reading(r["reading_text"]).alias("reading"),
+        ),
+    )
+
+
 def latest_region_pages(pages: DataFrame) -> DataFrame:
     """One row per region: its latest report page (greatest fetched_at, then page_id)
-    reduced to (geo_code, cells). Partial aggregation keeps one candidate per region
-    and map task, so only those cross the shuffle."""
+    as (page_id, fetched_at, geo_code, recs). Pages are parsed and reduced to compact
+    records before the shuffle, and partial aggregation keeps one candidate per region
+    and map task, so only those cross it."""
     parsed = report_pages(pages).select(
         "region_id",
         "page_id",
         "fetched_at",
         after_last(text_after_closing("html", "strong"), ",").alias("geo_code"),
         cell_texts("html").alias("cells"),
-    )
+    ).select("region_id", "page_id", "fetched_at", "geo_code", compact_records("cells").alias("recs"))
     latest = parsed.groupBy("region_id").agg(
         F.max_by(
-            F.struct("page_id", "fetched_at", "geo_code", "cells"), F.struct("fetched_at", "page_id")
+            F.struct("page_id", "fetched_at", "geo_code", "recs"), F.struct("fetched_at", "page_id")
         ).alias("p")
     )
-    return latest.select("region_id", "p.page_id", "p.fetched_at", "p.geo_code", "p.cells")
+    return latest.select("region_id", "p.page_id", "p.fetched_at", "p.geo_code", "p.recs")
 
 
 def densify_readings(latest: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """One row per region and calendar day from its latest page's records; the later
     record wins a repeated date; days without a record are filled as missing."""
-    recs = F.transform(
-        _records("cells"),
-        lambda r: F.struct(
-            r["record"].alias("record"),
-            F.try_to_date(r["date_text"], "MM/dd/yyyy").alias("obs_date"),
-            valid_reading(r["reading_text"]).alias("reading"),
-        ),
-    )
     days = date_spine(start, end)
     per_day = F.transform(
         days,
@@ -136,7 +142,7 @@ def densify_readings(latest: DataFrame, start: dt.date, end: dt.date) -> DataFra
     )
     keep = [c for c in ("page_id", "fetched_at") if c in latest.columns]
     return (
-        latest.select("region_id", "geo_code", *keep, recs.alias("recs"))
+        latest.select("region_id", "geo_code", *keep, "recs")
         .select("region_id", "geo_code", *keep, F.inline(per_day))
         .select(
             "region_id",
