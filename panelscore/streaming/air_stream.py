@@ -1,13 +1,19 @@
 """Keep the state-day air table current while fetched pages keep arriving.
 
-Each micro-batch parses its pages where they arrive (error pages contribute nothing)
-and appends every report page's compact daily readings, tagged with the page's fetch
-time, to a store written under the batch id; rewriting a batch id replaces its files,
-so a replayed batch adds nothing twice. The states touched by the batch, including a
-state a refetched region used to belong to, are then recomputed from the latest page of
-each region in the store, and only their partitions of the output table are replaced.
-The stream's checkpoint records which files were consumed, so a restart resumes where
-the last committed batch ended.
+State kept under the job's work folder:
+
+- ``pages``: every report page reduced to compact daily records, partitioned by the
+  state code of its label. Each micro-batch appends its pages; a replayed batch appends
+  identical rows, which the latest-page choice ignores.
+- ``index``: the latest page of every region (ids, fetch time, state code), split into
+  hash buckets of the region id. A batch rewrites only the buckets its regions fall in.
+- ``table``: the output, partitioned by state code. A batch recomputes only the states
+  it touched (including a state a refetched region moved away from), reading only
+  those states' page partitions, and replaces only their output partitions.
+
+Error pages contribute nothing. The stream checkpoint records which source files were
+consumed, so a restart resumes after the last committed batch; every step of a batch is
+idempotent, so a batch replayed after a failure leaves the same state.
 """
 
 from __future__ import annotations
@@ -16,39 +22,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.plans import air
-from panelscore.session import fresh_output
+from panelscore.session import fresh_output, materialize
 from panelscore.sources.files import replace_partitions
 from panelscore.sources.tables import SCHEMAS
 
 OUTPUT_COLUMNS = ["geo_code", "obs_date", "air_value_avg", "n_readings", "n_regions"]
+INDEX_BUCKETS = 64
+INDEX_SCHEMA = "region_id string, page_id bigint, fetched_at timestamp, geo_code string, bucket int"
+PAGES_SCHEMA = (
+    "region_id string, page_id bigint, fetched_at timestamp, "
+    "recs array<struct<record: int, obs_date: date, reading: int>>, geo_code string"
+)
+
+
+def _bucket(col: str = "region_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(INDEX_BUCKETS)).cast("int")
+
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """Latest (fetched_at, page_id) row per region; regions without an id form one."""
+    return rows.groupBy("region_id").agg(
+        F.max_by(F.struct("page_id", "fetched_at", "geo_code", "bucket"), F.struct("fetched_at", "page_id")).alias("p")
+    ).select("region_id", "p.page_id", "p.fetched_at", "p.geo_code", "p.bucket")
 
-def _latest_region_days(store: DataFrame) -> DataFrame:
-    """Region-day rows of each region's latest page in the store."""
-    latest = store.groupBy("region_id").agg(
-        F.max_by(F.struct("page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("p")
-    ).select(F.col("region_id").alias("_r"), F.col("p.page_id").alias("_p"))
-    # Pages without a region id form one region, as in the batch job: null-safe keys.
-    cond = store["region_id"].eqNullSafe(latest["_r"]) & (store["page_id"] == latest["_p"])
-    return store.join(latest, cond, "left_semi")
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, table: str) -> None:
-    candidates = air.densify_readings(air.latest_region_pages(batch), *air.CALENDAR)
-    candidates.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-    written = spark.read.parquet(f"{store}/batch_id={batch_id}")
-    regions = written.select("region_id").distinct()
-    if written.limit(1).count() == 0:
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
+    pages_path, index_path, table = f"{work}/pages", f"{work}/index", f"{work}/table"
+    cand = materialize(air.latest_region_pages(batch).withColumn("bucket", _bucket()))
+    if cand.limit(1).count() == 0:
         return
-    everything = spark.read.parquet(store)
-    touched = everything.join(
-        regions.withColumnRenamed("region_id", "_r"), everything["region_id"].eqNullSafe(F.col("_r")), "left_semi"
-    )
-    touched_codes = touched.select("geo_code").distinct()
-    current = _latest_region_days(everything)
-    in_touched = current.join(touched_codes, current["geo_code"].eqNullSafe(touched_codes["geo_code"]), "left_semi")
-    daily = air.state_daily(in_touched.drop("page_id", "fetched_at", "batch_id"))
-    replace_partitions(daily, table, "geo_code")
+    cand.drop("bucket").write.mode("append").partitionBy("geo_code").parquet(pages_path)
+
+    buckets = [r[0] for r in cand.select("bucket").distinct().collect()]  # at most INDEX_BUCKETS
+    small = cand.select("region_id", "page_id", "fetched_at", "geo_code", "bucket")
+    if _exists(spark, index_path):
+        old = spark.read.schema(INDEX_SCHEMA).parquet(index_path).filter(F.col("bucket").isin(buckets))
+        old = materialize(old)
+    else:
+        old = spark.createDataFrame([], INDEX_SCHEMA)
+    new_index = materialize(_latest(old.unionByName(small)))
+    replace_partitions(new_index, index_path, "bucket")
+
+    moved_from = old.join(small.select(F.col("region_id").alias("_r")), old["region_id"].eqNullSafe(F.col("_r")), "left_semi")
+    touched = [r[0] for r in small.select("geo_code").union(moved_from.select("geo_code")).distinct().collect()
+               if r[0] is not None]
+    if not touched:
+        return
+    index = spark.read.schema(INDEX_SCHEMA).parquet(index_path).filter(F.col("geo_code").isin(touched))
+    stored = spark.read.schema(PAGES_SCHEMA).parquet(pages_path).filter(F.col("geo_code").isin(touched))
+    current = stored.join(
+        index.select(F.col("region_id").alias("_r"), F.col("page_id").alias("_p")),
+        stored["region_id"].eqNullSafe(F.col("_r")) & (stored["page_id"] == F.col("_p")),
+        "left_semi",
+    ).dropDuplicates(["region_id", "page_id"])
+    daily = air.state_daily(air.densify_readings(current, *air.CALENDAR).drop("page_id", "fetched_at"))
+    replace_partitions(materialize(daily), table, "geo_code")
 
 
 def run_air_stream(
@@ -66,15 +100,14 @@ def run_air_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = reader.parquet(source).filter(F.col("kind") == "region")
-    store, table = f"{work}/store", f"{work}/table"
     query = (
-        pages.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, store, table))
+        pages.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, work))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_air_table(spark, table)
+    return read_air_table(spark, f"{work}/table")
 
 
 def read_air_table(spark: SparkSession, table: str) -> DataFrame:
