@@ -1,8 +1,8 @@
 """Keep the state-day keyword scores current while interest responses keep arriving.
 
-Each micro-batch parses its responses, keeps the usable interest responses as compact
-rows in a store written under the batch id (a replayed batch replaces its own files),
-and recomputes only the collection days it touched: for each country and day the
+Each micro-batch parses its responses, appends the usable interest responses as
+compact rows to a store partitioned by collection day, and recomputes only the days it
+touched, reading only those days' partitions: for each country and day the
 latest usable response in the whole store decides the rows, so a retry or a late
 backfill replaces an older response even when it arrives after it. Those days'
 partitions of the output table are replaced; the stream checkpoint makes a restart
@@ -15,22 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.plans import trends
-from panelscore.session import fresh_output
+from panelscore.session import fresh_output, materialize
 from panelscore.sources.files import replace_partitions
 from panelscore.sources.tables import SCHEMAS, read_table
 
 
+STORE_SCHEMA = (
+    "response_id bigint, geo string, fetched_at timestamp, "
+    "regions array<struct<geoCode: string, geoName: string, value: array<int>>>, window_start date"
+)
+
+
 def process_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, store: str, table: str, names: list[str]
 ) -> None:
-    usable = trends.geo_responses(batch).filter(F.size("regions") > 0)
-    usable.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-    written = spark.read.parquet(f"{store}/batch_id={batch_id}")
-    if written.limit(1).count() == 0:
+    usable = materialize(trends.geo_responses(batch).filter(F.size("regions") > 0))
+    days = [r[0] for r in usable.select("window_start").distinct().collect()]  # days in this batch
+    if not days:
         return
-    days = written.select("window_start").distinct()
-    everything = spark.read.parquet(store).drop("batch_id").join(days, "window_start", "left_semi")
-    daily = trends.interest_from_geo_responses(everything, names)
+    # Appended per collection day; a replayed batch appends identical responses, which
+    # the latest-response choice ignores.
+    usable.write.mode("append").partitionBy("window_start").parquet(store)
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store).filter(F.col("window_start").isin(days))
+    daily = trends.interest_from_geo_responses(stored, names)
     replace_partitions(daily, table, "obs_date")
 
 
