@@ -113,18 +113,18 @@ def county_lookup(capacity: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def state_visits(visits: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Grocery and hospital visit totals side by side per state and day."""
+    """Grocery and hospital visit totals side by side per state and day.
+
+    Series are summed per (county, venue) before the county-to-state join, so the join
+    sees one row per county and venue however many series a county has."""
     days = wide_day_columns(visits)
     codes = first_per_key(capacity.select("fips", "geo_code"), "fips").filter(
         F.col("geo_code").isNotNull()
     )
-    unique = first_per_key(visits, "uid").join(codes, "fips")
-    wide = daily_sums_wide(unique.filter(F.col("venue").isin(*VENUES)), ["geo_code", "venue"], days)
-    counties = (
-        unique.filter(F.col("venue").isin(*VENUES))
-        .groupBy("geo_code")
-        .agg(F.count_distinct("fips").alias("n_counties"))
-    )
+    unique = first_per_key(visits, "uid").filter(F.col("venue").isin(*VENUES))
+    per_county = daily_sums_wide(unique, ["fips", "venue"], days).join(codes, "fips")
+    wide = daily_sums_wide(per_county, ["geo_code", "venue"], days)
+    counties = per_county.groupBy("geo_code").agg(F.count_distinct("fips").alias("n_counties"))
     long = melt_dates(wide, ["geo_code", "venue"], days)
     side = long.groupBy("geo_code", "obs_date").agg(
         F.sum(F.when(F.col("venue") == "grocery", F.col("value"))).alias("grocery"),
