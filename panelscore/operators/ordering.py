@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.session import ensure_checkpoint_dir
+from panelscore.session import materialize
 
 _PART = "_part"
 _POS = "_pos"
@@ -25,8 +25,7 @@ def _ranged(df: DataFrame, order: Sequence[str], partitions: int | None) -> Data
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
     # Freeze the partition numbers: a recomputed task must see the same split.
-    ensure_checkpoint_dir(spark)
-    return ranged.checkpoint(eager=True)
+    return materialize(ranged)
 
 
 def ordered_index(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +49,12 @@ def result_table(spark: SparkSession, name: str) -> str:
 
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
-    folder, for results that several later branches of a plan read."""
+    folder, for results that several later branches of a plan read. The rows are kept
+    in memory (spilling to disk) while the checkpoint files are written, so the plan is
+    not computed a second time for the write."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelscore.plans import air
 from panelscore.session import fresh_output, materialize
 from panelscore.sources.files import replace_partitions
-from panelscore.sources.tables import SCHEMAS
+from panelscore.sources.tables import SCHEMAS, spread
 
 OUTPUT_COLUMNS = ["geo_code", "obs_date", "air_value_avg", "n_readings", "n_regions"]
 INDEX_BUCKETS = 64
@@ -54,7 +54,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
     pages_path, index_path, table = f"{work}/pages", f"{work}/index", f"{work}/table"
-    cand = materialize(air.latest_region_pages(batch).withColumn("bucket", _bucket()))
+    cand = materialize(air.latest_region_pages(spread(batch)).withColumn("bucket", _bucket()))
     if cand.limit(1).count() == 0:
         return
     cand.drop("bucket").write.mode("append").partitionBy("geo_code").parquet(pages_path)
