@@ -2,6 +2,7 @@
 
 from panelscore.functions.columns import (
     binary_target,
+    excluding,
     guarded_rate,
     level_by_cuts,
     log_ratio,
@@ -15,6 +16,6 @@ from panelscore.functions.columns import (
 )
 
 __all__ = [
-    "binary_target", "guarded_rate", "level_by_cuts", "log_ratio", "parse_date", "ratio",
+    "binary_target", "excluding", "guarded_rate", "level_by_cuts", "log_ratio", "parse_date", "ratio",
     "round_even", "state_key", "suffix", "trimmed", "valid_reading",
 ]

@@ -91,3 +91,9 @@ def parse_date(c: Column | str, formats: Sequence[str]) -> Column:
 def suffix(c: Column | str, n: int) -> Column:
     """Last ``n`` characters (codes only; readings are parsed whole)."""
     return F.right(_col(c), F.lit(n))
+
+
+def excluding(c: Column | str, values: Sequence[object]) -> Column:
+    """Predicate that keeps rows whose value is not among ``values``; like ``!=``, it
+    is NULL for a NULL value, so a filter drops NULL keys too."""
+    return ~_col(c).isin(*values)

@@ -60,12 +60,11 @@ def daily_sums_wide(
     return df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name, _ in day_cols])
 
 
-def first_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` for tables whose rows equal in ``key`` are exact copies.
-
-    For such tables one row per key is one row per distinct row, so the copies are
-    dropped by a hash aggregate on the whole row: map-side de-duplication, no sort and
-    no per-column buffers (``first`` over strings would force a sort-based aggregate).
-    ``key`` names the identity the copies share."""
-    del key
+def drop_exact_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row, for tables whose repeated rows are exact copies of each
+    other (rows equal in their id are equal everywhere).
+
+    A hash aggregate on the whole row drops the copies map-side before the shuffle, with
+    no sort and no per-column buffers (``first`` over strings would force a sort-based
+    aggregate)."""
     return df.distinct()

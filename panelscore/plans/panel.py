@@ -20,7 +20,7 @@ from panelscore.functions.columns import guarded_rate, ratio, state_key
 from panelscore.operators.joins import bounded_broadcast
 from panelscore.operators.reshape import (
     daily_sums_wide,
-    first_per_key,
+    drop_exact_copies,
     melt_dates,
     wide_day_columns,
 )
@@ -59,14 +59,14 @@ def state_rows(provinces: DataFrame) -> DataFrame:
 
 def county_long(series: DataFrame) -> DataFrame:
     """One row per distinct series id and day column (NULL cells kept)."""
-    unique = first_per_key(series, "uid")
+    unique = drop_exact_copies(series)
     return melt_dates(unique, ["uid", "fips", "province_state", "measure"])
 
 
 def state_cases(series: DataFrame) -> DataFrame:
     """State totals per day of confirmed cases and deaths, for states with both."""
     days = wide_day_columns(series)
-    unique = first_per_key(series, "uid").withColumn("state_key", state_key("province_state"))
+    unique = drop_exact_copies(series).withColumn("state_key", state_key("province_state"))
     per_measure = daily_sums_wide(
         unique.filter(F.col("measure").isin(*MEASURES)), ["state_key", "measure"], days
     )
@@ -85,7 +85,7 @@ def state_cases(series: DataFrame) -> DataFrame:
 
 def capacity_totals(capacity: DataFrame) -> DataFrame:
     """Beds, population and population aged 60+ per state, each county once."""
-    unique = first_per_key(capacity, "fips")
+    unique = drop_exact_copies(capacity)
     return unique.groupBy(state_key("state_name").alias("state_key")).agg(
         F.count(F.lit(1)).alias("n_counties"),
         F.sum("icu_beds").alias("icu_beds"),
@@ -96,7 +96,7 @@ def capacity_totals(capacity: DataFrame) -> DataFrame:
 
 def county_lookup(capacity: DataFrame, provinces: DataFrame) -> DataFrame:
     """County code to state code and the lookup's state name, with a name check."""
-    counties = first_per_key(capacity.select("fips", "state_name", "geo_code"), "fips")
+    counties = drop_exact_copies(capacity.select("fips", "state_name", "geo_code"))
     states = bounded_broadcast(
         state_rows(provinces).select("geo_code", F.col("state_name").alias("lookup_name"))
     )
@@ -118,10 +118,10 @@ def state_visits(visits: DataFrame, capacity: DataFrame) -> DataFrame:
     Series are summed per (county, venue) before the county-to-state join, so the join
     sees one row per county and venue however many series a county has."""
     days = wide_day_columns(visits)
-    codes = first_per_key(capacity.select("fips", "geo_code"), "fips").filter(
+    codes = drop_exact_copies(capacity.select("fips", "geo_code")).filter(
         F.col("geo_code").isNotNull()
     )
-    unique = first_per_key(visits, "uid").filter(F.col("venue").isin(*VENUES))
+    unique = drop_exact_copies(visits).filter(F.col("venue").isin(*VENUES))
     per_county = daily_sums_wide(unique, ["fips", "venue"], days).join(codes, "fips")
     wide = daily_sums_wide(per_county, ["geo_code", "venue"], days)
     counties = per_county.groupBy("geo_code").agg(F.count_distinct("fips").alias("n_counties"))

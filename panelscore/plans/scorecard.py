@@ -192,48 +192,73 @@ def factor_quantile_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quantile_cuts(panel_frame(spark, source_dir))
 
 
-def build_scorecard(spark: SparkSession, panel: DataFrame, out: str) -> DataFrame:
-    """Panel to levels, WOE, IV and points; each table is written under ``out``
-    (replacing the previous run's) and the next step reads the written table, so the
-    panel is computed once."""
-    levels = _replace(levelled(panel), f"{out}/levelled_panel")
-    woe = _replace(woe_from_levels(levels), f"{out}/woe_table")
+def build_scorecard(
+    spark: SparkSession,
+    panel: DataFrame,
+    out: str,
+    factors=PANEL_FACTORS,
+    target: str = "mortality_rate",
+    threshold: float = MORTALITY_THRESHOLD,
+    coefficients: dict[str, float] | None = None,
+    intercept: float | None = None,
+    keys: tuple[str, ...] = ("geo_code", "obs_date"),
+) -> DataFrame:
+    """Panel to levels, WOE, IV and points for any factor specification. Each table is
+    written under ``out`` as a new version and the next step reads the written table, so
+    the panel is computed once. Without ``coefficients`` they are fitted (class-balanced
+    logistic regression of bad rows on the WOE-encoded rows) and written too."""
+    level_cols = [f.level_column for f in factors]
+    levels = _replace(
+        sc.add_levels(panel, factors, target, threshold).select(*keys, "level_mr", *level_cols),
+        f"{out}/levelled_panel",
+    )
+    woe = _replace(sc.woe_table(sc.contingency(levels, factors)), f"{out}/woe_table")
     _replace(sc.information_value(sc.iv_terms(woe)), f"{out}/information_value")
-    return _replace(fixed_model_points(woe), f"{out}/scorecard")
+    if coefficients is None:
+        names = {f.name: f.level_column.replace("level_", "woe_", 1) for f in factors}
+        enc = sc.encode_levels(levels, woe, factors, "woe", names)
+        coefficients, intercept = _fit_coefficients(enc, factors, list(names.values()))
+        _replace(
+            spark.createDataFrame(
+                [(k, v) for k, v in coefficients.items()] + [("intercept", intercept)],
+                "term string, coefficient double",
+            ),
+            f"{out}/coefficients",
+        )
+    coefs = sc.coefficient_table(spark, coefficients)
+    pts = sc.points(woe, coefs, FIXED_INTERCEPT if intercept is None else intercept, POINTS_SCALE, POINTS_OFFSET)
+    return _replace(pts, f"{out}/scorecard")
+
+
+def _fit_coefficients(encoded_rows: DataFrame, factors, woe_cols: list[str]):
+    train = encoded_rows.dropna(subset=["level_mr", *woe_cols]).select(
+        F.array(*[F.col(c) for c in woe_cols]).alias("features"),
+        (F.col("level_mr") == 2).cast("int").alias("label"),
+    )
+    fit = newton_fit(balanced_weights(train).cache(), "features", "label", "weight", len(woe_cols), "logistic", 1.0, False)
+    beta = fit.coefficients[None]
+    return {f.name: float(beta[i]) for i, f in enumerate(factors)}, float(beta[-1])
 
 
 def scorecard_build(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return build_scorecard(spark, panel_frame(spark, source_dir), out or result_table(spark, "scorecard_build"))
+    return build_scorecard(
+        spark, panel_frame(spark, source_dir), out or result_table(spark, "scorecard_build"),
+        coefficients=FIXED_COEFFICIENTS, intercept=FIXED_INTERCEPT,
+    )
 
 
 def fit_scorecard_coefficients(encoded_rows: DataFrame):
     """Class-balanced L2 logistic regression of bad days (level 2) on the seven WOE
     columns, over rows where all of them and the target are present. Returns
     (coefficient per factor, intercept)."""
-    woe_cols = list(WOE_NAMES.values())
-    train = encoded_rows.dropna(subset=["level_mr", *woe_cols]).select(
-        F.array(*[F.col(c) for c in woe_cols]).alias("features"),
-        (F.col("level_mr") == 2).cast("int").alias("label"),
-    )
-    fit = newton_fit(balanced_weights(train).cache(), "features", "label", "weight", len(woe_cols), "logistic", 1.0, False)
-    beta = fit.coefficients[None]
-    return {f.name: float(beta[i]) for i, f in enumerate(PANEL_FACTORS)}, float(beta[-1])
+    return _fit_coefficients(encoded_rows, PANEL_FACTORS, list(WOE_NAMES.values()))
 
 
 def fitted_scorecard(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Whole job with fitted coefficients: levels and WOE (written once), a logistic fit
     on the WOE-encoded rows, its coefficients written by factor name, and the points
     table from them."""
-    out = out or fresh_output(spark, "fitted_scorecard")
-    levels = _replace(levelled(panel_frame(spark, source_dir)), f"{out}/levelled_panel")
-    woe = _replace(woe_from_levels(levels), f"{out}/woe_table")
-    coefs, intercept = fit_scorecard_coefficients(encoded(levels, woe))
-    table = spark.createDataFrame(
-        [(k, v) for k, v in coefs.items()] + [("intercept", intercept)], "term string, coefficient double"
-    )
-    _replace(table, f"{out}/coefficients")
-    pts = sc.points(woe, sc.coefficient_table(spark, coefs), intercept, POINTS_SCALE, POINTS_OFFSET)
-    return _replace(pts, f"{out}/scorecard")
+    return build_scorecard(spark, panel_frame(spark, source_dir), out or fresh_output(spark, "fitted_scorecard"))
 
 
 # ------------------------------------------------------- SQL restatements (DuckDB)
