@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelscore.operators import scorecard as sc
@@ -183,6 +183,44 @@ def state_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return entity_scores(row_scores(spark, source_dir))
 
 
+def score_drift(levels: DataFrame, unrounded_points: DataFrame) -> DataFrame:
+    """Day-over-day change of each state's score and the factor whose points moved
+    most (ties go to the factor listed first). The window is per state, over its days."""
+    per_factor = sc.encode_levels(levels, unrounded_points, PANEL_FACTORS, "point", POINT_NAMES)
+    cols = list(POINT_NAMES.values())
+    by_state = Window.partitionBy("geo_code").orderBy("obs_date")
+    scored = per_factor.select(
+        "geo_code", "obs_date", sc.sum_points(cols).alias("score"),
+        *[F.col(c) for c in cols],
+        *[F.lag(c).over(by_state).alias(f"_prev_{c}") for c in cols],
+        F.lag(sc.sum_points(cols)).over(by_state).alias("_prev_score"),
+    )
+    moves = F.array(*[
+        F.struct(
+            F.abs(F.col(c) - F.col(f"_prev_{c}")).alias("size"),
+            F.lit(-i).alias("order"),
+            F.lit(f.name).alias("factor"),
+            (F.col(c) - F.col(f"_prev_{c}")).alias("change"),
+        )
+        for i, (f, c) in enumerate(zip(PANEL_FACTORS, cols))
+    ])
+    # Largest move wins; a tie goes to the factor listed first.
+    top = F.array_max(F.filter(moves, lambda m: m["size"].isNotNull()))
+    return scored.select(
+        "geo_code", "obs_date", "score",
+        (F.col("score") - F.col("_prev_score")).alias("score_change"),
+        top["factor"].alias("top_factor"),
+        top["change"].alias("top_factor_change"),
+    )
+
+
+def state_score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and day: the score, its change from the state's previous day, and the
+    factor whose points changed most (NULL on a state's first day)."""
+    levels, woe = _levels_and_woe(spark, source_dir)
+    return score_drift(levels, fixed_model_points(woe, rounded=False))
+
+
 def woe_train_only(spark: SparkSession, source_dir: str) -> DataFrame:
     levels = levelled(panel_frame(spark, source_dir)).filter(F.col("obs_date") < F.lit(TRAIN_END))
     return woe_from_levels(levels)
@@ -367,3 +405,30 @@ STATE_SCORES_SQL = f"""
 SELECT geo_code, count(*) AS n_days, count(score) AS n_scored, avg(score) AS score
 FROM ({ROW_SCORES_SQL}) GROUP BY geo_code
 """
+
+_POINT_EXPRS = {
+    f.name: f"(({WOE_NAMES[f.name]} * {FIXED_COEFFICIENTS[f.name]!r} + ({FIXED_INTERCEPT!r})) * {POINTS_SCALE!r} + {POINTS_OFFSET!r})"
+    for f in PANEL_FACTORS
+}
+
+STATE_SCORE_DRIFT_SQL = f"""
+WITH e AS ({WOE_ENCODED_PANEL_SQL}),
+p AS (SELECT geo_code, obs_date, {", ".join(f"{v} AS p{i}" for i, v in enumerate(_POINT_EXPRS.values()))} FROM e),
+l AS (
+  SELECT *, {" + ".join(f"p{i}" for i in range(len(PANEL_FACTORS)))} AS score,
+         {", ".join(f"p{i} - lag(p{i}) OVER w AS d{i}" for i in range(len(PANEL_FACTORS)))},
+         lag({" + ".join(f"p{i}" for i in range(len(PANEL_FACTORS)))}) OVER w AS prev_score
+  FROM p WINDOW w AS (PARTITION BY geo_code ORDER BY obs_date)),
+m AS (
+  SELECT geo_code, obs_date, score, score - prev_score AS score_change,
+         unnest([{", ".join(f"{{'i': {i}, 'factor': '{f.name}', 'change': d{i}}}" for i, f in enumerate(PANEL_FACTORS))}]) AS mv
+  FROM l),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY geo_code, obs_date
+                               ORDER BY abs(mv.change) DESC NULLS LAST, mv.i) AS k
+  FROM m)
+SELECT geo_code, obs_date, score, score_change,
+       CASE WHEN mv.change IS NULL THEN NULL ELSE mv.factor END AS top_factor,
+       mv.change AS top_factor_change
+FROM r WHERE k = 1
+"""

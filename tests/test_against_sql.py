@@ -33,6 +33,7 @@ CASES = [
     (quality.case_series_quality, quality.CASE_SERIES_QUALITY_SQL),
     (scorecard.row_scores, scorecard.ROW_SCORES_SQL),
     (panel.unmatched_states, panel.UNMATCHED_STATES_SQL),
+    (scorecard.state_score_drift, scorecard.STATE_SCORE_DRIFT_SQL),
 ]
 
 
