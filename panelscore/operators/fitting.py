@@ -151,6 +151,7 @@ def newton_fit(
 
 
 def to_vector(df: DataFrame, array_col: str, name: str = "features_vec") -> DataFrame:
+    """Add an MLlib vector column built from an ``array<double>`` column."""
     return df.withColumn(name, array_to_vector(F.col(array_col)))
 
 

@@ -23,6 +23,7 @@ def unique_predictions(preds: DataFrame, key: str = "row_id", value: str = "pred
 
 
 def with_predictions(test: DataFrame, preds: DataFrame, key: str = "row_id", value: str = "prediction") -> DataFrame:
+    """Test rows with their (unique) prediction joined by key; missing ones NULL."""
     return test.join(unique_predictions(preds, key, value), key, "left")
 
 

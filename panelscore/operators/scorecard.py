@@ -149,6 +149,7 @@ def information_value(terms: DataFrame) -> DataFrame:
 
 
 def characteristic_name(factor: str = "factor", level: str = "level"):
+    """Label of a factor level: the factor, ``_Level_``, then the level."""
     return F.concat_ws("_Level_", F.col(factor), F.col(level).cast("string"))
 
 

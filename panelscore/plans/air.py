@@ -240,6 +240,7 @@ def reading_quantiles(region_days: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def air_region_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region ids offered by each index page, without the placeholder option."""
     return region_index(read_table(spark, source_dir, "air_pages"))
 
 
@@ -254,14 +255,17 @@ def air_error_pages(spark: SparkSession, source_dir: str, out: str | None = None
 
 
 def air_region_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each report page's area label and the state code after its last comma."""
     return region_labels(read_table(spark, source_dir, "air_pages"))
 
 
 def air_table_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each report page's table cells cut into nine-cell daily records."""
     return table_records_rows(read_table(spark, source_dir, "air_pages"))
 
 
 def air_region_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One parsed reading per region and calendar day, from its latest report."""
     return region_daily(read_table(spark, source_dir, "air_pages"))
 
 
@@ -274,14 +278,17 @@ def air_quality_daily(spark: SparkSession, source_dir: str, out: str | None = No
 
 
 def air_run_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Means over runs of consecutive rows of one state (by region, then day)."""
     return run_means(air_region_daily(spark, source_dir))
 
 
 def approx_state_reading_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each state's readings."""
     return reading_quantiles(air_region_daily(spark, source_dir))
 
 
 def air_missing_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offered regions without a usable report page, with their error fetches."""
     return missing_regions(read_table(spark, source_dir, "air_pages"))
 
 

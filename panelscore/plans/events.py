@@ -71,6 +71,7 @@ def error_woe(panel: DataFrame) -> DataFrame:
 
 
 def event_error_woe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """WOE and IV of the daily event mix for high-error nation-days."""
     return error_woe(
         nation_day_panel(read_table(spark, source_dir, "events"), read_table(spark, source_dir, "customer"))
     )

@@ -51,6 +51,7 @@ def _all_versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def read_current(spark: SparkSession, table: str, schema) -> DataFrame | None:
+    """The latest committed version of ``table``, or None when there is none."""
     versions = committed_versions(spark, table)
     if not versions:
         return None

@@ -93,6 +93,7 @@ def fit_squared_hinge_svm(train: DataFrame, n_features: int) -> fitting.NewtonRe
 
 
 def linear_score(beta, features: str = "features"):
+    """``w . x + b`` over the feature array, for coefficients with the intercept last."""
     x = F.col(features)
     z = F.lit(float(beta[-1]))
     for j, b in enumerate(beta[:-1]):
@@ -101,6 +102,7 @@ def linear_score(beta, features: str = "features"):
 
 
 def logistic_predictions(rows: DataFrame, beta) -> DataFrame:
+    """Add the logistic probability and the class at 0.5."""
     p = 1.0 / (1.0 + F.exp(-linear_score(beta)))
     return rows.withColumn("probability", p).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int")
@@ -162,37 +164,45 @@ def _ols_parts(spark, source_dir):
 
 
 def model_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete model rows with label, state and day ordinals and ten features."""
     return _features(spark, source_dir).select(
         "row_id", "geo_code", "obs_date", "mortality_rate", "label", "entity_index", "day_index", "features"
     )
 
 
 def power_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model rows with the twenty power features."""
     return with_power_features(_features(spark, source_dir)).select("row_id", "label", "mortality_rate", "features")
 
 
 def time_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on the first 80 percent of days, test on the rest."""
     return mdl.time_split(_features(spark, source_dir)).select("row_id", "day_index", "split")
 
 
 def burn_in_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discard the first 30 percent of days, train to 80 percent, test the rest."""
     return mdl.burn_in_split(_features(spark, source_dir), 0.3, 0.8).select("row_id", "day_index", "split")
 
 
 def tail_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test on the last 20 days, train on the days before."""
     return mdl.tail_holdout(_features(spark, source_dir), 20).select("row_id", "day_index", "split")
 
 
 def random_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeded split with exactly 20 percent of the rows as test rows."""
     return mdl.random_split(_features(spark, source_dir), "row_id", 0.2, 42).select("row_id", "split")
 
 
 def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class-balanced weights of the time split's training rows."""
     train, _ = _time_parts(_features(spark, source_dir))
     return mdl.balanced_weights(train).select("row_id", "label", "weight")
 
 
 def class_counts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Good and bad model rows per day."""
     return _features(spark, source_dir).groupBy("obs_date").agg(
         F.count_if(F.col("label") == 0).alias("good"),
         F.count_if(F.col("label") == 1).alias("bad"),
@@ -201,22 +211,26 @@ def class_counts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balanced L2 logistic regression on the burn-in split's training rows."""
     fit, _ = _logistic_burn_in(spark, source_dir)
     return _coefficient_rows(spark, FEATURES, fit.coefficients[None])
 
 
 def linear_svm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balanced squared-hinge linear SVM on the burn-in split's training rows."""
     train, _ = _burn_in_parts(spark, source_dir)
     fit = fit_squared_hinge_svm(train, len(FEATURES))
     return _coefficient_rows(spark, FEATURES, fit.coefficients[None])
 
 
 def linear_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least squares of the mortality rate on the power features (time split)."""
     beta, _, _ = _ols_parts(spark, source_dir)
     return _coefficient_rows(spark, POWER_FEATURES, beta)
 
 
 def polynomial_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balanced L2 logistic regression on the power features (time split)."""
     train, _ = _time_parts(with_power_features(_features(spark, source_dir)))
     fit = fit_logistic(train, len(POWER_FEATURES))
     return _coefficient_rows(spark, POWER_FEATURES, fit.coefficients[None])
@@ -287,6 +301,7 @@ def training_loss_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def predict_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logistic predictions for the burn-in split's test rows."""
     fit, test = _logistic_burn_in(spark, source_dir)
     return logistic_predictions(test, fit.coefficients[None]).select(
         "row_id", "geo_code", "obs_date", "label", "probability", "prediction"
@@ -301,24 +316,29 @@ def _holdout(spark: SparkSession, source_dir: str):
 
 
 def holdout_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of the logistic predictions on the held-out days."""
     return metrics.accuracy(*_holdout(spark, source_dir))
 
 
 def actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual against predicted class totals on the held-out days."""
     return metrics.class_totals(*_holdout(spark, source_dir))
 
 
 def daily_actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual and predicted class counts per held-out day."""
     return metrics.daily_class_totals(*_holdout(spark, source_dir))
 
 
 def regression_r_squared(spark: SparkSession, source_dir: str) -> DataFrame:
+    """R squared of the least-squares rates on the test days."""
     beta, _, test = _ols_parts(spark, source_dir)
     preds = test.select("row_id", linear_score(beta).alias("predicted"))
     return metrics.r_squared(test, preds)
 
 
 def thresholded_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares rates turned into classes at 0.01, counted by class."""
     beta, _, test = _ols_parts(spark, source_dir)
     preds = test.select("row_id", (linear_score(beta) >= BAD_RATE).cast("int").alias("prediction"))
     return metrics.class_totals(test, preds)

@@ -215,24 +215,29 @@ def panel_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def county_daily_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide county series as one row per distinct series and day."""
     return county_long(read_table(spark, source_dir, "case_series_wide"))
 
 
 def state_daily_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed cases and deaths per state and day."""
     return state_cases(read_table(spark, source_dir, "case_series_wide"))
 
 
 def state_capacity_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ICU beds, population and population aged 60+ per state."""
     return capacity_totals(read_table(spark, source_dir, "county_capacity"))
 
 
 def county_state_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """County code to state code and lookup name, with a name check."""
     return county_lookup(
         read_table(spark, source_dir, "county_capacity"), read_table(spark, source_dir, "provinces")
     )
 
 
 def state_daily_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grocery and hospital visits side by side per state and day."""
     return state_visits(
         read_table(spark, source_dir, "visit_series_wide"),
         read_table(spark, source_dir, "county_capacity"),
@@ -262,6 +267,7 @@ def panel_csv_export(spark: SparkSession, source_dir: str, out: str | None = Non
 
 
 def panel_with_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel with visit totals added by a left join."""
     panel = panel_frame(spark, source_dir)
     visits = state_daily_visits(spark, source_dir).select("geo_code", "obs_date", "grocery", "hospital")
     return panel.join(visits, ["geo_code", "obs_date"], "left").select(*PANEL_COLUMNS, "grocery", "hospital")

@@ -71,10 +71,12 @@ def levelled(panel: DataFrame) -> DataFrame:
 
 
 def woe_from_levels(levels: DataFrame) -> DataFrame:
+    """WOE table of the panel factors from a levelled panel."""
     return sc.woe_table(sc.contingency(levels, PANEL_FACTORS))
 
 
 def fixed_model_points(woe: DataFrame, rounded: bool = True) -> DataFrame:
+    """Points per level from the fixed scoring model."""
     coefs = sc.coefficient_table(woe.sparkSession, FIXED_COEFFICIENTS)
     return sc.points(woe, coefs, FIXED_INTERCEPT, POINTS_SCALE, POINTS_OFFSET, rounded)
 
@@ -128,6 +130,7 @@ def _replace(df: DataFrame, path: str) -> DataFrame:
 
 
 def levelled_panel(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Target and factor levels per panel row, written and read back."""
     levels = levelled(panel_frame(spark, source_dir))
     out = out or fresh_output(spark, "levelled_panel")
     levels.write.mode("errorifexists").parquet(out)
@@ -135,29 +138,35 @@ def levelled_panel(spark: SparkSession, source_dir: str, out: str | None = None)
 
 
 def contingency_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods and bads per factor and level."""
     return sc.contingency(levelled(panel_frame(spark, source_dir)), PANEL_FACTORS)
 
 
 def global_class_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods and bads per factor over its levels."""
     counts = sc.contingency(levelled(panel_frame(spark, source_dir)), PANEL_FACTORS)
     return sc.class_totals(counts)
 
 
 def woe_table(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Weights of evidence per factor and level, written as the current result."""
     woe = woe_from_levels(levelled(panel_frame(spark, source_dir)))
     return _replace(woe, out or result_table(spark, "woe_table"))
 
 
 def iv_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each factor level's information value term."""
     return sc.iv_terms(woe_from_levels(levelled(panel_frame(spark, source_dir))))
 
 
 def information_value(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Information value per factor, written as the current result."""
     iv = sc.information_value(sc.iv_terms(woe_from_levels(levelled(panel_frame(spark, source_dir)))))
     return _replace(iv, out or result_table(spark, "information_value"))
 
 
 def scorecard_points(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Points per factor level from the fixed model, written as the current result."""
     pts = fixed_model_points(woe_from_levels(levelled(panel_frame(spark, source_dir))))
     return _replace(pts, out or result_table(spark, "scorecard_points"))
 
@@ -170,16 +179,19 @@ def _levels_and_woe(spark: SparkSession, source_dir: str):
 
 
 def woe_encoded_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Panel rows with each factor level replaced by its WOE."""
     levels, woe = _levels_and_woe(spark, source_dir)
     return encoded(levels, woe)
 
 
 def row_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score of every state-day row: the sum of its seven points."""
     levels, woe = _levels_and_woe(spark, source_dir)
     return scores(levels, fixed_model_points(woe, rounded=False))
 
 
 def state_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One score per state: the mean of its daily scores."""
     return entity_scores(row_scores(spark, source_dir))
 
 
@@ -222,11 +234,13 @@ def state_score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def woe_train_only(spark: SparkSession, source_dir: str) -> DataFrame:
+    """WOE table over the training days only."""
     levels = levelled(panel_frame(spark, source_dir)).filter(F.col("obs_date") < F.lit(TRAIN_END))
     return woe_from_levels(levels)
 
 
 def factor_quantile_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate terciles of each factor, as candidate cut points."""
     return quantile_cuts(panel_frame(spark, source_dir))
 
 
@@ -279,6 +293,7 @@ def _fit_coefficients(encoded_rows: DataFrame, factors, woe_cols: list[str]):
 
 
 def scorecard_build(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Whole scorecard with the fixed coefficients; returns the points table."""
     return build_scorecard(
         spark, panel_frame(spark, source_dir), out or result_table(spark, "scorecard_build"),
         coefficients=FIXED_COEFFICIENTS, intercept=FIXED_INTERCEPT,

@@ -51,11 +51,13 @@ def score_column_names(terms: DataFrame, expected: int = 5) -> list[str]:
 
 
 def parsed_widgets(responses: DataFrame) -> DataFrame:
+    """Explore responses with their parsed body in ``j``."""
     w = responses.filter(F.col("kind") == "widgets")
     return w.withColumn("j", parse_prefixed("body", WIDGETS_SCHEMA, PREFIX["widgets"]))
 
 
 def parsed_geo_maps(responses: DataFrame) -> DataFrame:
+    """Interest-by-region responses with their parsed body in ``j``."""
     g = responses.filter(F.col("kind") == "geo_map")
     return g.withColumn("j", parse_prefixed("body", GEO_MAP_SCHEMA, PREFIX["geo_map"]))
 
@@ -204,10 +206,12 @@ def _names(spark: SparkSession, source_dir: str) -> list[str]:
 
 
 def trend_widget_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The GEO_MAP widget's token per parsed explore response."""
     return widget_tokens(_responses(spark, source_dir))
 
 
 def trend_geo_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per interest response and region element."""
     return geo_rows(_responses(spark, source_dir))
 
 
@@ -232,6 +236,7 @@ def search_interest_daily(spark: SparkSession, source_dir: str, out: str | None
 
 
 def trend_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country-days without a usable interest response, with attempts."""
     return missing_days(_responses(spark, source_dir))
 
 
@@ -258,6 +263,7 @@ def interest_daily_append(spark: SparkSession, source_dir: str, table: str | Non
 
 
 def read_interest_table(spark: SparkSession, table: str, names: list[str]) -> DataFrame:
+    """Read a day-partitioned interest table with its schema."""
     schema = "geo_code string, " + ", ".join(f"{n} int" for n in names) + ", obs_date date"
     return spark.read.schema(schema).parquet(table).select("geo_code", "obs_date", *names)
 

@@ -68,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of a raw table inside a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

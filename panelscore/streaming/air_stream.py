@@ -53,6 +53,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
+    """Apply one micro-batch to the job's state and output table."""
     pages_path, index_path, table = f"{work}/pages", f"{work}/index", f"{work}/table"
     cand = materialize(air.latest_region_pages(spread(batch)).withColumn("bucket", _bucket()))
     if cand.limit(1).count() == 0:
@@ -111,6 +112,7 @@ def run_air_stream(
 
 
 def read_air_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read the state-day air table written by the stream."""
     schema = "air_value_avg double, n_readings bigint, n_regions bigint, obs_date date, geo_code string"
     return spark.read.schema(schema).parquet(table).select(*OUTPUT_COLUMNS)
 

@@ -29,6 +29,7 @@ STORE_SCHEMA = (
 def process_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, store: str, table: str, names: list[str]
 ) -> None:
+    """Apply one micro-batch to the job's state and output table."""
     usable = materialize(trends.geo_responses(batch).filter(F.size("regions") > 0))
     days = [r[0] for r in usable.select("window_start").distinct().collect()]  # days in this batch
     if not days:
@@ -49,6 +50,7 @@ def run_interest_stream(
     base_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Consume all responses under ``source``, update the table under ``work`` and return it."""
     reader = spark.readStream.schema(SCHEMAS["trend_responses"])
     if base_path:
         reader = reader.option("basePath", base_path)
@@ -67,6 +69,7 @@ def run_interest_stream(
 
 
 def search_interest_stream(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Stream the source folder's ``trend_responses`` into a fresh state-day table."""
     work = work or fresh_output(spark, "search_interest_stream")
     names = trends.score_column_names(read_table(spark, source_dir, "search_terms"))
     src = source_dir.rstrip("/")
