@@ -118,3 +118,24 @@ def test_vectors_and_partition_replacement(spark, scratch):
     replace_partitions(spark.createDataFrame([(3, "x")], "v int, p string"), t, "p")
     got = sorted(map(tuple, spark.read.parquet(t).select("p", "v").collect()))
     assert got == [("x", 3), ("y", 2)]
+
+
+def test_panel_merge_over_growing_inputs(spark, sf0001, scratch):
+    from panelscore.plans import panel
+
+    partial = f"{scratch}/partial"
+    os.makedirs(partial)
+    for name in os.listdir(sf0001):
+        table = pq.read_table(f"{sf0001}/{name}")
+        if name in ("trend_responses.parquet", "air_pages.parquet"):
+            table = table.slice(0, table.num_rows * 2 // 3)  # later responses and pages not yet collected
+        pq.write_table(table, f"{partial}/{name}")
+    target = f"{scratch}/merged_panel"
+    first = merge.panel_daily_merge(spark, partial, target)
+    assert first.count() > 0
+    final = merge.panel_daily_merge(spark, sf0001, target)
+    want = panel.panel_frame(spark, sf0001).select(*panel.PANEL_COLUMNS)
+    cols = ["geo_code", "obs_date", "confirmed", "mortality_rate", "mask", "air_value_avg"]
+    assert _rows(final, cols) == _rows(want, cols)
+    assert final.groupBy("geo_code", "obs_date").count().filter("count > 1").count() == 0
+    assert merge.committed_versions(spark, target) == [1, 2]
