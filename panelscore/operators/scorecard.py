@@ -115,11 +115,13 @@ def class_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def woe_table(counts: DataFrame) -> DataFrame:
-    """Shares, odds and weight of evidence per factor and level (no smoothing: a zero
-    count gives a NULL woe)."""
+def woe_table(counts: DataFrame, smoothing: float = 0.0) -> DataFrame:
+    """Shares, odds and weight of evidence per factor and level. With ``smoothing`` 0
+    (the default) a zero count gives a NULL woe; a positive ``smoothing`` is added to
+    every level's goods and bads before the shares are taken."""
     by_factor = Window.partitionBy("factor")
-    g, b = F.col("goods"), F.col("bads")
+    g = F.col("goods") + F.lit(float(smoothing)) if smoothing else F.col("goods")
+    b = F.col("bads") + F.lit(float(smoothing)) if smoothing else F.col("bads")
     big_g, big_b = F.sum(g).over(by_factor), F.sum(b).over(by_factor)
     t = counts.select(
         "factor", "level", "count", "goods", "bads",
@@ -167,11 +169,15 @@ def points(
     scale: float,
     offset: float,
     rounded: bool = True,
+    split_base: bool = False,
 ) -> DataFrame:
     """Points per factor level from one slope per factor (``coefficients``: factor,
-    coefficient) and a shared intercept, added whole for every factor. Half-even to 2
-    decimals unless ``rounded`` is false; NULL where the woe is NULL."""
-    raw = (F.col("woe") * F.col("coefficient") + F.lit(intercept)) * F.lit(scale) + F.lit(offset)
+    coefficient) and a shared intercept. By default the whole intercept and offset are
+    added for every factor; with ``split_base`` they are divided by the number of
+    factors, so that a row's points add up to ``scale * log_odds + offset``. Half-even
+    to 2 decimals unless ``rounded`` is false; NULL where the woe is NULL."""
+    n = coefficients.count() if split_base else 1
+    raw = (F.col("woe") * F.col("coefficient") + F.lit(intercept / n)) * F.lit(scale) + F.lit(offset / n)
     point = round_even(raw, 2) if rounded else raw
     return woe.join(F.broadcast(coefficients), "factor", "left").select(
         characteristic_name().alias("characteristic_name"), "factor", "level", point.alias("point")

@@ -102,3 +102,22 @@ def test_points_per_level_rejects_repeated_parameters(spark, levelled_rows):
     ok = spark.createDataFrame([("ICU", 1, FIXED_INTERCEPT, FIXED_COEFFICIENTS["ICU"])], "factor string, level int, intercept double, slope double")
     got = {r.characteristic_name: r.point for r in sc.points_per_level(woe, ok, POINTS_SCALE, POINTS_OFFSET).collect()}
     assert got["ICU_Level_1"] == 147.18 and got["ICU_Level_2"] is None
+
+
+def test_smoothing_fills_empty_levels(spark):
+    df = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (1, 2), (2, 2)], "level_mr int, level_f int")
+    f = [sc.Factor("f", "x", "level_f", (1.5, 2.5))]
+    woe = {r.level: r.woe for r in sc.woe_table(sc.contingency(df, f), smoothing=0.5).collect()}
+    assert all(v is not None for v in woe.values())
+    # level 3 has no rows: smoothed, it holds 0.5 of 4.5 goods and 0.5 of 3.5 bads
+    assert woe[3] == pytest.approx(math.log(3.5 / 4.5))
+
+
+def test_split_base_rows_sum_to_scaled_log_odds(spark, levelled_rows):
+    woe = sc.woe_table(sc.contingency(levelled_rows, FACTORS))
+    coefs = sc.coefficient_table(spark, FIXED_COEFFICIENTS)
+    pts = sc.points(woe, coefs, FIXED_INTERCEPT, POINTS_SCALE, POINTS_OFFSET, rounded=False, split_base=True)
+    first = {r.factor: r.point for r in pts.filter("level = 1").collect()}
+    woes = {r.factor: r.woe for r in woe.filter("level = 1").collect()}
+    log_odds = FIXED_INTERCEPT + sum(FIXED_COEFFICIENTS[k] * woes[k] for k in FIXED_COEFFICIENTS)
+    assert sum(first.values()) == pytest.approx(POINTS_SCALE * log_odds + POINTS_OFFSET)
