@@ -76,14 +76,25 @@ def tail_holdout(df: DataFrame, days: int = 20, day: str = "day_index") -> DataF
 
 
 def random_split(
-    df: DataFrame, key: str, test_ratio: float = 0.2, seed: int = 42, bucket_bits: int = 20
+    df: DataFrame,
+    key: str,
+    test_ratio: float = 0.2,
+    seed: int = 42,
+    bucket_bits: int = 20,
+    exact: bool = True,
 ) -> DataFrame:
-    """Seeded split with exactly ``int(n * test_ratio)`` test rows: the rows with the
-    smallest ``xxhash64(seed, key)`` (ties by key). The hash's top bits bucket the rows;
-    bucket counts (at most ``2**bucket_bits`` rows) locate the boundary bucket, and only
-    that bucket is ranked row by row."""
+    """Seeded split that depends only on the seed and the key.
+
+    With ``exact`` (the default) exactly ``int(n * test_ratio)`` rows are 'test': those
+    with the smallest ``xxhash64(seed, key)`` (ties by key). The hash's top bits bucket
+    the rows; bucket counts (at most ``2**bucket_bits`` rows) locate the boundary
+    bucket, and only that bucket is ranked row by row. Without ``exact`` a row is 'test'
+    when its hash falls in the lowest ``test_ratio`` of the hash range, in one pass."""
     if not 0 <= test_ratio <= 1:
         raise ValueError("test_ratio must lie in [0, 1]")
+    if not exact:
+        u = F.xxhash64(F.lit(seed), F.col(key)).cast("double") / F.lit(float(2**64)) + F.lit(0.5)
+        return df.withColumn("split", F.when(u < F.lit(test_ratio), "test").otherwise("train"))
     h = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     h = h.withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
     n = h.count()

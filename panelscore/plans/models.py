@@ -73,7 +73,9 @@ def _features(spark: SparkSession, source_dir: str) -> DataFrame:
     return features_from_rows(read_table(spark, source_dir, "model_rows"))
 
 
-def _coefficient_rows(spark: SparkSession, names, beta) -> DataFrame:
+def coefficient_rows(spark: SparkSession, names, beta) -> DataFrame:
+    """(term, coefficient) rows: one per named feature, then the intercept (last in
+    ``beta``)."""
     rows = [(n, float(b)) for n, b in zip(names, beta[:-1])] + [("intercept", float(beta[-1]))]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
@@ -213,27 +215,27 @@ def class_counts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def logistic_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balanced L2 logistic regression on the burn-in split's training rows."""
     fit, _ = _logistic_burn_in(spark, source_dir)
-    return _coefficient_rows(spark, FEATURES, fit.coefficients[None])
+    return coefficient_rows(spark, FEATURES, fit.coefficients[None])
 
 
 def linear_svm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balanced squared-hinge linear SVM on the burn-in split's training rows."""
     train, _ = _burn_in_parts(spark, source_dir)
     fit = fit_squared_hinge_svm(train, len(FEATURES))
-    return _coefficient_rows(spark, FEATURES, fit.coefficients[None])
+    return coefficient_rows(spark, FEATURES, fit.coefficients[None])
 
 
 def linear_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least squares of the mortality rate on the power features (time split)."""
     beta, _, _ = _ols_parts(spark, source_dir)
-    return _coefficient_rows(spark, POWER_FEATURES, beta)
+    return coefficient_rows(spark, POWER_FEATURES, beta)
 
 
 def polynomial_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balanced L2 logistic regression on the power features (time split)."""
     train, _ = _time_parts(with_power_features(_features(spark, source_dir)))
     fit = fit_logistic(train, len(POWER_FEATURES))
-    return _coefficient_rows(spark, POWER_FEATURES, fit.coefficients[None])
+    return coefficient_rows(spark, POWER_FEATURES, fit.coefficients[None])
 
 
 def _tree_predictions(model, test: DataFrame) -> DataFrame:

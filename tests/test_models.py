@@ -123,3 +123,11 @@ def test_accuracy_counts_missing_predictions_as_wrong(spark):
     dup = spark.createDataFrame([(1, 1), (1, 0)], "row_id int, prediction int")
     with pytest.raises(Exception):
         metrics.accuracy(test, dup).collect()
+
+
+def test_threshold_split_is_stable_and_near_ratio(spark, sf001):
+    feats = models._features(spark, sf001).select("row_id")
+    a = {r.row_id for r in mdl.random_split(feats, "row_id", 0.2, 42, exact=False).filter("split = 'test'").collect()}
+    b = {r.row_id for r in mdl.random_split(feats.repartition(3), "row_id", 0.2, 42, exact=False).filter("split = 'test'").collect()}
+    assert a == b
+    assert abs(len(a) / feats.count() - 0.2) < 0.05
