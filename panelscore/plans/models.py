@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelscore.operators import fitting, metrics
 from panelscore.operators import modeling as mdl
-from panelscore.session import fresh_output
+from panelscore.session import fresh_output, materialize
 from panelscore.sources.tables import read_table
 
 # A day is bad (label 1) when its mortality rate is at least 1 percent.
@@ -247,24 +247,34 @@ def _tree_predictions(model, test: DataFrame) -> DataFrame:
     )
 
 
-def decision_tree(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gini tree with Spark's deepest setting (30 levels) on the power features."""
-    train, test = _time_parts(with_power_features(_features(spark, source_dir)))
+def fit_tree(train: DataFrame):
+    """Gini tree with Spark's deepest setting (30 levels)."""
     tree = DecisionTreeClassifier(
         featuresCol="features_vec", labelCol="label", impurity="gini", maxDepth=30, maxBins=256,
         minInstancesPerNode=1, seed=5,
     )
-    return _tree_predictions(tree.fit(fitting.to_vector(train, "features")), test)
+    return tree.fit(fitting.to_vector(train, "features"))
 
 
-def random_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+def fit_forest(train: DataFrame):
     """100 trees of depth up to 30, sqrt features per split, seed 5."""
-    train, test = _time_parts(with_power_features(_features(spark, source_dir)))
     forest = RandomForestClassifier(
         featuresCol="features_vec", labelCol="label", numTrees=100, maxDepth=30, maxBins=256,
         featureSubsetStrategy="sqrt", seed=5,
     )
-    return _tree_predictions(forest.fit(fitting.to_vector(train, "features")), test)
+    return forest.fit(fitting.to_vector(train, "features"))
+
+
+def decision_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gini tree with Spark's deepest setting (30 levels) on the power features."""
+    train, test = _time_parts(with_power_features(_features(spark, source_dir)))
+    return _tree_predictions(fit_tree(train), test)
+
+
+def random_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """100 trees of depth up to 30, sqrt features per split, seed 5."""
+    train, test = _time_parts(with_power_features(_features(spark, source_dir)))
+    return _tree_predictions(fit_forest(train), test)
 
 
 def _mlp(spark: SparkSession, source_dir: str):
@@ -378,21 +388,23 @@ def walk_forward_accuracy(spark: SparkSession, source_dir: str, first_day: int =
 
 
 def model_comparison(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    """Every model's test metric side by side; the table is written and read back."""
+    """Every model's test metric side by side; the table is written and read back. The
+    feature table is built once and shared by all fits."""
     rows = []
 
     def add(model, metric_df, metric="accuracy", col="accuracy"):
         r = metric_df.first()
         rows.append((model, metric, float(r[col]) if r[col] is not None else None, int(r["n_test"])))
 
-    test, preds = _holdout(spark, source_dir)
-    add("logistic", metrics.accuracy(test, preds))
-    train, test_b = _burn_in_parts(spark, source_dir)
-    svm = fit_squared_hinge_svm(train, len(FEATURES)).coefficients[None]
+    feats = materialize(_features(spark, source_dir))
+    burn = mdl.burn_in_split(feats)
+    train_b, test_b = burn.filter(F.col("split") == "train"), burn.filter(F.col("split") == "test")
+    lr = fit_logistic(train_b, len(FEATURES)).coefficients[None]
+    add("logistic", metrics.accuracy(test_b, logistic_predictions(test_b, lr).select("row_id", "prediction")))
+    svm = fit_squared_hinge_svm(train_b, len(FEATURES)).coefficients[None]
     add("linear_svm", metrics.accuracy(test_b, test_b.select("row_id", (linear_score(svm) > 0).cast("int").alias("prediction"))))
 
-    power = with_power_features(_features(spark, source_dir))
-    ptrain, ptest = _time_parts(power)
+    ptrain, ptest = _time_parts(with_power_features(feats))
     pl = fit_logistic(ptrain, len(POWER_FEATURES)).coefficients[None]
     add("logistic_poly", metrics.accuracy(ptest, logistic_predictions(ptest, pl).select("row_id", "prediction")))
     ols = _ols(ptrain)
@@ -400,8 +412,8 @@ def model_comparison(spark: SparkSession, source_dir: str, out: str | None = Non
     add("linear_regression", metrics.r_squared(ptest, ptest.select("row_id", linear_score(beta).alias("predicted"))), "r_squared", "r_squared")
     thr = ptest.select("row_id", (linear_score(beta) >= BAD_RATE).cast("int").alias("prediction"))
     add("linear_regression", metrics.accuracy(ptest, thr), "thresholded_accuracy")
-    add("decision_tree", metrics.accuracy(ptest, decision_tree(spark, source_dir).select("row_id", "prediction")))
-    add("random_forest", metrics.accuracy(ptest, random_forest(spark, source_dir).select("row_id", "prediction")))
+    add("decision_tree", metrics.accuracy(ptest, _tree_predictions(fit_tree(ptrain), ptest).select("row_id", "prediction")))
+    add("random_forest", metrics.accuracy(ptest, _tree_predictions(fit_forest(ptrain), ptest).select("row_id", "prediction")))
     table = spark.createDataFrame(rows, "model string, metric string, value double, n_test bigint")
     out = out or fresh_output(spark, "model_comparison")
     table.write.mode("errorifexists").parquet(out)
