@@ -64,23 +64,24 @@ def county_long(series: DataFrame) -> DataFrame:
 
 
 def state_cases(series: DataFrame) -> DataFrame:
-    """State totals per day of confirmed cases and deaths, for states with both."""
+    """State totals per day of confirmed cases and deaths, for states with both.
+
+    One scan: series are summed per (state, measure) while wide, with their count, and
+    the measure test happens after the unpivot, on the small aggregate."""
     days = wide_day_columns(series)
     unique = drop_exact_copies(series).withColumn("state_key", state_key("province_state"))
-    per_measure = daily_sums_wide(
-        unique.filter(F.col("measure").isin(*MEASURES)), ["state_key", "measure"], days
+    per_measure = unique.groupBy("state_key", "measure").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(name).alias(name) for name, _ in days]
     )
-    n_series = unique.groupBy("state_key").agg(F.count(F.lit(1)).alias("n_series"))
-    long = melt_dates(per_measure, ["state_key", "measure"], days)
+    long = melt_dates(per_measure, ["state_key", "measure", "n"], days)
     both = long.groupBy("state_key", "obs_date").agg(
         F.sum(F.when(F.col("measure") == "confirmed", F.col("value"))).alias("confirmed"),
         F.sum(F.when(F.col("measure") == "deaths", F.col("value"))).alias("deaths"),
         F.count_if(F.col("measure") == "confirmed").alias("_c"),
         F.count_if(F.col("measure") == "deaths").alias("_d"),
+        F.sum("n").alias("n_series"),
     ).filter((F.col("_c") > 0) & (F.col("_d") > 0))
-    return both.join(n_series, "state_key").select(
-        "state_key", "obs_date", "confirmed", "deaths", "n_series"
-    )
+    return both.select("state_key", "obs_date", "confirmed", "deaths", "n_series")
 
 
 def capacity_totals(capacity: DataFrame) -> DataFrame:

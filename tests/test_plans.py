@@ -36,3 +36,14 @@ def test_one_aggregate_counts_all_factors(spark):
     plan = _plan(sc.contingency(df, factors))
     assert plan.count("Scan ExistingRDD") + plan.count("LocalTableScan") <= 2
     assert plan.count("Generate inline") == 1
+
+
+def test_panel_scans_each_source_once(spark, sf0001):
+    import collections
+    import re
+
+    df = panel.panel_frame(spark, sf0001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    scans = collections.Counter(re.findall(r"InMemoryFileIndex\(1 paths\)\[file:[^\]]*/(\w+)\.parquet", plan))
+    assert scans == {"case_series_wide": 1, "county_capacity": 1, "provinces": 1, "trend_responses": 1, "air_pages": 1}
