@@ -139,3 +139,12 @@ def test_panel_merge_over_growing_inputs(spark, sf0001, scratch):
     assert _rows(final, cols) == _rows(want, cols)
     assert final.groupBy("geo_code", "obs_date").count().filter("count > 1").count() == 0
     assert merge.committed_versions(spark, target) == [1, 2]
+
+
+def test_lines_keep_file_order(spark, scratch):
+    from panelscore.sources.files import read_lines
+
+    with open(f"{scratch}/keywords.txt", "w") as fh:
+        fh.write("mask\nface mask\n\ncovid 19\r\ncoronavirus\nsanitizer\n")
+    got = [(r.pos, r.value) for r in read_lines(spark, f"{scratch}/keywords.txt").orderBy("pos").collect()]
+    assert got == [(0, "mask"), (1, "face mask"), (3, "covid 19"), (4, "coronavirus"), (5, "sanitizer")]
