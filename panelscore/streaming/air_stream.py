@@ -18,6 +18,8 @@ idempotent, so a batch replayed after a failure leaves the same state.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +84,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: st
         stored["region_id"].eqNullSafe(F.col("_r")) & (stored["page_id"] == F.col("_p")),
         "left_semi",
     ).dropDuplicates(["region_id", "page_id"])
-    daily = air.state_daily(air.densify_readings(current, *air.CALENDAR).drop("page_id", "fetched_at"))
-    replace_partitions(materialize(daily), table, "geo_code")
+    daily = materialize(air.state_daily(air.densify_readings(current, *air.CALENDAR).drop("page_id", "fetched_at")))
+    replace_partitions(daily, table, "geo_code")
+    # A touched state whose regions all moved away has no rows now: its partition is
+    # replaced by an empty one. Codes outside plain path characters keep the old one.
+    present = {r[0] for r in daily.select("geo_code").distinct().collect()}
+    empty = daily.drop("geo_code").limit(0)
+    for code in touched:
+        if code not in present and re.fullmatch(r"[A-Za-z0-9_.-]+", code):
+            empty.write.mode("overwrite").parquet(f"{table}/geo_code={code}")
 
 
 def run_air_stream(

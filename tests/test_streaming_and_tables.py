@@ -148,3 +148,23 @@ def test_lines_keep_file_order(spark, scratch):
         fh.write("mask\nface mask\n\ncovid 19\r\ncoronavirus\nsanitizer\n")
     got = [(r.pos, r.value) for r in read_lines(spark, f"{scratch}/keywords.txt").orderBy("pos").collect()]
     assert got == [(0, "mask"), (1, "face mask"), (3, "covid 19"), (4, "coronavirus"), (5, "sanitizer")]
+
+
+def test_air_stream_drops_a_state_whose_regions_moved(spark, scratch):
+    import datetime as dt
+
+    from panelscore.sources.tables import SCHEMAS
+
+    def page(pid, code, day, when):
+        # A made-up report page for the test.
+        html = (f"<strong>Area:</strong> X, {code}<table><tr><td>01/0{day}/2020</td><td>20</td>"
+                "<td>Good</td><td>O3</td><td>S</td><td>1</td><td>X</td><td>9</td><td></td></tr></table>")
+        return (pid, "r1", "region", 200, dt.datetime(2020, 4, 28) + dt.timedelta(hours=when), html)
+
+    src = f"{scratch}/src"
+    spark.createDataFrame([page(1, "AAA-XX", 2, 0)], SCHEMAS["air_pages"]).write.parquet(f"{src}/a")
+    work = f"{scratch}/work"
+    air_stream.run_air_stream(spark, f"{src}/*", work)
+    spark.createDataFrame([page(2, "AAA-YY", 3, 1)], SCHEMAS["air_pages"]).write.parquet(f"{src}/b")
+    got = air_stream.run_air_stream(spark, f"{src}/*", work)
+    assert {r.geo_code for r in got.collect()} == {"AAA-YY"}
