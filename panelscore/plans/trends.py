@@ -72,7 +72,7 @@ def widget_tokens(responses: DataFrame) -> DataFrame:
         "geo",
         window_start("time_window").alias("window_start"),
         geo["token"].alias("token"),
-        geo["request"]["geo"]["country"].alias("request_geo"),
+        F.get_json_object(geo["request"], "$.geo.country").alias("request_geo"),
         F.size("j.widgets").alias("n_widgets"),
     )
 

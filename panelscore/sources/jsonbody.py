@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt"
 
+# A widget's request varies in shape between widgets, so it is kept as raw JSON text
+# and read only for the widget a job picks.
 WIDGETS_SCHEMA = (
-    "struct<widgets: array<struct<id: string, token: string, "
-    "request: struct<geo: struct<country: string>>, title: string>>, "
+    "struct<widgets: array<struct<id: string, token: string, request: string>>, "
     f"{CORRUPT}: string>"
 )
 GEO_MAP_SCHEMA = (

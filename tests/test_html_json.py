@@ -110,3 +110,14 @@ def test_latest_usable_response_wins_and_first_code_kept(spark):
     ]
     got = trends.interest_daily(spark.createDataFrame(rows, schema), list(trends.SCORE_NAMES)).collect()
     assert [(r.geo_code, r.mask) for r in got] == [("A-1", 3)]
+
+
+def test_widget_requests_of_other_shapes_still_parse(spark):
+    schema = SCHEMAS["trend_responses"]
+    # A made-up explore body whose first widget carries its geo as a plain string.
+    body = (')]}\'{"widgets": [{"id": "TIMESERIES", "token": "a", "request": {"geo": "ZZ"}},'
+            '{"id": "GEO_MAP", "token": "b", "request": {"geo": {"country": "ZZ"}, "x": [1, 2]}}]}')
+    df = spark.createDataFrame([(1, "widgets", "ZZ", "2020-01-20 2020-01-21", 200, dt.datetime(2020, 1, 21), body)], schema)
+    got = trends.widget_tokens(df).collect()
+    assert [(r.token, r.request_geo, r.n_widgets) for r in got] == [("b", "ZZ", 2)]
+    assert trends.bad_responses(df).count() == 0
