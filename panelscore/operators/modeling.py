@@ -77,7 +77,7 @@ def tail_holdout(df: DataFrame, days: int = 20, day: str = "day_index") -> DataF
 
 def random_split(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     test_ratio: float = 0.2,
     seed: int = 42,
     bucket_bits: int = 20,
@@ -89,13 +89,15 @@ def random_split(
     with the smallest ``xxhash64(seed, key)`` (ties by key). The hash's top bits bucket
     the rows; bucket counts (at most ``2**bucket_bits`` rows) locate the boundary
     bucket, and only that bucket is ranked row by row. Without ``exact`` a row is 'test'
-    when its hash falls in the lowest ``test_ratio`` of the hash range, in one pass."""
+    when its hash falls in the lowest ``test_ratio`` of the hash range, in one pass.
+    ``key`` is one column or several that together identify a row."""
     if not 0 <= test_ratio <= 1:
         raise ValueError("test_ratio must lie in [0, 1]")
+    keys = [key] if isinstance(key, str) else list(key)
     if not exact:
-        u = F.xxhash64(F.lit(seed), F.col(key)).cast("double") / F.lit(float(2**64)) + F.lit(0.5)
+        u = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]).cast("double") / F.lit(float(2**64)) + F.lit(0.5)
         return df.withColumn("split", F.when(u < F.lit(test_ratio), "test").otherwise("train"))
-    h = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
+    h = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
     h = h.withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
     n = h.count()
     k = int(n * test_ratio)
@@ -107,9 +109,9 @@ def random_split(
     if k == 0 or not edge:
         return df.withColumn("split", F.lit("train"))
     b_edge, need = edge[0]["_b"], k - edge[0]["_before"]
-    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", key))
-    inside = h.filter(F.col("_b") == b_edge).withColumn("_r", rank).select(key, (F.col("_r") <= need).alias("_in"))
-    out = h.join(inside, key, "left").withColumn(
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *keys))
+    inside = h.filter(F.col("_b") == b_edge).withColumn("_r", rank).select(*keys, (F.col("_r") <= need).alias("_in"))
+    out = h.join(inside, keys, "left").withColumn(
         "split",
         F.when(F.col("_b") < b_edge, "test")
         .when((F.col("_b") == b_edge) & F.col("_in"), "test")

@@ -131,3 +131,11 @@ def test_threshold_split_is_stable_and_near_ratio(spark, sf001):
     b = {r.row_id for r in mdl.random_split(feats.repartition(3), "row_id", 0.2, 42, exact=False).filter("split = 'test'").collect()}
     assert a == b
     assert abs(len(a) / feats.count() - 0.2) < 0.05
+
+
+def test_random_split_on_a_composite_key(spark, sf001):
+    feats = models._features(spark, sf001).select("geo_code", "obs_date")
+    n = feats.count()
+    got = mdl.random_split(feats, ["geo_code", "obs_date"], 0.25, 7, bucket_bits=5)
+    assert got.filter("split = 'test'").count() == int(n * 0.25)
+    assert got.count() == n
