@@ -80,8 +80,12 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows round-robin over the session's cores when the scan produced fewer
     splits than that (one large row group, say). A scan that is already split finely,
     as on a cluster reading many files, is returned unchanged and adds no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
