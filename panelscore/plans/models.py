@@ -371,13 +371,17 @@ def walk_forward_accuracy(spark: SparkSession, source_dir: str, first_day: int =
     )
     train = expanded.join(F.broadcast(weights), ["t", "label"])
     fit = fit_logistic(train, len(FEATURES), group="t")
-    out = []
-    for t, beta in sorted(fit.coefficients.items()):
-        day = logistic_predictions(feats.filter(F.col("day_index") == t), beta)
-        out.append(day.select(F.lit(t).alias("day_index"), "label", "prediction"))
-    scored = out[0]
-    for o in out[1:]:
-        scored = scored.unionByName(o)
+    # One coefficient row per scored day: bounded by the calendar, so it is broadcast.
+    betas = spark.createDataFrame(
+        [(int(t), [float(v) for v in beta]) for t, beta in fit.coefficients.items()], "t int, beta array<double>"
+    )
+    d = len(FEATURES)
+    z = F.aggregate(
+        F.zip_with(F.col("features"), F.slice("beta", 1, d), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v
+    ) + F.col("beta")[d]
+    scored = feats.join(F.broadcast(betas), feats["day_index"] == betas["t"]).select(
+        "day_index", "label", ((1.0 / (1.0 + F.exp(-z))) > 0.5).cast("int").alias("prediction")
+    )
     return scored.groupBy("day_index").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),

@@ -139,3 +139,12 @@ def test_random_split_on_a_composite_key(spark, sf001):
     got = mdl.random_split(feats, ["geo_code", "obs_date"], 0.25, 7, bucket_bits=5)
     assert got.filter("split = 'test'").count() == int(n * 0.25)
     assert got.count() == n
+
+
+def test_walk_forward_day_equals_a_separate_fit(spark, sf001):
+    feats = models._features(spark, sf001)
+    got = {r.day_index: r.n_correct for r in models.walk_forward_accuracy(spark, sf001).collect()}
+    beta = models.fit_logistic(feats.filter("day_index < 72"), len(models.FEATURES)).coefficients[None]
+    day = models.logistic_predictions(feats.filter("day_index = 72"), beta)
+    assert got[72] == day.filter("prediction = label").count()
+    assert sorted(got) == list(range(72, 90))
