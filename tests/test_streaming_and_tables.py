@@ -168,3 +168,17 @@ def test_air_stream_drops_a_state_whose_regions_moved(spark, scratch):
     spark.createDataFrame([page(2, "AAA-YY", 3, 1)], SCHEMAS["air_pages"]).write.parquet(f"{src}/b")
     got = air_stream.run_air_stream(spark, f"{src}/*", work)
     assert {r.geo_code for r in got.collect()} == {"AAA-YY"}
+
+
+def test_quarantine_writes_refuse_existing_folders(spark, sf0001, scratch):
+    from panelscore.sources.tables import read_table
+
+    got = trends.trend_bad_responses(spark, sf0001, out=f"{scratch}/bad")
+    want = trends.bad_responses(read_table(spark, sf0001, "trend_responses"))
+    assert _rows(got, ["response_id", "reason"]) == _rows(want, ["response_id", "reason"])
+    with pytest.raises(Exception):
+        trends.trend_bad_responses(spark, sf0001, out=f"{scratch}/bad")
+    pages = air.air_error_pages(spark, sf0001, out=f"{scratch}/err")
+    assert _rows(pages, ["page_id"]) == _rows(air.error_pages(read_table(spark, sf0001, "air_pages")), ["page_id"])
+    with pytest.raises(Exception):
+        air.air_error_pages(spark, sf0001, out=f"{scratch}/err")
