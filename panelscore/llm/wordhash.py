@@ -29,7 +29,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)[_ASCII_LOWER]
+_EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_BYTE_CODES = _EXACT_CODES[_ASCII_LOWER]
 
 
 @lru_cache(maxsize=2)
@@ -40,6 +41,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(ones[0]), np.multiply.accumulate(ones[1])
 
 
+def byte_sums(data: np.ndarray, codes: np.ndarray = _EXACT_CODES) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and scales: ``(sums[b] - sums[a]) * scales[a]`` depends only on the bytes
+    from a up to b."""
+    up, down = _powers(1 << max(16, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
     """A 256-entry table, true outside the given inclusive byte ranges."""
     table = np.ones(256, dtype=bool)
@@ -65,11 +75,8 @@ def word_spans(data: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np
 def _hash_piece(piece: bytes, word_bytes: np.ndarray) -> np.ndarray:
     data = np.frombuffer(piece, dtype=np.uint8)
     starts, ends = word_spans(data, word_bytes)
-    size = 1 << max(16, int(len(data)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    sums, scales = byte_sums(data, _BYTE_CODES)
+    return mix((sums[ends] - sums[starts]) * scales[starts])
 
 
 def hash_words(text: bytes, word_bytes: np.ndarray = SPACED_WORDS) -> np.ndarray:
