@@ -155,10 +155,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, centroids: int = CENTRO
     return LanguageModel(idf, np.vstack(centres), tuple(names), floor)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``rejected`` added (replacing columns of these
-    names). Only the text is looked at. A text that is null or has no letter is ``und``, scores
-    0 and is rejected; so is every text if the model has learned no language."""
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
@@ -166,10 +163,22 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         found = LanguageModel(*shared.value).predict(texts.tolist())
         return pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
 
-    found = docs.withColumn("_found", predict(F.col("text").cast("string")))
+    return predict(F.col("text").cast("string"))
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` and ``rejected`` added (replacing columns of these
+    names). Only the text is looked at. A text that is null or has no letter is ``und``, scores
+    0 and is rejected; so is every text if the model has learned no language."""
+    found = docs.withColumn("_found", _prediction(docs, model))
     return found.withColumns({c: F.col(f"_found.{c}") for c in ("lang_pred", "score", "rejected")}).drop("_found")
 
 
+def is_rejected(docs: DataFrame, model: LanguageModel) -> Column:
+    """Whether the text of a row of ``docs`` is rejected."""
+    return _prediction(docs, model)["rejected"]
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed fifth of all documents that models don't learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
