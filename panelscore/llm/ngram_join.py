@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.llm.tables import buckets, components, stored
+from panelscore.llm.tables import buckets, components, portions, stored
 from panelscore.llm.wordhash import hashed_texts, mix, shingles
 
 WORDS = 5
@@ -87,11 +87,12 @@ def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 
 def _signature_parcels(docs: DataFrame, words: int, n_buckets: int) -> DataFrame:
-    """The signatures of each distinct set of a batch, packed per bucket."""
+    """The signatures of each distinct set that a task reads, packed per bucket."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            seen, hashes, owner, stats = set(), [], [], []
+        seen: set[int] = set()
+        for pdf in portions(batches):
+            hashes, owner, stats = [], [], []
             for w in hashed_texts(pdf["text"]):
                 s = shingles(w, words)
                 if not len(s) or (own := _set_id(s)) in seen:

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.llm.tables import buckets, stored
+from panelscore.llm.tables import buckets, portions, stored
 from panelscore.llm.wordhash import PIECE, byte_sums, mix
 
 LENGTH = 100
@@ -84,7 +84,7 @@ def _found_runs(docs: DataFrame, n: int, length: int, gram: int, spread: int) ->
     block of their document."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in portions(batches):
             texts = list(map(_bytes, pdf["text"]))
             found = [anchors(np.frombuffer(t, dtype=np.uint8), length, gram) for t in texts]
             piece, around, at, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
