@@ -34,6 +34,8 @@ LENGTH = 100
 GRAM = 32
 #: Surroundings of one piece from which on its strings are exchanged one by one.
 SPREAD = 2000
+#: A bucket is worked on in so many parts.
+PARTS = 8
 
 _LAST = np.int64(2**63 - 1)
 _RUN = np.dtype([("doc", "<i8"), ("text", "<u4"), ("start", "<u4"), ("end", "<u4"), ("anchor", "<u4"), ("kind", "u1")])
@@ -112,50 +114,63 @@ def _found_runs(docs: DataFrame, n: int, length: int, gram: int, spread: int) ->
         return out.view(np.uint64).ravel()
 
     def pack(runs: np.ndarray) -> Iterator[pd.DataFrame]:
+        if not len(runs):
+            return
         block = (_row_key(runs["doc"], runs["text"]) % np.uint64(n)).astype(np.int32)
         order = np.lexsort((runs["start"], runs["doc"], block))
         cuts = np.searchsorted(block[order], np.arange(n + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             yield pd.DataFrame({"block": [int(k)], "runs": [runs[order[cuts[k] : cuts[k + 1]]].tobytes()]})
 
+    def unpack(r, part: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and runs of a parcel that fall in one part of the hash range."""
+        piece = wide(r.piece)
+        mine = np.flatnonzero((piece >> np.uint64(16)) % np.uint64(PARTS) == part)
+        local, first = np.frombuffer(r.local, dtype="<u4")[mine], np.frombuffer(r.first, dtype="<u4")[mine]
+        new = np.zeros(len(local), dtype=_RUN)
+        new["doc"], new["text"] = np.frombuffer(r.ids, dtype=np.int64)[local], np.frombuffer(r.crc, dtype=np.uint32)[local]
+        new["start"], new["anchor"] = first, first + np.frombuffer(r.lead, dtype=np.uint8)[mine]
+        new["end"] = first + np.frombuffer(r.more, dtype=np.uint8)[mine] + length
+        return np.stack([piece[mine], wide(r.around)[mine]]), new
+
+    def firsts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first anchor of each piece and surroundings, and the repeats of these."""
+        keys, runs = np.concatenate([k for k, _ in parts], axis=1), np.concatenate([r for _, r in parts])
+        order = np.lexsort((runs["start"], runs["text"], runs["doc"], keys[1], keys[0]))
+        keys, runs = keys[:, order], runs[order]
+        same = np.zeros(len(runs), dtype=bool)
+        same[1:] = (keys[:, 1:] == keys[:, :-1]).all(axis=0)
+        # A row that comes twice is one document; it doesn't repeat itself.
+        head = np.maximum.accumulate(np.where(same, 0, np.arange(len(runs))))
+        twin = same & (runs["doc"] == runs["doc"][head]) & (runs["text"] == runs["text"][head]) & (runs["start"] == runs["start"][head])
+        return keys[:, ~same], runs[~same], runs[same & ~twin]
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keeps the first anchor of each piece and surroundings, so memory is bounded by
-        what is distinct in a bucket."""
-        keys, runs, waiting, held = np.zeros((2, 0), np.uint64), np.zeros(0, _RUN), [], 0
-
-        def settle() -> np.ndarray:
-            nonlocal keys, runs, waiting, held
-            keys = np.concatenate([keys, *(k for k, _ in waiting)], axis=1)
-            runs = np.concatenate([runs, *(r for _, r in waiting)])
-            order = np.lexsort((runs["start"], runs["text"], runs["doc"], keys[1], keys[0]))
-            keys, runs, waiting, held = keys[:, order], runs[order], [], 0
-            same = np.zeros(len(runs), dtype=bool)
-            same[1:] = (keys[:, 1:] == keys[:, :-1]).all(axis=0)
-            # A row that comes twice is one document; it doesn't repeat itself.
-            head = np.maximum.accumulate(np.where(same, 0, np.arange(len(runs))))
-            twin = same & (runs["doc"] == runs["doc"][head]) & (runs["text"] == runs["text"][head]) & (runs["start"] == runs["start"][head])
-            repeats = runs[same & ~twin]
-            keys, runs = keys[:, ~same], runs[~same]
-            return repeats
+        """Works on one part of the hash range at a time and keeps only first anchors, so
+        memory is bounded by what is distinct in a bucket."""
+        known = [[np.zeros((2, 0), np.uint64), np.zeros(0, _RUN)] for _ in range(PARTS)]
+        waiting, held = [], 0
+
+        def settle() -> Iterator[pd.DataFrame]:
+            nonlocal waiting, held
+            for part in range(PARTS):
+                *known[part], repeats = firsts([known[part], *(unpack(r, part) for r in waiting)])
+                yield from pack(repeats)
+            waiting, held = [], 0
 
         for pdf in batches:
             for r in pdf.itertuples():
-                local, first = np.frombuffer(r.local, dtype="<u4"), np.frombuffer(r.first, dtype="<u4")
-                new = np.zeros(len(local), dtype=_RUN)
-                new["doc"], new["text"] = np.frombuffer(r.ids, dtype=np.int64)[local], np.frombuffer(r.crc, dtype=np.uint32)[local]
-                new["start"], new["anchor"] = first, first + np.frombuffer(r.lead, dtype=np.uint8)
-                new["end"] = first + np.frombuffer(r.more, dtype=np.uint8) + length
-                waiting.append((np.stack([wide(r.piece), wide(r.around)]), new))
-                held += len(new)
-                if held > 2_000_000 + len(runs):
-                    yield from pack(settle())
-        if not waiting and not len(runs):
-            return
-        yield from pack(settle())
-        first = np.flatnonzero(np.concatenate(([True], keys[0, 1:] != keys[0, :-1])))
-        size = np.diff(np.append(first, len(runs)))
-        runs["kind"] = np.repeat(np.where(size > spread, _SPREAD, _OPEN), size)
-        yield from pack(runs[np.repeat(size > 1, size)])
+                waiting.append(r)
+                held += len(r.lead)
+                if held > 2_000_000 + sum(len(r) for _, r in known):
+                    yield from settle()
+        yield from settle()
+        for keys, runs in known:
+            if len(runs):
+                first = np.flatnonzero(np.concatenate(([True], keys[0, 1:] != keys[0, :-1])))
+                size = np.diff(np.append(first, len(runs)))
+                runs["kind"] = np.repeat(np.where(size > spread, _SPREAD, _OPEN), size)
+                yield from pack(runs[np.repeat(size > 1, size)])
 
     parcels = docs.select("id", "text").mapInPandas(
         send,
