@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,51 +92,81 @@ def encode_documents(
     shared_ranks = spark.sparkContext.broadcast(ranks)
 
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The words to look up, packed by the bucket of the word and the asking block."""
+        """The words to look up with the blocks that ask for them, packed by the word's bucket."""
         split, common = text_splitter(), known.value.keys()
         for pdf in batches:
             asked: dict[int, set[str]] = {}
             for block, text in zip(pdf["block"], pdf["text"], strict=True):
                 asked.setdefault(block, set()).update(split(text))
-            parcels: dict[tuple[int, int], list[str]] = {}
+            parcels: dict[int, list[tuple[bytes, int]]] = {}
             for block, words in asked.items():
-                for w in words - common:
-                    bucket = zlib.crc32(w.encode()) % n
-                    parcels.setdefault((bucket, block), []).append(w)
-            yield pd.DataFrame({
-                "bucket": np.array([k for k, _ in parcels], dtype=np.int32),
-                "block": np.array([b for _, b in parcels], dtype=np.int32),
-                "words": pd.Series(list(parcels.values()), dtype=object),
-            })
+                for word in map(str.encode, words - common):
+                    parcels.setdefault(zlib.crc32(word) % n, []).append((word, block))
+            for bucket, rows in parcels.items():
+                blocks = np.array([b for _, b in rows], dtype=np.int32).tobytes()
+                yield pd.DataFrame({"bucket": [bucket], "words": [_pack([w for w, _ in rows])], "blocks": [blocks]})
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each distinct word of a bucket is encoded once."""
-        encode, done = word_encoder(shared_ranks.value), {}
+        """Each distinct word of a bucket is encoded once; answers leave by block."""
+        encode, done, answers, held = word_encoder(shared_ranks.value), {}, {}, 0
+
+        def release() -> Iterator[pd.DataFrame]:
+            for block, words in answers.items():
+                ids = _pack([done[w] for w in words])
+                yield pd.DataFrame({"block": [block], "kind": [0], "first": [_pack(list(words))], "second": [ids]})
+
+        for pdf in batches:
+            for packed, blocks in zip(pdf["words"], pdf["blocks"], strict=True):
+                for word, block in zip(_unpack(packed), np.frombuffer(blocks, dtype=np.int32).tolist(), strict=True):
+                    if word not in done:
+                        done[word] = encode(word.decode())
+                    answers.setdefault(block, {})[word] = None
+                held += len(blocks) // 4
+                if held > 1_000_000:
+                    yield from release()
+                    answers, held = {}, 0
+        yield from release()
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The documents, packed by block. A null text is an empty one from here on."""
         for pdf in batches:
-            ids = []
-            for words in pdf["words"]:
-                for w in words:
-                    if w not in done:
-                        done[w] = encode(w)
-                ids.append([done[w] for w in words])
-            yield pd.DataFrame({"block": pdf["block"], "words": pdf["words"], "ids": ids})
-
-    def assemble(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+            for block, part in pdf.groupby("block"):
+                ids = _pack([b"" if pd.isna(d) else str(int(d)).encode() for d in part["doc_id"].astype("Int64")])
+                texts = _pack([t.encode() if isinstance(t, str) else b"" for t in part["text"]])
+                yield pd.DataFrame({"block": [block], "kind": [1], "first": [ids], "second": [texts]})
+
+    def assemble(block: pd.DataFrame) -> pd.DataFrame:
         split, common = text_splitter(), known.value
-        own = {w: i for words, ids in zip(found["words"], found["ids"], strict=True) for w, i in zip(words, ids, strict=True)}
-        rows = []
-        for text in texts["text"]:
-            words = split(text) if isinstance(text, str) else []
-            rows.append(finish(b"".join([common[w] if w in common else own[w] for w in words])))
+        words = block[block["kind"] == 0]
+        own = {w.decode(): i for a, b in zip(words["first"], words["second"], strict=True) for w, i in zip(_unpack(a), _unpack(b), strict=True)}
+        docs_, rows = [], []
+        for ids, texts in block.loc[block["kind"] == 1, ["first", "second"]].itertuples(index=False):
+            docs_ += [int(d) if d else None for d in _unpack(ids)]
+            for text in _unpack(texts):
+                rows.append(finish(b"".join([common[w] if w in common else own[w] for w in split(text.decode())])))
         out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
-        out.insert(0, "doc_id", texts["doc_id"].astype("Int64").array)
+        out.insert(0, "doc_id", pd.array(docs_, dtype="Int64"))
         return out
 
-    words = docs.where("text is not null").select("block", "text").mapInPandas(others, "bucket int, block int, words array<string>")
-    ids = words.repartition(n, "bucket").select("block", "words").mapInPandas(
-        look_up, "block int, words array<string>, ids array<binary>"
-    )
-    return docs.groupBy("block").cogroup(ids.groupBy("block")).applyInPandas(assemble, f"doc_id long, {schema}")
+    parcel = "block int, kind int, first binary, second binary"
+    asked = docs.where("text is not null").select("block", "text").mapInPandas(others, "bucket int, words binary, blocks binary")
+    answers = asked.repartition(n, "bucket").mapInPandas(look_up, parcel)
+    return docs.mapInPandas(send, parcel).union(answers).groupBy("block").applyInPandas(assemble, f"doc_id long, {schema}")
+
+
+def _pack(items: list[bytes]) -> bytes:
+    """Byte strings in one compressed parcel."""
+    sizes = np.array([len(items), *map(len, items)], dtype="<u4").tobytes()
+    return zstandard.compress(sizes + b"".join(items), 1)
+
+
+def _unpack(parcel: bytes) -> Iterator[bytes]:
+    data = zstandard.decompress(parcel)
+    n = int.from_bytes(data[:4], "little")
+    at = 4 * (n + 1)
+    for size in np.frombuffer(data, dtype="<u4", count=n, offset=4).tolist():
+        yield data[at : at + size]
+        at += size
 
 
 def token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
