@@ -94,7 +94,8 @@ def _found_runs(docs: DataFrame, n: int, length: int, gram: int, spread: int) ->
                 continue
             who = np.repeat(np.arange(len(texts)), [len(x[0]) for x in found])
             ids, crc = pdf["id"].to_numpy(np.int64), np.array([zlib.crc32(t) for t in texts], dtype=np.uint32)
-            bucket = (piece >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
+            # Anchors have small hashes; only the low bits are even.
+            bucket = (piece & np.uint64(0xFFFFFFFF)) * np.uint64(n) >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(n + 1))
             six = lambda x: (x << np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
