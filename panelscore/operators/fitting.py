@@ -142,6 +142,8 @@ def newton_fit(
                 if float(grad @ step[g]) < tol * max(1.0, abs(obj)):
                     active.discard(g)
             active &= set(totals)
+        if active:
+            raise RuntimeError(f"{len(active)} fits did not converge in {max_iter} passes")
     finally:
         data.unpersist()
     if group is None:

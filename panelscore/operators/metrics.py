@@ -46,16 +46,11 @@ def r_squared(test: DataFrame, preds: DataFrame, target: str = "mortality_rate")
     sums = rows.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sum(F.pow(F.col(target) - F.col("predicted"), 2)).alias("sse"),
-        F.sum(target).alias("sy"),
-        F.sum(F.col(target) * F.col(target)).alias("syy"),
-        F.avg(target).alias("m"),
+        (F.var_pop(target) * F.count(target)).alias("sst"),
     )
     return sums.select(
         "n_test",
-        F.when(
-            (F.col("syy") - F.col("sy") * F.col("m")) > 0,
-            1 - F.col("sse") / (F.col("syy") - F.col("sy") * F.col("m")),
-        ).alias("r_squared"),
+        F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r_squared"),
     )
 
 

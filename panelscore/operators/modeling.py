@@ -120,12 +120,13 @@ def random_split(
     return out.drop("_h", "_b", "_in")
 
 
-def balanced_weights(df: DataFrame, label: str = "label", name: str = "weight") -> DataFrame:
-    """``weight = n / (classes * n_label)`` so that each class carries equal weight."""
+def balanced_weights(df: DataFrame, label: str = "label", name: str = "weight", classes: int = 2) -> DataFrame:
+    """``weight = n / (classes * n_label)`` so that each class carries equal weight; a class
+    without rows still counts."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_label"))
     every = Window.partitionBy()  # over the class counts: one row per class
     per_class = counts.select(
         label,
-        (F.sum("_n_label").over(every) / (F.count(F.lit(1)).over(every) * F.col("_n_label"))).alias(name),
+        (F.sum("_n_label").over(every) / (F.lit(classes) * F.col("_n_label"))).alias(name),
     )
     return df.join(F.broadcast(per_class), label)

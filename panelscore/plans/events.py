@@ -54,6 +54,8 @@ def nation_day_panel(events: DataFrame, customers: DataFrame) -> DataFrame:
         "day",
         *[(F.col(f"n_{t}") / F.col("n")).alias(f"share_{t}") for t in SHARE_TYPES],
         F.try_divide(F.col("value_sum"), F.col("value_n")).alias("mean_value"),
+        "value_sum",
+        "value_n",
     )
 
 
@@ -63,6 +65,13 @@ def error_woe(panel: DataFrame) -> DataFrame:
     levels = panel.withColumn("level_target", target).withColumns(
         {f.level_column: sc.level_by_cuts_exact(f.source, f.cuts) for f in EVENT_FACTORS}
     )
+    # A quotient is rounded, so the mean is compared with a cut by its exact sum.
+    low, high = (F.lit(c).cast("decimal(6,2)") * F.col("value_n") for c in EVENT_FACTORS[-1].cuts)
+    total = F.col("value_sum")
+    levels = levels.withColumn(
+        "level_value",
+        F.when(F.col("value_n") > 0, F.when(total <= low, 1).when(total <= high, 2).otherwise(3)),
+    )
     woe = sc.woe_table(sc.contingency(levels, EVENT_FACTORS, "level_target"))
     iv = sc.information_value(sc.iv_terms(woe))
     return woe.join(iv.select("factor", "iv"), "factor").select(
@@ -93,14 +102,14 @@ WITH p AS (
 s AS (
   SELECT CASE WHEN n_error / n > 0.2 THEN 2 ELSE 1 END AS t,
          n_click / n AS click, n_view / n AS view, n_purchase / n AS purchase,
-         CASE WHEN vn = 0 THEN NULL ELSE vs / vn END AS mean_value
+         vs, vn
   FROM p),
 long AS (
   SELECT 'click' AS factor, t, CASE WHEN click <= 0.17 THEN 1 WHEN click <= 0.23 THEN 2 ELSE 3 END AS level FROM s
   UNION ALL SELECT 'view', t, CASE WHEN view <= 0.17 THEN 1 WHEN view <= 0.23 THEN 2 ELSE 3 END FROM s
   UNION ALL SELECT 'purchase', t, CASE WHEN purchase <= 0.17 THEN 1 WHEN purchase <= 0.23 THEN 2 ELSE 3 END FROM s
-  UNION ALL SELECT 'value', t, CASE WHEN mean_value IS NULL THEN NULL WHEN mean_value <= 45 THEN 1
-                                    WHEN mean_value <= 55 THEN 2 ELSE 3 END FROM s),
+  UNION ALL SELECT 'value', t, CASE WHEN vn = 0 THEN NULL WHEN vs <= 45 * vn THEN 1
+                                    WHEN vs <= 55 * vn THEN 2 ELSE 3 END FROM s),
 grid AS (SELECT * FROM (VALUES ('click'), ('view'), ('purchase'), ('value')) f(factor), (VALUES (1), (2), (3)) v(level)),
 c AS (SELECT factor, level, count(*) FILTER (WHERE t = 1) AS goods, count(*) FILTER (WHERE t = 2) AS bads
       FROM long WHERE level IS NOT NULL GROUP BY 1, 2),

@@ -47,7 +47,7 @@ C = 1.0
 
 def features_from_rows(rows: DataFrame) -> DataFrame:
     """Complete rows only; the label, the two ordinals and the ten-feature array."""
-    complete = rows.dropna(subset=["mortality_rate", *BASE_FEATURES])
+    complete = rows.where(" and ".join(f"{c} is not null" for c in ("mortality_rate", *BASE_FEATURES)))
     indexed = mdl.add_panel_index(complete, "geo_code", "obs_date")
     return indexed.select(
         "row_id",
@@ -84,14 +84,17 @@ def fit_logistic(train: DataFrame, n_features: int, group: str | None = None) ->
     """Class-balanced L2 logistic regression, C = 1, intercept not penalised."""
     weighted = mdl.balanced_weights(train) if group is None else train
     return fitting.newton_fit(
-        weighted.cache(), "features", "label", "weight", n_features, "logistic", C, False, group
+        weighted, "features", "label", "weight", n_features, "logistic", C, False, group
     )
 
 
-def fit_squared_hinge_svm(train: DataFrame, n_features: int) -> fitting.NewtonResult:
-    """Class-balanced linear SVM with squared hinge loss, C = 1, intercept penalised."""
-    weighted = mdl.balanced_weights(train).cache()
-    return fitting.newton_fit(weighted, "features", "label", "weight", n_features, "squared_hinge", C, True)
+def fit_squared_hinge_svm(train: DataFrame, n_features: int, c: float = C) -> fitting.NewtonResult:
+    """Class-balanced linear SVM with squared hinge loss and penalty ``c``, intercept
+    penalised."""
+    if not c > 0:
+        raise ValueError("C must be positive")
+    weighted = mdl.balanced_weights(train)
+    return fitting.newton_fit(weighted, "features", "label", "weight", n_features, "squared_hinge", c, True)
 
 
 def linear_score(beta, features: str = "features"):
@@ -342,6 +345,14 @@ def daily_actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame
     return metrics.daily_class_totals(*_holdout(spark, source_dir))
 
 
+def polynomial_svm(spark: SparkSession, source_dir: str, c: float = 10.0) -> DataFrame:
+    """Coefficients of the squared-hinge SVM with penalty ``c`` on the twenty power features,
+    fitted on the first 80 percent of days."""
+    train = mdl.time_split(with_power_features(_features(spark, source_dir))).filter(F.col("split") == "train")
+    fit = fit_squared_hinge_svm(train, len(POWER_FEATURES), c)
+    return coefficient_rows(spark, POWER_FEATURES, fit.coefficients[None])
+
+
 def regression_r_squared(spark: SparkSession, source_dir: str) -> DataFrame:
     """R squared of the least-squares rates on the test days."""
     beta, _, test = _ols_parts(spark, source_dir)
@@ -365,9 +376,9 @@ def walk_forward_accuracy(spark: SparkSession, source_dir: str, first_day: int =
         "*", F.explode(F.sequence(F.greatest(F.col("day_index") + 1, F.lit(first_day)), F.lit(last))).alias("t")
     )
     counts = expanded.groupBy("t", "label").agg(F.count(F.lit(1)).alias("_nl"))
-    totals = counts.groupBy("t").agg(F.sum("_nl").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    totals = counts.groupBy("t").agg(F.sum("_nl").alias("_n"))
     weights = counts.join(totals, "t").select(
-        "t", "label", (F.col("_n") / (F.col("_k") * F.col("_nl"))).alias("weight")
+        "t", "label", (F.col("_n") / (2 * F.col("_nl"))).alias("weight")
     )
     train = expanded.join(F.broadcast(weights), ["t", "label"])
     fit = fit_logistic(train, len(FEATURES), group="t")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelscore.functions.columns import guarded_rate, ratio, state_key
-from panelscore.operators.joins import bounded_broadcast
 from panelscore.operators.reshape import (
     daily_sums_wide,
     drop_exact_copies,
@@ -98,7 +97,7 @@ def capacity_totals(capacity: DataFrame) -> DataFrame:
 def county_lookup(capacity: DataFrame, provinces: DataFrame) -> DataFrame:
     """County code to state code and the lookup's state name, with a name check."""
     counties = drop_exact_copies(capacity.select("fips", "state_name", "geo_code"))
-    states = bounded_broadcast(
+    states = (
         state_rows(provinces).select("geo_code", F.col("state_name").alias("lookup_name"))
     )
     joined = counties.join(states, "geo_code", "left")
@@ -151,7 +150,7 @@ def assemble_panel(
     joined = (
         cases.filter(F.col("obs_date").between(F.lit(start), F.lit(end)))
         .join(capacity.drop("n_counties"), "state_key")
-        .join(bounded_broadcast(states), "state_key")
+        .join(states, "state_key")
         .join(interest, ["geo_code", "obs_date"])
         .join(air_daily.select("geo_code", "obs_date", "air_value_avg"), ["geo_code", "obs_date"])
     )

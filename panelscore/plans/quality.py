@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.functions.columns import state_key
-from panelscore.operators.joins import bounded_broadcast
 from panelscore.operators.reshape import wide_day_columns
 from panelscore.plans.panel import state_rows
 from panelscore.session import fresh_output
@@ -26,7 +25,7 @@ def series_issues(series: DataFrame, provinces: DataFrame) -> DataFrame:
     per_uid = series.groupBy("uid").agg(
         F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]
     )
-    known = bounded_broadcast(state_rows(provinces).select("state_key").distinct().withColumn("_known", F.lit(True)))
+    known = (state_rows(provinces).select("state_key").distinct().withColumn("_known", F.lit(True)))
     checked = per_uid.withColumn("state_key", state_key("province_state")).join(known, "state_key", "left")
     cells = F.array(*[F.col(c) for c in days])
     decreases = F.aggregate(

@@ -197,15 +197,17 @@ def state_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_drift(levels: DataFrame, unrounded_points: DataFrame) -> DataFrame:
     """Day-over-day change of each state's score and the factor whose points moved
-    most (ties go to the factor listed first). The window is per state, over its days."""
+    most (ties go to the factor listed first). All NULL after a day without a score; no factor
+    is named when none moved. The window is per state, over its days."""
     per_factor = sc.encode_levels(levels, unrounded_points, PANEL_FACTORS, "point", POINT_NAMES)
     cols = list(POINT_NAMES.values())
     by_state = Window.partitionBy("geo_code").orderBy("obs_date")
+    day_before = F.lag("obs_date").over(by_state) == F.date_sub("obs_date", 1)
     scored = per_factor.select(
         "geo_code", "obs_date", sc.sum_points(cols).alias("score"),
         *[F.col(c) for c in cols],
-        *[F.lag(c).over(by_state).alias(f"_prev_{c}") for c in cols],
-        F.lag(sc.sum_points(cols)).over(by_state).alias("_prev_score"),
+        *[F.when(day_before, F.lag(c).over(by_state)).alias(f"_prev_{c}") for c in cols],
+        F.when(day_before, F.lag(sc.sum_points(cols)).over(by_state)).alias("_prev_score"),
     )
     moves = F.array(*[
         F.struct(
@@ -217,7 +219,7 @@ def score_drift(levels: DataFrame, unrounded_points: DataFrame) -> DataFrame:
         for i, (f, c) in enumerate(zip(PANEL_FACTORS, cols))
     ])
     # Largest move wins; a tie goes to the factor listed first.
-    top = F.array_max(F.filter(moves, lambda m: m["size"].isNotNull()))
+    top = F.array_max(F.filter(moves, lambda m: m["size"] > 0))
     return scored.select(
         "geo_code", "obs_date", "score",
         (F.col("score") - F.col("_prev_score")).alias("score_change"),
@@ -431,8 +433,9 @@ WITH e AS ({WOE_ENCODED_PANEL_SQL}),
 p AS (SELECT geo_code, obs_date, {", ".join(f"{v} AS p{i}" for i, v in enumerate(_POINT_EXPRS.values()))} FROM e),
 l AS (
   SELECT *, {" + ".join(f"p{i}" for i in range(len(PANEL_FACTORS)))} AS score,
-         {", ".join(f"p{i} - lag(p{i}) OVER w AS d{i}" for i in range(len(PANEL_FACTORS)))},
-         lag({" + ".join(f"p{i}" for i in range(len(PANEL_FACTORS)))}) OVER w AS prev_score
+         {", ".join(f"CASE WHEN lag(obs_date) OVER w = obs_date - 1 THEN p{i} - lag(p{i}) OVER w END AS d{i}" for i in range(len(PANEL_FACTORS)))},
+         CASE WHEN lag(obs_date) OVER w = obs_date - 1
+              THEN lag({" + ".join(f"p{i}" for i in range(len(PANEL_FACTORS)))}) OVER w END AS prev_score
   FROM p WINDOW w AS (PARTITION BY geo_code ORDER BY obs_date)),
 m AS (
   SELECT geo_code, obs_date, score, score - prev_score AS score_change,
@@ -443,7 +446,7 @@ r AS (
                                ORDER BY abs(mv.change) DESC NULLS LAST, mv.i) AS k
   FROM m)
 SELECT geo_code, obs_date, score, score_change,
-       CASE WHEN mv.change IS NULL THEN NULL ELSE mv.factor END AS top_factor,
-       mv.change AS top_factor_change
+       CASE WHEN mv.change <> 0 THEN mv.factor END AS top_factor,
+       CASE WHEN mv.change <> 0 THEN mv.change END AS top_factor_change
 FROM r WHERE k = 1
 """

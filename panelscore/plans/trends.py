@@ -118,9 +118,7 @@ def bad_responses(responses: DataFrame) -> DataFrame:
         .when(~parsed_ok, "malformed")
         .when(~has_content, "empty")
     )
-    return responses.select(
-        "response_id", "kind", "geo", "time_window", "status", "fetched_at", reason.alias("reason")
-    ).filter(F.col("reason").isNotNull())
+    return responses.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
 def latest_usable(geo_resp: DataFrame) -> DataFrame:
@@ -217,9 +215,7 @@ def trend_geo_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trend_bad_responses(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Writes the quarantined responses (bodies included) and returns them read back."""
-    responses = _responses(spark, source_dir)
-    bad = bad_responses(responses)
-    quarantined = responses.join(bad.select("response_id", "reason"), "response_id")
+    quarantined = bad_responses(_responses(spark, source_dir))
     out = out or fresh_output(spark, "trend_bad_responses")
     quarantined.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select(
@@ -250,7 +246,8 @@ def append_interest_days(
     prefixes = sorted({d.isoformat() for d in days})
     picked = responses.filter(F.substring("time_window", 1, 10).isin(prefixes))
     daily = interest_daily(picked, _names(spark, source_dir))
-    replace_partitions(daily, table, "obs_date")
+    asked = spark.createDataFrame([(d,) for d in days], "obs_date date")
+    replace_partitions(daily, table, "obs_date", asked)
 
 
 def interest_daily_append(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
@@ -265,7 +262,9 @@ def interest_daily_append(spark: SparkSession, source_dir: str, table: str | Non
 def read_interest_table(spark: SparkSession, table: str, names: list[str]) -> DataFrame:
     """Read a day-partitioned interest table with its schema."""
     schema = "geo_code string, " + ", ".join(f"{n} int" for n in names) + ", obs_date date"
-    return spark.read.schema(schema).parquet(table).select("geo_code", "obs_date", *names)
+    return spark.read.schema(schema).parquet(table).where("geo_code is not null").select(
+        "geo_code", "obs_date", *names
+    )
 
 
 # ------------------------------------------------------- SQL restatements (DuckDB)

@@ -1,7 +1,7 @@
 """Parsing of prefixed JSON API bodies, as column expressions.
 
 An API body starts with a few junk characters before the JSON. ``parse_prefixed`` cuts
-them and parses with an explicit schema, keeping a corrupt-record field so that
+them, tests the rest for validity and reads the fields of an explicit schema, so that
 malformed bodies are told apart from valid ones that lack a field.
 """
 
@@ -10,17 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt"
 
 # A widget's request varies in shape between widgets, so it is kept as raw JSON text
 # and read only for the widget a job picks.
 WIDGETS_SCHEMA = (
-    "struct<widgets: array<struct<id: string, token: string, request: string>>, "
-    f"{CORRUPT}: string>"
+    "struct<widgets: array<struct<id: string, token: string, request: string>>>"
 )
 GEO_MAP_SCHEMA = (
     "struct<default: struct<geoMapData: array<struct<geoCode: string, geoName: string, "
-    f"value: array<int>>>>, {CORRUPT}: string>"
+    "value: array<int>>>>>"
 )
 
 
@@ -29,15 +27,20 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_prefixed(body: Column | str, schema: str, skip: int) -> Column:
-    """Parse ``body`` less its first ``skip`` characters; the ``_corrupt`` field is set
-    when the rest is not JSON of the schema."""
+    """Parse ``body`` less its first ``skip`` characters. NULL unless the rest is one valid
+    JSON value; fields that the value lacks, or has in another shape, are NULL."""
     rest = F.substring(_col(body), skip + 1, 1 << 30)
-    return F.from_json(rest, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    # Within brackets, junk after the value makes the whole invalid, and a second value shows.
+    listed = F.try_parse_json(F.concat(F.lit("["), rest, F.lit("]")))
+    element = lambda i: F.try_variant_get(listed, f"$[{i}]", "variant")
+    valid = element(0).isNotNull() & element(1).isNull()
+    empty = F.from_json(F.lit("{}"), schema)
+    return F.when(valid, F.coalesce(F.from_json(rest, schema), empty))
 
 
 def is_parsed(parsed: Column) -> Column:
-    """True when the body parsed: a struct came back and no corrupt record was kept."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """True when the body was valid JSON."""
+    return parsed.isNotNull()
 
 
 def first_where(array: Column, field: str, value: str) -> Column:

@@ -2,38 +2,32 @@
 
 State kept under the job's work folder:
 
-- ``pages``: every report page reduced to compact daily records, partitioned by the
-  state code of its label. Each micro-batch appends its pages; a replayed batch appends
-  identical rows, which the latest-page choice ignores.
-- ``index``: the latest page of every region (ids, fetch time, state code), split into
-  hash buckets of the region id. A batch rewrites only the buckets its regions fall in.
-- ``table``: the output, partitioned by state code. A batch recomputes only the states
-  it touched (including a state a refetched region moved away from), reading only
-  those states' page partitions, and replaces only their output partitions.
-
-Error pages contribute nothing. The stream checkpoint records which source files were
-consumed, so a restart resumes after the last committed batch; every step of a batch is
-idempotent, so a batch replayed after a failure leaves the same state.
+- ``index``: the latest page of every region as compact daily records, with its fetch time
+  and state code, split into hash buckets of the region id. A batch rewrites only the
+  buckets its regions fall in.
+- ``table``: the output, partitioned by state code. A batch recomputes the states it touched,
+  including a state that a refetched region moved away from, and replaces their partitions.
+
+Error pages contribute nothing. A batch writes the table first and the index last. If it is
+stopped in between, its replay still finds the old index, touches the same states and
+writes the same rows; once the index is written, a replay changes nothing.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.plans import air
 from panelscore.session import fresh_output, materialize
 from panelscore.sources.files import replace_partitions
-from panelscore.sources.tables import SCHEMAS, spread
+from panelscore.sources.tables import SCHEMAS
 
 OUTPUT_COLUMNS = ["geo_code", "obs_date", "air_value_avg", "n_readings", "n_regions"]
 INDEX_BUCKETS = 64
-INDEX_SCHEMA = "region_id string, page_id bigint, fetched_at timestamp, geo_code string, bucket int"
-PAGES_SCHEMA = (
+INDEX_SCHEMA = (
     "region_id string, page_id bigint, fetched_at timestamp, "
-    "recs array<struct<record: int, obs_date: date, reading: int>>, geo_code string"
+    "recs array<struct<record: int, obs_date: date, reading: int>>, geo_code string, bucket int"
 )
 
 
@@ -44,8 +38,8 @@ def _bucket(col: str = "region_id"):
 def _latest(rows: DataFrame) -> DataFrame:
     """Latest (fetched_at, page_id) row per region; regions without an id form one."""
     return rows.groupBy("region_id").agg(
-        F.max_by(F.struct("page_id", "fetched_at", "geo_code", "bucket"), F.struct("fetched_at", "page_id")).alias("p")
-    ).select("region_id", "p.page_id", "p.fetched_at", "p.geo_code", "p.bucket")
+        F.max_by(F.struct("page_id", "fetched_at", "recs", "geo_code", "bucket"), F.struct("fetched_at", "page_id")).alias("p")
+    ).select("region_id", "p.page_id", "p.fetched_at", "p.recs", "p.geo_code", "p.bucket")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -55,44 +49,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
-    """Apply one micro-batch to the job's state and output table."""
-    pages_path, index_path, table = f"{work}/pages", f"{work}/index", f"{work}/table"
-    cand = materialize(air.latest_region_pages(spread(batch)).withColumn("bucket", _bucket()))
-    if cand.limit(1).count() == 0:
+    """Apply one micro-batch to the job's output table and state."""
+    index_path, table = f"{work}/index", f"{work}/table"
+    fields = ["region_id", "page_id", "fetched_at", "recs", "geo_code", "bucket"]
+    new = materialize(air.latest_region_pages(batch).withColumn("bucket", _bucket()).select(*fields))
+    if new.isEmpty():
         return
-    cand.drop("bucket").write.mode("append").partitionBy("geo_code").parquet(pages_path)
-
-    buckets = [r[0] for r in cand.select("bucket").distinct().collect()]  # at most INDEX_BUCKETS
-    small = cand.select("region_id", "page_id", "fetched_at", "geo_code", "bucket")
     if _exists(spark, index_path):
-        old = spark.read.schema(INDEX_SCHEMA).parquet(index_path).filter(F.col("bucket").isin(buckets))
-        old = materialize(old)
+        old = spark.read.schema(INDEX_SCHEMA).parquet(index_path).select(*fields)
     else:
         old = spark.createDataFrame([], INDEX_SCHEMA)
-    new_index = materialize(_latest(old.unionByName(small)))
-    replace_partitions(new_index, index_path, "bucket")
-
-    moved_from = old.join(small.select(F.col("region_id").alias("_r")), old["region_id"].eqNullSafe(F.col("_r")), "left_semi")
-    touched = [r[0] for r in small.select("geo_code").union(moved_from.select("geo_code")).distinct().collect()
-               if r[0] is not None]
-    if not touched:
-        return
-    index = spark.read.schema(INDEX_SCHEMA).parquet(index_path).filter(F.col("geo_code").isin(touched))
-    stored = spark.read.schema(PAGES_SCHEMA).parquet(pages_path).filter(F.col("geo_code").isin(touched))
-    current = stored.join(
-        index.select(F.col("region_id").alias("_r"), F.col("page_id").alias("_p")),
-        stored["region_id"].eqNullSafe(F.col("_r")) & (stored["page_id"] == F.col("_p")),
-        "left_semi",
-    ).dropDuplicates(["region_id", "page_id"])
-    daily = materialize(air.state_daily(air.densify_readings(current, *air.CALENDAR).drop("page_id", "fetched_at")))
-    replace_partitions(daily, table, "geo_code")
-    # A touched state whose regions all moved away has no rows now: its partition is
-    # replaced by an empty one. Codes outside plain path characters keep the old one.
-    present = {r[0] for r in daily.select("geo_code").distinct().collect()}
-    empty = daily.drop("geo_code").limit(0)
-    for code in touched:
-        if code not in present and re.fullmatch(r"[A-Za-z0-9_.-]+", code):
-            empty.write.mode("overwrite").parquet(f"{table}/geo_code={code}")
+    buckets = new.select("bucket").distinct()
+    changed = materialize(_latest(old.join(buckets, "bucket", "left_semi").select(*fields).unionByName(new)))
+    moved = old.join(new.select(F.col("region_id").alias("_r")), old["region_id"].eqNullSafe(F.col("_r")), "left_semi")
+    touched = new.select("geo_code").union(moved.select("geo_code")).where("geo_code is not null").distinct()
+    current = old.join(buckets, "bucket", "left_anti").select(*fields).unionByName(changed).join(touched, "geo_code", "left_semi")
+    daily = air.state_daily(air.densify_readings(current.drop("bucket"), *air.CALENDAR).drop("page_id", "fetched_at"))
+    replace_partitions(daily, table, "geo_code", touched)
+    replace_partitions(changed, index_path, "bucket")
 
 
 def run_air_stream(
@@ -123,7 +97,7 @@ def run_air_stream(
 def read_air_table(spark: SparkSession, table: str) -> DataFrame:
     """Read the state-day air table written by the stream."""
     schema = "air_value_avg double, n_readings bigint, n_regions bigint, obs_date date, geo_code string"
-    return spark.read.schema(schema).parquet(table).select(*OUTPUT_COLUMNS)
+    return spark.read.schema(schema).parquet(table).where("obs_date is not null").select(*OUTPUT_COLUMNS)
 
 
 def air_quality_daily_stream(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:

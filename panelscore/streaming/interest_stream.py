@@ -39,7 +39,7 @@ def process_batch(
     usable.write.mode("append").partitionBy("window_start").parquet(store)
     stored = spark.read.schema(STORE_SCHEMA).parquet(store).filter(F.col("window_start").isin(days))
     daily = trends.interest_from_geo_responses(stored, names)
-    replace_partitions(daily, table, "obs_date")
+    replace_partitions(daily, table, "obs_date", usable.select(F.col("window_start").alias("obs_date")))
 
 
 def run_interest_stream(
