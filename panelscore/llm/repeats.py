@@ -36,6 +36,8 @@ GRAM = 32
 SPREAD = 2000
 #: A bucket is worked on in so many parts.
 PARTS = 8
+#: Suffixes compared at a time.
+ROWS = 8000
 
 _LAST = np.int64(2**63 - 1)
 _RUN = np.dtype([("doc", "<i8"), ("text", "<u4"), ("start", "<u4"), ("end", "<u4"), ("anchor", "<u4"), ("kind", "u1")])
@@ -46,6 +48,11 @@ def _row_key(doc: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(doc.astype(np.int64).view(np.uint64)) + text.astype(np.uint64)
 
 
+def _block(runs: np.ndarray, n: int) -> np.ndarray:
+    """The block of each run's document; ``remove_repeats`` deals documents in the same way."""
+    return ((runs["doc"] % n + runs["text"].astype(np.int64) % n) % n).astype(np.int32)
+
+
 def _anchors_of_piece(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     sums, down = byte_sums(data)
     grams = mix((sums[gram:] - sums[:-gram]) * down[: len(data) - gram + 1])
@@ -117,11 +124,11 @@ def _found_runs(docs: DataFrame, n: int, length: int, gram: int, spread: int) ->
     def pack(runs: np.ndarray) -> Iterator[pd.DataFrame]:
         if not len(runs):
             return
-        block = (_row_key(runs["doc"], runs["text"]) % np.uint64(n)).astype(np.int32)
+        block, is_open = _block(runs, n), bool(runs["kind"][0] != _REPEAT)
         order = np.lexsort((runs["start"], runs["doc"], block))
         cuts = np.searchsorted(block[order], np.arange(n + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            yield pd.DataFrame({"block": [int(k)], "runs": [runs[order[cuts[k] : cuts[k + 1]]].tobytes()]})
+            yield pd.DataFrame({"block": [int(k)], "open": [is_open], "runs": [runs[order[cuts[k] : cuts[k + 1]]].tobytes()]})
 
     def unpack(r, part: int) -> tuple[np.ndarray, np.ndarray]:
         """The keys and runs of a parcel that fall in one part of the hash range."""
@@ -177,7 +184,7 @@ def _found_runs(docs: DataFrame, n: int, length: int, gram: int, spread: int) ->
         send,
         "bucket int, piece binary, around binary, local binary, ids binary, crc binary, first binary, lead binary, more binary",
     )
-    return parcels.repartition(n, "bucket").mapInPandas(compare, "block int, runs binary")
+    return parcels.repartition(n, "bucket").mapInPandas(compare, "block int, open boolean, runs binary")
 
 
 class _Runs:
@@ -218,7 +225,15 @@ def _compared_suffixes(docs: DataFrame, runs: DataFrame, n: int, length: int, gr
         held = [b for b in batches if len(b)]
         if not held:
             return
-        pdf = pd.concat(held, ignore_index=True).sort_values(["doc", "text", "start"], kind="stable", ignore_index=True)
+        whole = pd.concat(held, ignore_index=True)
+        held.clear()
+        group = pd.factorize(whole["suffix"])[0]
+        part = ((np.cumsum(np.bincount(group)) - 1) // ROWS)[group]  # equal suffixes stay together
+        for k in np.unique(part):
+            yield from sort_part(whole[part == k])
+
+    def sort_part(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        pdf = pdf.sort_values(["doc", "text", "start"], kind="stable", ignore_index=True)
         sizes = np.array([len(x) for x in pdf["bytes"]])
         begin = np.cumsum(sizes) - sizes
         data = np.frombuffer(b"".join(pdf["bytes"]), dtype=np.uint8)
@@ -246,7 +261,7 @@ def _compared_suffixes(docs: DataFrame, runs: DataFrame, n: int, length: int, gr
         heads = np.flatnonzero(new)
         joined = out[heads]
         joined["end"] = out["end"][np.append(heads[1:], len(out)) - 1]
-        block = (_row_key(joined["doc"], joined["text"]) % np.uint64(n)).astype(np.int32)
+        block = _block(joined, n)
         for k in np.unique(block):
             yield pd.DataFrame({"block": [int(k)], "runs": [joined[block == k].tobytes()]})
 
@@ -272,24 +287,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, spre
         "id", F.coalesce("doc_id", F.lit(int(_LAST)))
     )
 
-    @F.pandas_udf("int")
-    def block_of(ids: pd.Series, texts: pd.Series) -> pd.Series:
-        crc = np.array([zlib.crc32(_bytes(t)) for t in texts], dtype=np.uint32)
-        return pd.Series((_row_key(ids.to_numpy(np.int64), crc) % np.uint64(n)).astype(np.int32))
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs to remove and anchors to compare apart, so each is read alone."""
-        for pdf in batches:
-            for r in pdf.itertuples():
-                found = np.frombuffer(r.runs, dtype=_RUN)
-                for open_ in (False, True):
-                    if len(part := found[(found["kind"] != _REPEAT) == open_]):
-                        yield pd.DataFrame({"block": [r.block], "open": [open_], "runs": [part.tobytes()]})
-
-    found = stored(
-        _found_runs(rows, n, length, gram, spread).mapInPandas(split, "block int, open boolean, runs binary"), "runs"
-    )
-    blocks = rows.withColumn("block", block_of("id", "text"))
+    found = stored(_found_runs(rows, n, length, gram, spread), "runs")
+    crc = "crc32(cast(coalesce(text, '') as binary))"
+    blocks = rows.withColumn("block", F.expr(f"cast((pmod(id, {n}) + {crc} % {n}) % {n} as int)"))
     repeats = found.where("not open").select("block", "runs").union(_compared_suffixes(blocks, found, n, length, gram))
 
     def cut(texts: pd.DataFrame, parcels: pd.DataFrame) -> pd.DataFrame:
