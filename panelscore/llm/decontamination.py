@@ -26,6 +26,8 @@ RANK, EXTRA = 64, 16
 #: Passages are windows of two cells; windows start at every cell.
 CELL = 16
 MIN_COSINE = 0.4
+#: Words compared before and after the place where an item would stand.
+SLACK = 2 * CELL
 #: Least share of an item's words in a common subsequence; the second holds with the answer.
 MIN_SHARE, MIN_SHARE_ANSWERED, MIN_ANSWER = 0.75, 0.6, 0.9
 #: Items with fewer words are too common to be called leaked.
@@ -53,14 +55,30 @@ def _chunks(texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
         yield held
 
 
-def _cells(texts: Sequence[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words of consecutive cells of the joined texts, and how many each text has."""
-    sizes = np.array([len(t) for t in texts])
+def _cells(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First entries of consecutive cells of joined runs (``sizes``), and how many each run has."""
     counts = -(-sizes // width)
     begin = np.repeat(np.cumsum(sizes) - sizes, counts)
     return begin + (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * width, counts
 
 
+def _cell_sums(table: np.ndarray, index: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """The sum of ``table[index]`` over each cell, entry by entry for all cells at once."""
+    size, last = np.diff(np.append(first, len(index))), len(index) - 1
+    padded = np.vstack([table, np.zeros((1, table.shape[1]), table.dtype)])
+    total = np.zeros((len(first), table.shape[1]), table.dtype)
+    for i in range(width):
+        total += padded[np.where(i < size, index[np.minimum(first + i, last)], len(table))]
+    return total
+
+
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each start up to its end, and which range each belongs to."""
+    counts = np.maximum(end - start, 0)
+    row = np.repeat(np.arange(len(start)), counts)
+    return row, np.arange(len(row)) + np.repeat(start - np.cumsum(counts) + counts, counts)
+
+
 class LatentSpace(NamedTuple):
     """``project[place]``: what a word adds to its passage's latent vector."""
 
@@ -71,8 +89,8 @@ class LatentSpace(NamedTuple):
         words = np.concatenate(texts)
         if not len(words):
             return np.zeros((0, self.project.shape[1]), np.float32), np.zeros(0, int), np.zeros(0, int)
-        first, counts = _cells(texts, CELL)
-        cells = np.add.reduceat(self.project[_places(words)], first)
+        first, counts = _cells(np.array([len(t) for t in texts]), CELL)
+        cells = _cell_sums(self.project, _places(words), first, CELL)
         owner = np.repeat(np.arange(len(texts)), counts)
         pairs = owner[1:] == owner[:-1]
         cells[:-1][pairs] += cells[1:][pairs]
@@ -108,13 +126,15 @@ def fit_latent_space(docs: DataFrame, rank: int = RANK, seed: int = 11) -> Laten
                 place = _places(np.concatenate(texts))
                 if not len(place):
                     continue
-                first, _ = _cells(texts, 2 * CELL)
-                passages = np.add.reduceat(weighted[place], first)
+                first, _ = _cells(np.array([len(t) for t in texts]), 2 * CELL)
+                passages = _cell_sums(weighted, place, first, 2 * CELL)
                 owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(place))))
                 order = np.argsort(place, kind="stable")
                 held = place[order]
                 heads = np.flatnonzero(np.concatenate(([True], held[1:] != held[:-1])))
-                total[held[heads]] += np.add.reduceat(passages[owner[order]], heads)
+                cells, counts = _cells(np.diff(np.append(heads, len(held))), CELL)
+                sums = _cell_sums(passages, owner[order], cells, CELL)
+                total[held[heads]] += np.add.reduceat(sums, np.cumsum(counts) - counts)
         total *= idf[:, None]
         for k, part in enumerate(np.split(total.astype(np.float32), _SLICES)):
             yield pd.DataFrame({"slice": [k], "part": [part.tobytes()]})
@@ -181,7 +201,11 @@ class LeakFinder:
 
     def __init__(self, space: LatentSpace, items: Sequence[Item]):
         self.space, self.items = space, items
-        self.vectors, self.owner, self.offset = space.windows([i.words for i in items]) if items else (None, None, None)
+        if items:
+            self.vectors, self.owner, self.offset = space.windows([i.words for i in items])
+            self.sizes = np.array([len(i.words) for i in items])
+            self.begin = np.append(0, np.cumsum(self.sizes))
+            self.places = _places(np.concatenate([i.words for i in items]))
 
     def find(self, texts: Iterable[str | None]) -> Iterator[list[Leak]]:
         """The leaks of each text, best place per item."""
@@ -189,24 +213,36 @@ class LeakFinder:
             found: list[dict[int, Leak]] = [{} for _ in part]
             if self.items:
                 vectors, owner, first = self.space.windows(part)
+                begin = np.cumsum([0, *map(len, part)])
+                places = _places(np.concatenate(part))
                 for at in range(0, len(vectors), 4096):
-                    near = vectors[at : at + 4096] @ self.vectors.T >= MIN_COSINE
-                    tried = set()
-                    for w, v in zip(*np.nonzero(near), strict=True):
-                        text, item = int(owner[at + w]), int(self.owner[v])
-                        place = int(first[at + w] - self.offset[v])
-                        if (text, item, place) not in tried:
-                            tried.add((text, item, place))
-                            leak = self._compare(part[text], self.items[item], place)
-                            if leak and leak.share > found[text].get(leak.item_id, leak._replace(share=0)).share:
-                                found[text][leak.item_id] = leak
+                    w, v = np.nonzero(vectors[at : at + 4096] @ self.vectors.T >= MIN_COSINE)
+                    tried = np.column_stack([owner[at + w], self.owner[v], first[at + w] - self.offset[v]])
+                    for text, item, place in np.unique(self._promising(tried, begin, places), axis=0).tolist():
+                        leak = self._compare(part[text], self.items[item], place)
+                        if leak and leak.share > found[text].get(leak.item_id, leak._replace(share=0)).share:
+                            found[text][leak.item_id] = leak
             yield from (sorted(x.values()) for x in found)
 
+    def _promising(self, tried: np.ndarray, begin: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Those of the rows (text, item, place) where enough of the item's words stand around the
+        place in any order; the others can't have a common subsequence of the least share."""
+        keep = np.zeros(len(tried), dtype=bool)
+        for at in range(0, len(tried), 256):
+            text, item, place = tried[at : at + 256].T
+            start, end = begin[text] + np.maximum(0, place - SLACK), begin[text] + place + self.sizes[item] + SLACK
+            row, word = _ranges(start, np.minimum(end, begin[text + 1]))
+            near = np.zeros((len(text), 1 << PLACES_BITS), dtype=bool)
+            near[row, places[word]] = True
+            row, word = _ranges(self.begin[item], self.begin[item + 1])
+            held = np.bincount(row[near[row, self.places[word]]], minlength=len(text))
+            keep[at : at + 256] = held >= MIN_SHARE_ANSWERED * self.sizes[item]
+        return tried[keep]
+
     def _compare(self, words: np.ndarray, item: Item, place: int) -> Leak | None:
         """Compare the item with the words around where it would stand."""
-        slack = 2 * CELL
-        start = max(0, place - slack)
-        around = words[start : place + len(item.words) + slack].tolist()
+        start = max(0, place - SLACK)
+        around = words[start : place + len(item.words) + SLACK].tolist()
         share = common_subsequence(item.words.tolist(), around) / len(item.words)
         if share < MIN_SHARE_ANSWERED:
             return None
