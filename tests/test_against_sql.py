@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from panelscore.plans import air, events, models, panel, quality, scorecard, trends
+from panelscore.plans import air, events, models, new_cases, panel, quality, requests, scorecard, stability, trends
 
 CASES = [
     (panel.state_daily_cases, panel.STATE_DAILY_CASES_SQL),
@@ -34,6 +34,9 @@ CASES = [
     (scorecard.row_scores, scorecard.ROW_SCORES_SQL),
     (panel.unmatched_states, panel.UNMATCHED_STATES_SQL),
     (scorecard.state_score_drift, scorecard.STATE_SCORE_DRIFT_SQL),
+    (new_cases.state_new_cases, new_cases.STATE_NEW_CASES_SQL),
+    (stability.factor_stability, stability.FACTOR_STABILITY_SQL),
+    (stability.iv_without_state, stability.IV_WITHOUT_STATE_SQL),
 ]
 
 
