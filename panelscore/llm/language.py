@@ -7,7 +7,8 @@ nearest centroid by cosine names the language. A text that is farther from all c
 texts of its length ever are in training is rejected.
 
 Document frequencies are counted over all training rows, in Spark. Centroids are fitted on
-at most about ``SAMPLE`` rows per language, chosen by a hash of the text.
+at most about ``SAMPLE`` rows per language, chosen by a hash of the text, in one task per
+language; only centroids and cosines reach the driver.
 """
 
 from __future__ import annotations
@@ -136,15 +137,22 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, centroids: int = CENTRO
             counts = [trigram_counts(t).clip(0, 65535).astype(np.uint16).tobytes() for t in pdf["text"]]
             yield pd.DataFrame({"lang": pdf["lang"], "counts": counts})
 
-    chosen = known.where(place < share).mapInPandas(features, "lang string, counts binary").toPandas()
-    centres, names, accepted = [], [], []
-    for lang, part in sorted(chosen.groupby("lang")):
+    def cluster(part: pd.DataFrame) -> pd.DataFrame:
+        """One language's centroids, and level and best cosine of each row they were fitted on."""
         counts = np.stack([np.frombuffer(c, dtype=np.uint16) for c in part.sort_values("counts")["counts"]])
         rows = _weighted(counts, idf)
         found = _cluster(rows, centroids)
+        near = np.column_stack([_level(counts), (rows @ found.T).max(axis=1)])
+        return pd.DataFrame({"lang": part["lang"].iloc[:1], "centres": [found.tobytes()], "near": [near.tobytes()]})
+
+    chosen = known.where(place < share).mapInPandas(features, "lang string, counts binary")
+    fitted = chosen.groupBy("lang").applyInPandas(cluster, "lang string, centres binary, near binary").collect()
+    centres, names, accepted = [], [], []
+    for r in sorted(fitted, key=lambda r: r.lang):
+        found = np.frombuffer(r.centres, dtype=np.float32).reshape(-1, DIMENSIONS)
         centres.append(found)
-        names += [lang] * len(found)
-        accepted.append(np.column_stack([_level(counts), (rows @ found.T).max(axis=1)]))
+        names += [r.lang] * len(found)
+        accepted.append(np.frombuffer(r.near, dtype=np.float64).reshape(-1, 2))
     if not centres:
         return LanguageModel(idf, np.zeros((0, DIMENSIONS), np.float32), (), np.zeros(14))
     seen = np.concatenate(accepted)
