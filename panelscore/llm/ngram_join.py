@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.llm.tables import buckets, components, portions, stored
@@ -37,6 +37,9 @@ from panelscore.llm.wordhash import hashed_texts, mix, shingles
 WORDS = 5
 MAX_GROUP = 32
 BLOCK = 1024
+#: Signatures that a part of the exchange holds, on average at most, and those that a task
+#: gathers before it settles them.
+PART, GATHERED = 1_000_000, 500_000
 
 
 def _set_id(s: np.ndarray) -> int:
@@ -62,9 +65,14 @@ def part_signatures(s: np.ndarray, band: int) -> np.ndarray:
     return mix(np.add.reduceat(mix(s), first) + part[first] * np.uint64(0xD6E8FEB86659FD93) + salt)
 
 
+def _text_key() -> Column:
+    return F.xxhash64("text")
+
+
 def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Per document its ``n_shingles``, a ``set_id`` that equal sets share (null for the empty
-    set), its size ``band`` and how many signatures it emits there and in the next band."""
+    set), its size ``band``, how many signatures it emits there and in the next band, and a
+    hash of its text, ``text_key``."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -79,10 +87,10 @@ def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
             columns = zip(*rows, strict=True) if rows else [()] * 5
             names = ("n_shingles", "set_id", "band", "own_parts", "next_parts")
             found = {k: pd.array(v, dtype="Int64") for k, v in zip(names, columns, strict=True)}
-            yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), **found})
+            yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), "text_key": pdf["text_key"], **found})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sets, "doc_id long, n_shingles long, set_id long, band int, own_parts int, next_parts int"
+    return docs.select(F.col("doc_id").cast("long"), "text", _text_key().alias("text_key")).mapInPandas(
+        sets, "doc_id long, text_key long, n_shingles long, set_id long, band int, own_parts int, next_parts int"
     )
 
 
@@ -176,7 +184,7 @@ def _meetings(parcels: DataFrame, n_buckets: int, max_group: int) -> DataFrame:
             for row in pdf.itertuples():
                 waiting.append(_unpack(row))
                 held += len(waiting[-1][0])
-                if held > 4_000_000 + len(sig):
+                if held > GATHERED + len(sig):
                     yield hot_rows(*settle())
         if not waiting and not len(sig):
             return
@@ -314,23 +322,13 @@ def _block_links(sets: DataFrame, block: int) -> DataFrame:
     return dealt.groupBy("family", "step", "i", "j").applyInPandas(link, "a long, b long")
 
 
-def similar_documents(
-    docs: DataFrame, words: int = WORDS, max_group: int = MAX_GROUP, block: int = BLOCK
-) -> DataFrame:
-    """Group near-duplicate documents: ``doc_id, n_shingles, component_id`` per row of
-    ``docs`` (``doc_id``, ``text``).
-
-    Two documents link when the Jaccard similarity of their sets of ``words``-word shingles
-    is at least 3/4; ``component_id`` is the smallest ``doc_id`` reachable over links. A text
-    with fewer words is one shingle. Null, empty and blank texts have no shingles and link
-    with nothing. Repeated rows each get a row. A row without ``doc_id`` gets its count and
-    a null component, and takes no part in the join. ``max_group`` and ``block`` only steer
-    the work; they don't change the result.
-    """
-    spark: SparkSession = docs.sparkSession
+def _similar_sets(docs: DataFrame, words: int, max_group: int, block: int) -> tuple[DataFrame, DataFrame]:
+    """``shingle_sets`` of the documents, and for each distinct set its ``component`` and the smallest
+    ``doc_id`` in it, ``component_id``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    n_buckets = buckets(spark)
     sets = stored(shingle_sets(docs, words), "shingle_sets")
+    total = sets.agg(F.sum(F.col("own_parts") + F.coalesce("next_parts", F.lit(0)))).first()[0] or 0
+    n_buckets = max(buckets(docs.sparkSession), -(-total // PART))
     nodes = sets.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "band", "own_parts", "next_parts"))
     )
@@ -378,13 +376,52 @@ def similar_documents(
         .withColumn("component", F.coalesce("component", "set_id"))
     )
     smallest = first.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = first.join(smallest, "component").select("set_id", "component_id")
+    return sets, first.join(smallest, "component").select("set_id", "component", "component_id")
+
+
+def similar_documents(
+    docs: DataFrame, words: int = WORDS, max_group: int = MAX_GROUP, block: int = BLOCK
+) -> DataFrame:
+    """Group near-duplicate documents: ``doc_id, n_shingles, component_id`` per row of
+    ``docs`` (``doc_id``, ``text``).
+
+    Two documents link when the Jaccard similarity of their sets of ``words``-word shingles
+    is at least 3/4; ``component_id`` is the smallest ``doc_id`` reachable over links. A text
+    with fewer words is one shingle. Null, empty and blank texts have no shingles and link
+    with nothing. Repeated rows each get a row. A row without ``doc_id`` gets its count and
+    a null component, and takes no part in the join. ``max_group`` and ``block`` only steer
+    the work; they don't change the result.
+    """
+    sets, named = _similar_sets(docs, words, max_group, block)
     return sets.join(named, "set_id", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the text of the smallest ``doc_id``, of
+    several such texts that with the smallest hash. Rows are told apart by id and text, so
+    different texts under one id are each judged on their own. Rows without ``doc_id`` and texts
+    without words are no copies of anything; all stay."""
+    sets, named = _similar_sets(docs, WORDS, MAX_GROUP, BLOCK)
+    rows = stored(
+        sets.where("doc_id is not null").join(named, "set_id").select("doc_id", "text_key", "component"), "groups"
+    )
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    copies = rows.join(first, "component").where(F.struct("doc_id", "text_key") != F.col("first")).select("doc_id", "text_key")
+    # Rows that are wholly the same as the one kept: only these are shuffled with their texts.
+    repeated = rows.groupBy("doc_id", "text_key").count().where("count > 1").select("doc_id", "text_key")
+    key = ["_doc", "_text"]
+    keyed = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_text": _text_key()})
+    kept = keyed.join(copies.distinct().toDF(*key), key, "left_anti")
+    repeated = repeated.toDF(*key)
+    return (
+        kept.join(repeated, key, "left_anti").select(*docs.columns)
+        .union(kept.join(repeated, key, "left_semi").dropDuplicates(key).select(*docs.columns))
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups over the whole ``documents`` table."""
     return similar_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))

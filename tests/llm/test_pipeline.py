@@ -1,5 +1,5 @@
 import corpus_pipeline
-from panelscore.llm import secrets
+from panelscore.llm import secrets, stages
 from panelscore.llm.tables import stored
 
 
@@ -13,7 +13,7 @@ def test_stages(spark, sf001):
         docs = kept
     assert rows >= counts[0] > 0.97 * rows and counts[0] > counts[1] > counts[2] == counts[3] > 0.7 * rows
     assert not any(secrets.find_secrets(r.text) for r in docs.select("text").collect())
-    tokens = corpus_pipeline.tokenize(spark, docs, sf001)
+    tokens = stages.tokenize(spark, docs, sf001)
     from pyspark.sql import functions as F
 
     assert tokens.join(docs, "doc_id").where(F.sha2("text", 256) == F.col("decoded_sha256")).count() == counts[-1]
@@ -27,3 +27,14 @@ def test_odd_documents(spark, sf001):
         for _, stage in corpus_pipeline.STAGES:
             df = stage(spark, df, sf001)
         assert df.count() == (1 if empty is docs else 0)
+
+
+def test_no_text_is_lost_when_ids_repeat(spark):
+    """Made-up texts: one is copied under another id, and ids stand for several texts."""
+    text = {k: " ".join(f"{k}{i}" for i in range(40)) for k in "abcde"}
+    rows = [(1, text["a"]), (1, text["b"]), (2, text["c"]), (2, text["d"]), (3, text["a"]), (3, text["a"] + " more"), (3, text["e"]),
+            (3, text["e"]), (None, text["a"]), (4, None), (4, ""), (0, text["b"] + " more")]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, component long")
+    got = sorted(((r.doc_id, r.text) for r in stages.drop_near_duplicates(spark, docs, "").collect()), key=str)
+    want = [(1, text["a"]), (2, text["c"]), (2, text["d"]), (3, text["e"]), (None, text["a"]), (4, None), (4, ""), (0, text["b"] + " more")]
+    assert got == sorted(want, key=str)
