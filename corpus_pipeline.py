@@ -1,68 +1,21 @@
 """A training corpus from raw documents, in five stages.
 
-Each stage takes (spark, docs, source_dir) and returns the documents it keeps, with all their
-columns; ``run`` writes every stage's result as Parquet and reads it again for the next one.
-The last stage returns token ids.
+``run`` writes every stage's result as Parquet and reads it again for the next one.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelscore.llm import bpe, decontamination, language, ngram_join, secrets
+from panelscore.llm import stages
 from panelscore.llm.tables import stored
 
-
-def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without text or letters, and those far from every known language. If no
-    document names its language, there is nothing to measure by, and only the former go."""
-    model = language.fit_languages(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(~language.is_rejected(docs, model))
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group of near duplicates, once.
-    Rows without ``doc_id`` stay."""
-    groups = ngram_join.similar_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    numbered = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return numbered.select(*docs.columns).union(docs.where("doc_id is null"))
-
-
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
-    return decontamination.without_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-
-
-def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace each secret in the texts by its kind; ``n_chars`` follows the new text."""
-    masked = secrets.masked_documents(docs)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-
-
-def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``doc_id``, the number of tokens, their ids, and a digest of the text decoded from them."""
-    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
-    table = spark.sparkContext.broadcast(bpe.token_bytes(ranks))
-
-    def values(ids: bytes) -> tuple[int, bytes, str]:
-        return len(ids) // 4, ids, hashlib.sha256(bpe.decode(ids, table.value)).hexdigest()
-
-    return bpe.encode_documents(docs, ranks, values, "n_tokens long, ids binary, decoded_sha256 string")
-
-
 STAGES = [
-    ("language", identify_language),
-    ("near duplicates", drop_near_duplicates),
-    ("benchmark leaks", drop_benchmark_leaks),
-    ("secrets", mask_secrets),
-    ("tokens", tokenize),
+    ("language", stages.identify_language),
+    ("near duplicates", stages.drop_near_duplicates),
+    ("benchmark leaks", stages.drop_benchmark_leaks),
+    ("secrets", stages.mask_secrets),
+    ("tokens", stages.tokenize),
 ]
 
 
