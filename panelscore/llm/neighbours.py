@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, over randomly rotated one-bit codes.
 
-A block's vectors are centred, rotated at random and reduced to one bit per dimension. With
-two scalars per vector (its length, and how well its code points along it), counting common
+A block's vectors are centred, rotated at random and reduced to the signs along at least
+``SPREAD`` times as many directions as they have dimensions. With two scalars per vector (its length, and how well its code points along it), counting common
 bits of a code and of a query's few bit planes gives an unbiased estimate of the inner product
 and a bound of its error. The best estimates are computed exactly and set a threshold; every
 vector whose upper bound reaches it is then ranked by its exact inner product.
@@ -22,7 +22,9 @@ from panelscore.llm.blockscan import LARGEST, matrix, scan_blocks, usable_vector
 TOP = 20
 #: Width of the error bound in standard deviations: a near vector is missed when its
 #: estimate is off by more.
-BOUND = 2.5
+BOUND = 2.0
+#: Directions, and so bits, per dimension.
+SPREAD = 2
 #: Bits of each rotated query component.
 PLANES = 6
 
@@ -30,13 +32,13 @@ PLANES = 6
 @lru_cache(maxsize=4)
 def _rotation(width: int) -> np.ndarray:
     """Orthonormal directions (width x bits), the same on every machine; bits fill whole words."""
-    bits = -(-width // 64) * 64
+    bits = -(-SPREAD * width // 64) * 64
     turn, _ = np.linalg.qr(np.random.default_rng(width).normal(size=(bits, bits)))
     return np.ascontiguousarray(turn[:width])
 
 
 class OneBitCodes:
-    """One bit per dimension and two scalars for each of a block's vectors."""
+    """The signs along random directions and two scalars for each of a block's vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
@@ -76,9 +78,11 @@ class OneBitCodes:
         if len(rows) > k:
             guess, error = self.estimates(query)
             guess[~others] = -np.inf
-            first = np.argpartition(guess, -k)[-k:]
-            rows = np.flatnonzero((guess + error >= self.exact(first, query).min()) & others)
-            rows = np.union1d(rows, first)
+            some = min(8 * k, len(rows))
+            likely = np.argpartition(guess, -some)[-some:]
+            near = guess + error >= np.partition(self.exact(likely, query), -k)[-k]  # k rows score as much
+            near[likely] = True
+            rows = np.flatnonzero(near & others)
         score = self.exact(rows, query)
         best = np.lexsort((self.ids[rows], -score))[:k]
         return self.ids[rows[best]], score[best]
