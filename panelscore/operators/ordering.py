@@ -90,3 +90,20 @@ def ordered_runs(
         .withColumn(run, F.col("_offset") + F.col("_local_run"))
         .drop(_PART, _POS, "_prev", "_before", "_start", "_local_run", "_offset")
     )
+
+
+def running_totals(
+    df: DataFrame, group: str, order: str, values: Sequence[str], partitions: int | None = None
+) -> DataFrame:
+    """Add ``<value>_upto`` for each of ``values``: its sum over the rows of the same ``group`` up to and
+    including this one in ascending ``order``, which must be unique within a group. A
+    group of any size is spread over the range partitions."""
+    ranged = _ranged(df, [group, order], partitions)
+    w = Window.partitionBy(_PART, group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = ranged.groupBy(_PART, group).agg(*[F.sum(v).alias(v) for v in values])
+    # One row per partition and group in it, so at most partitions + groups of them.
+    before = Window.partitionBy(group).orderBy(_PART)
+    offsets = sums.select(_PART, group, *[(F.sum(v).over(before) - F.col(v)).alias(f"_{v}") for v in values])
+    return ranged.join(offsets, [_PART, group]).select(
+        *df.columns, *[(F.sum(v).over(w) + F.col(f"_{v}")).alias(f"{v}_upto") for v in values]
+    )

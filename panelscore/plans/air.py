@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.functions.columns import round_even, valid_reading
@@ -129,17 +129,22 @@ def latest_region_pages(pages: DataFrame) -> DataFrame:
     return latest.select("region_id", "p.page_id", "p.fetched_at", "p.geo_code", "p.recs")
 
 
-def densify_readings(latest: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per region and calendar day from its latest page's records; the later
-    record wins a repeated date; days without a record are filled as missing."""
-    days = date_spine(start, end)
-    per_day = F.transform(
-        days,
+def calendar_records(start: dt.date, end: dt.date) -> Column:
+    """For each calendar day its record (``hit``) among ``recs``, NULL without one; the later
+    record wins a repeated date."""
+    return F.transform(
+        date_spine(start, end),
         lambda d: F.struct(
             d.alias("obs_date"),
             F.try_element_at(F.filter(F.col("recs"), lambda r: r["obs_date"] == d), F.lit(-1)).alias("hit"),
         ),
     )
+
+
+def densify_readings(latest: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per region and calendar day from its latest page's records; days without a
+    record are filled as missing."""
+    per_day = calendar_records(start, end)
     keep = [c for c in ("page_id", "fetched_at") if c in latest.columns]
     return (
         latest.select("region_id", "geo_code", *keep, "recs")

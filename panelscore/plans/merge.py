@@ -16,19 +16,14 @@ from pyspark.sql import functions as F
 
 from panelscore.plans.panel import PANEL_COLUMNS, panel_frame
 from panelscore.session import result_table
+from panelscore.sources.parts import children, hadoop_path
 
 VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of ``table`` whose write completed."""
-    root, fs = _fs(spark, table)
+    root, fs = hadoop_path(spark, table)
     if not fs.exists(root):
         return []
     out = []
@@ -42,11 +37,8 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def _all_versions(spark: SparkSession, table: str) -> list[int]:
-    """Every version folder, committed or left behind by a stopped run."""
-    root, fs = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    """Every version folder: committed, left behind by a stopped run, or set aside."""
+    names = [n.lstrip("_") for n in children(spark, table)]
     return [int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
 
 
@@ -59,14 +51,18 @@ def read_current(spark: SparkSession, table: str, schema) -> DataFrame | None:
 
 
 def write_version(df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as the next version of ``table`` and return it read back. Earlier
-    versions stay in place; readers take the highest committed one, so each run
-    replaces the result without deleting anything."""
+    """Write ``df`` as the next version of ``table`` and return it read back. Once it is committed, earlier
+    versions are set aside under names that Spark's readers pass over, so that reading the folder
+    gives this result alone; nothing is deleted. A frame that still reads an earlier version
+    has to be used before the next run."""
     spark = df.sparkSession
-    nxt = max([0, *_all_versions(spark, table)]) + 1
-    target = f"{table}/{VERSION_PREFIX}{nxt}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+    name = f"{VERSION_PREFIX}{max([0, *_all_versions(spark, table)]) + 1}"
+    df.write.mode("errorifexists").parquet(f"{table}/{name}")
+    for old in children(spark, table):
+        if old.startswith(VERSION_PREFIX) and old != name:
+            source, fs = hadoop_path(spark, f"{table}/{old}")
+            fs.rename(source, hadoop_path(spark, f"{table}/_{old}")[0])
+    return spark.read.schema(df.schema).parquet(f"{table}/{name}")
 
 
 def change_summary(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

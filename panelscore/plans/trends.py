@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelscore.operators.reshape import date_spine
 from panelscore.session import fresh_output
-from panelscore.sources.files import replace_partitions
+from panelscore.sources.parts import Replacement, read_parts, replace_parts
 from panelscore.sources.jsonbody import (
     GEO_MAP_SCHEMA,
     WIDGETS_SCHEMA,
@@ -240,14 +240,15 @@ def append_interest_days(
     spark: SparkSession, source_dir: str, table: str, days: list[dt.date]
 ) -> None:
     """Compute the given collection days from the whole response table and replace
-    their ``obs_date`` partitions of ``table``; other days are left untouched, so days
-    can run in any order and a rerun replaces instead of adding."""
+    their ``obs_date`` partitions of ``table`` in one commit; other days are left untouched, so days
+    can run in any order and a rerun replaces instead of adding. A run that stops at any
+    point leaves every day as it was."""
     responses = _responses(spark, source_dir)
     prefixes = sorted({d.isoformat() for d in days})
     picked = responses.filter(F.substring("time_window", 1, 10).isin(prefixes))
     daily = interest_daily(picked, _names(spark, source_dir))
     asked = spark.createDataFrame([(d,) for d in days], "obs_date date")
-    replace_partitions(daily, table, "obs_date", asked)
+    replace_parts(spark, table, Replacement("days", daily, "obs_date", asked))
 
 
 def interest_daily_append(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
@@ -262,9 +263,7 @@ def interest_daily_append(spark: SparkSession, source_dir: str, table: str | Non
 def read_interest_table(spark: SparkSession, table: str, names: list[str]) -> DataFrame:
     """Read a day-partitioned interest table with its schema."""
     schema = "geo_code string, " + ", ".join(f"{n} int" for n in names) + ", obs_date date"
-    return spark.read.schema(schema).parquet(table).where("geo_code is not null").select(
-        "geo_code", "obs_date", *names
-    )
+    return read_parts(spark, table, "days", schema).select("geo_code", "obs_date", *names)
 
 
 # ------------------------------------------------------- SQL restatements (DuckDB)

@@ -58,6 +58,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("row_id", L), ("geo_code", S), ("obs_date", T.DateType()), ("mortality_rate", D),
         ("latitude", D), ("residents_60_per_icu_bed", D), ("mask", D), ("face_mask", D),
         ("covid_19", D), ("coronavirus", D), ("sanitizer", D), ("air_quality", D))),
+    "panel_handoffs": T.StructType(_fields(("file_id", L), ("file_name", S), ("content", S))),
     "events": T.StructType(_fields(
         ("event_id", L), ("ts", T.TimestampNTZType()), ("user_id", L), ("event_type", S),
         ("value", D), ("props", S))),

@@ -1,16 +1,16 @@
 """Keep the state-day air table current while fetched pages keep arriving.
 
-State kept under the job's work folder:
+The job's store holds two tables:
 
 - ``index``: the latest page of every region as compact daily records, with its fetch time
   and state code, split into hash buckets of the region id. A batch rewrites only the
   buckets its regions fall in.
-- ``table``: the output, partitioned by state code. A batch recomputes the states it touched,
-  including a state that a refetched region moved away from, and replaces their partitions.
+- ``daily``: the output, partitioned by state code. A batch recomputes the states it touched,
+  including a state that a refetched region moved away from.
 
-Error pages contribute nothing. A batch writes the table first and the index last. If it is
-stopped in between, its replay still finds the old index, touches the same states and
-writes the same rows; once the index is written, a replay changes nothing.
+Error pages contribute nothing. A batch replaces its partitions of both tables in one commit:
+if it is stopped at any point before, its replay finds both as the last complete batch left
+them, and a replay after it changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelscore.plans import air
 from panelscore.session import fresh_output, materialize
-from panelscore.sources.files import replace_partitions
+from panelscore.sources.parts import Replacement, read_parts, replace_parts
 from panelscore.sources.tables import SCHEMAS
 
 OUTPUT_COLUMNS = ["geo_code", "obs_date", "air_value_avg", "n_readings", "n_regions"]
@@ -42,31 +42,23 @@ def _latest(rows: DataFrame) -> DataFrame:
     ).select("region_id", "p.page_id", "p.fetched_at", "p.recs", "p.geo_code", "p.bucket")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
     """Apply one micro-batch to the job's output table and state."""
-    index_path, table = f"{work}/index", f"{work}/table"
     fields = ["region_id", "page_id", "fetched_at", "recs", "geo_code", "bucket"]
     new = materialize(air.latest_region_pages(batch).withColumn("bucket", _bucket()).select(*fields))
-    if new.isEmpty():
+    buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
+    if not buckets:
         return
-    if _exists(spark, index_path):
-        old = spark.read.schema(INDEX_SCHEMA).parquet(index_path).select(*fields)
-    else:
-        old = spark.createDataFrame([], INDEX_SCHEMA)
-    buckets = new.select("bucket").distinct()
-    changed = materialize(_latest(old.join(buckets, "bucket", "left_semi").select(*fields).unionByName(new)))
-    moved = old.join(new.select(F.col("region_id").alias("_r")), old["region_id"].eqNullSafe(F.col("_r")), "left_semi")
+    old = read_parts(spark, store, "index", INDEX_SCHEMA).select(*fields)
+    mine = read_parts(spark, store, "index", INDEX_SCHEMA, buckets).select(*fields)
+    changed = materialize(_latest(mine.unionByName(new)))
+    moved = mine.join(new.select(F.col("region_id").alias("_r")), F.col("region_id").eqNullSafe(F.col("_r")), "left_semi")
     touched = new.select("geo_code").union(moved.select("geo_code")).where("geo_code is not null").distinct()
-    current = old.join(buckets, "bucket", "left_anti").select(*fields).unionByName(changed).join(touched, "geo_code", "left_semi")
+    current = old.where(~F.col("bucket").isin(buckets)).unionByName(changed).join(touched, "geo_code", "left_semi")
     daily = air.state_daily(air.densify_readings(current.drop("bucket"), *air.CALENDAR).drop("page_id", "fetched_at"))
-    replace_partitions(daily, table, "geo_code", touched)
-    replace_partitions(changed, index_path, "bucket")
+    replace_parts(
+        spark, store, Replacement("index", changed, "bucket"), Replacement("daily", daily, "geo_code", touched)
+    )
 
 
 def run_air_stream(
@@ -85,19 +77,19 @@ def run_air_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = reader.parquet(source).filter(F.col("kind") == "region")
     query = (
-        pages.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, work))
+        pages.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, f"{work}/tables"))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_air_table(spark, f"{work}/table")
+    return read_air_table(spark, f"{work}/tables")
 
 
-def read_air_table(spark: SparkSession, table: str) -> DataFrame:
+def read_air_table(spark: SparkSession, store: str) -> DataFrame:
     """Read the state-day air table written by the stream."""
     schema = "air_value_avg double, n_readings bigint, n_regions bigint, obs_date date, geo_code string"
-    return spark.read.schema(schema).parquet(table).where("obs_date is not null").select(*OUTPUT_COLUMNS)
+    return read_parts(spark, store, "daily", schema).select(*OUTPUT_COLUMNS)
 
 
 def air_quality_daily_stream(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:

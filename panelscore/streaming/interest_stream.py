@@ -5,7 +5,7 @@ compact rows to a store partitioned by collection day, and recomputes only the d
 touched, reading only those days' partitions: for each country and day the
 latest usable response in the whole store decides the rows, so a retry or a late
 backfill replaces an older response even when it arrives after it. Those days'
-partitions of the output table are replaced; the stream checkpoint makes a restart
+partitions of the output table are replaced in one commit; the stream checkpoint makes a restart
 resume after the last committed batch.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelscore.plans import trends
 from panelscore.session import fresh_output, materialize
-from panelscore.sources.files import replace_partitions
+from panelscore.sources.parts import Replacement, replace_parts
 from panelscore.sources.tables import SCHEMAS, read_table
 
 
@@ -39,7 +39,8 @@ def process_batch(
     usable.write.mode("append").partitionBy("window_start").parquet(store)
     stored = spark.read.schema(STORE_SCHEMA).parquet(store).filter(F.col("window_start").isin(days))
     daily = trends.interest_from_geo_responses(stored, names)
-    replace_partitions(daily, table, "obs_date", usable.select(F.col("window_start").alias("obs_date")))
+    touched = usable.select(F.col("window_start").alias("obs_date"))
+    replace_parts(spark, table, Replacement("days", daily, "obs_date", touched))
 
 
 def run_interest_stream(

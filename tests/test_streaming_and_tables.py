@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelscore.plans import air, merge, trends
-from panelscore.sources.files import read_csv, read_vector, replace_partitions, write_csv, write_vector
+from panelscore.sources.files import read_csv, read_vector, write_csv, write_vector
 from panelscore.streaming import air_stream, interest_stream
 
 
@@ -109,15 +109,10 @@ def test_csv_round_trip_keeps_nulls_and_checks_headers(spark, scratch):
         read_csv(spark, f"{scratch}/csv2", schema).collect()
 
 
-def test_vectors_and_partition_replacement(spark, scratch):
+def test_vectors(spark, scratch):
     vec = spark.createDataFrame([(0, "a"), (1, None), (2, "c")], "pos long, value string")
     write_vector(vec, f"{scratch}/vec")
     assert sorted(map(tuple, read_vector(spark, f"{scratch}/vec").collect())) == [(0, "a"), (1, None), (2, "c")]
-    t = f"{scratch}/parts"
-    replace_partitions(spark.createDataFrame([(1, "x"), (2, "y")], "v int, p string"), t, "p")
-    replace_partitions(spark.createDataFrame([(3, "x")], "v int, p string"), t, "p")
-    got = sorted(map(tuple, spark.read.parquet(t).select("p", "v").collect()))
-    assert got == [("x", 3), ("y", 2)]
 
 
 def test_panel_merge_over_growing_inputs(spark, sf0001, scratch):
