@@ -3,9 +3,12 @@
 ``newton_fit`` minimises ``0.5 * |beta_penalised|^2 + C * sum(weight * loss)`` for the
 logistic and squared-hinge losses by Newton's method. Each iteration is one pass over
 the cached training rows: every partition computes its loss, gradient and Hessian sums
-with NumPy (``mapInPandas``, Arrow batches), and only those partials, a few hundred
-numbers per partition, reach the driver. With ``group`` set, independent models (one per group value) are fitted in the
-same passes: a walk-forward backtest of many refits costs as many passes as one fit.
+with NumPy (``mapInPandas``, Arrow batches), an aggregate on the executors adds them up, and
+only model-sized sums reach the driver, however many partitions there are.
+
+Many models can be fitted in the same passes: each row carries one weight per model (0 where
+the model doesn't train on it), and matrix products apply all models to the rows at once, so a
+walk-forward backtest of many refits neither copies rows nor needs more passes than one fit.
 
 MLlib estimators are used where they express the model directly: least squares,
 decision trees, random forests and the perceptron classifier.
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 @dataclass
 class NewtonResult:
-    """Fitted coefficients per group (intercept last) and the objective per iteration."""
+    """Fitted coefficients per model (intercept last) and the objective per iteration."""
 
     coefficients: dict[object, np.ndarray]
     history: dict[object, list[float]] = field(default_factory=dict)
@@ -43,40 +46,45 @@ def _loss_parts(z: np.ndarray, y: np.ndarray, w: np.ndarray, loss: str):
     raise ValueError(f"unknown loss {loss!r}")
 
 
-def _pass_function(betas: dict, d: int, loss: str):
-    """mapInPandas body: per partition and group, the loss, gradient and Hessian sums
-    at the group's current coefficients (intercept last)."""
+def _pass_function(betas: dict[int, np.ndarray], d: int, loss: str):
+    """mapInPandas body: per partition and model, the sums of the loss, the gradient and the upper
+    triangle of the Hessian at the model's current coefficients (intercept last)."""
+    models = sorted(betas)
+    beta = np.column_stack([betas[m] for m in models])
+    i, j = np.triu_indices(d + 1)
 
     def run(batches):
         import pandas as pd
 
-        acc: dict = {}
+        total = np.zeros((1 + d + 1 + len(i), len(models)))
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack(pdf["_x"].to_numpy()).astype(float).reshape(len(pdf), d)
-            x1 = np.hstack([x, np.ones((len(pdf), 1))])
-            y = pdf["_y"].to_numpy(float)
-            w = pdf["_w"].to_numpy(float)
-            g_all = pdf["_g"].to_numpy()
-            for g in np.unique(g_all):
-                if g not in betas:
-                    continue
-                m = g_all == g
-                xm = x1[m]
-                lz, r, h = _loss_parts(xm @ betas[g], y[m], w[m], loss)
-                part = (float(lz.sum()), xm.T @ r, (xm * h[:, None]).T @ xm)
-                if g in acc:
-                    a = acc[g]
-                    acc[g] = (a[0] + part[0], a[1] + part[1], a[2] + part[2])
-                else:
-                    acc[g] = part
-        for g, (lz, gr, he) in acc.items():
-            yield pd.DataFrame({"_g": [g], "l": [lz], "grad": [gr.tolist()], "hess": [he.ravel().tolist()]})
+            x = np.column_stack([np.vstack(pdf["_x"].to_numpy()).astype(float).reshape(len(pdf), d), np.ones(len(pdf))])
+            w = np.vstack(pdf["_w"].to_numpy()).astype(float)[:, models]
+            value, slope, curve = _loss_parts(x @ beta, pdf["_y"].to_numpy(float)[:, None], w, loss)
+            total += np.vstack([value.sum(axis=0), x.T @ slope, (x[:, i] * x[:, j]).T @ curve])
+        yield pd.DataFrame({"_m": models, "sums": list(total.T)})
 
     return run
 
 
+def _totals(data: DataFrame, betas: dict[int, np.ndarray], d: int, loss: str) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Loss, gradient and Hessian per model over all rows, added up on the executors."""
+    parts = data.mapInPandas(_pass_function(betas, d, loss), "_m int, sums array<double>")
+    rows = parts.select("_m", F.posexplode("sums")).groupBy("_m", "pos").agg(F.sum("col").alias("total")).collect()
+    i, j = np.triu_indices(d + 1)
+    sums = {m: np.zeros(d + 2 + len(i)) for m in {r["_m"] for r in rows}}
+    for r in rows:
+        sums[r["_m"]][r["pos"]] = r["total"]
+    out = {}
+    for m, own in sums.items():
+        hessian = np.zeros((d + 1, d + 1))
+        hessian[i, j] = hessian[j, i] = own[d + 2 :]
+        out[m] = own[0], own[1 : d + 2], hessian
+    return out
+
+
 def newton_fit(
     df: DataFrame,
     features: str,
@@ -86,70 +94,59 @@ def newton_fit(
     loss: str = "logistic",
     c: float = 1.0,
     penalize_intercept: bool = False,
-    group: str | None = None,
+    models: Sequence[object] | None = None,
     max_iter: int = 100,
     tol: float = 1e-12,
 ) -> NewtonResult:
-    """Fit one model per value of ``group`` (one model when ``group`` is None)."""
+    """Fit one model, or with ``models`` one per name there: ``weight`` then holds an array with the row's
+    weight in each of them. Models that no row has a weight in stay at zero."""
     d = n_features
     pen = np.ones(d + 1)
     if not penalize_intercept:
         pen[-1] = 0.0
-    g_col = F.col(group) if group else F.lit(0)
+    own = F.lit(1.0) if weight is None else F.col(weight)
     data = df.select(
         F.col(features).cast("array<double>").alias("_x"),
         F.col(label).cast("double").alias("_y"),
-        (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"),
-        g_col.alias("_g"),
+        (own.cast("array<double>") if models is not None else F.array(own.cast("double"))).alias("_w"),
     ).cache()
-    g_type = data.schema["_g"].dataType.simpleString()
-    schema = f"_g {g_type}, l double, grad array<double>, hess array<double>"
-    keys = [row[0] for row in data.select("_g").distinct().collect()]
-    beta = {g: np.zeros(d + 1) for g in keys}
-    step = {g: np.zeros(d + 1) for g in keys}
-    scale = {g: 1.0 for g in keys}
-    best = {g: np.inf for g in keys}
-    history: dict[object, list[float]] = {g: [] for g in keys}
+    names = [None] if models is None else list(models)
+    keys = range(len(names))
+    beta = {m: np.zeros(d + 1) for m in keys}
+    step = {m: np.zeros(d + 1) for m in keys}
+    scale = {m: 1.0 for m in keys}
+    best = {m: np.inf for m in keys}
+    history: dict[int, list[float]] = {m: [] for m in keys}
     active = set(keys)
     try:
         for _ in range(max_iter):
             if not active:
                 break
-            trial = {g: beta[g] - scale[g] * step[g] for g in active}
-            totals: dict = {}
-            for row in data.mapInPandas(_pass_function(trial, d, loss), schema).collect():
-                g = row["_g"]
-                part = (row["l"], np.array(row["grad"]), np.array(row["hess"]).reshape(d + 1, d + 1))
-                a = totals.get(g)
-                totals[g] = part if a is None else (a[0] + part[0], a[1] + part[1], a[2] + part[2])
-            for g, (lz, gr, he) in totals.items():
-                if g not in active:
-                    continue
-                b = trial[g]
+            trial = {m: beta[m] - scale[m] * step[m] for m in active}
+            totals = _totals(data, trial, d, loss)
+            active &= set(totals)  # without any partition there is nothing to fit
+            for m, (lz, gr, he) in totals.items():
+                b = trial[m]
                 obj = 0.5 * float(np.sum(pen * b * b)) + c * lz
-                if obj > best[g] * (1 + 1e-15) and scale[g] > 1e-8:
-                    scale[g] /= 2.0  # backtrack towards the last accepted point
+                if obj > best[m] * (1 + 1e-15) and scale[m] > 1e-8:
+                    scale[m] /= 2.0  # backtrack towards the last accepted point
                     continue
-                beta[g], best[g] = b, obj
-                history[g].append(obj)
+                beta[m], best[m] = b, obj
+                history[m].append(obj)
                 grad = c * gr + pen * b
                 hess = c * he + np.diag(pen)
                 # Jacobi scaling keeps the solve accurate for unscaled features.
                 ds = 1.0 / np.sqrt(np.maximum(np.diag(hess), 1e-300))
                 sol = np.linalg.lstsq(hess * np.outer(ds, ds), grad * ds, rcond=None)[0]
-                step[g] = sol * ds
-                scale[g] = 1.0
-                if float(grad @ step[g]) < tol * max(1.0, abs(obj)):
-                    active.discard(g)
-            active &= set(totals)
+                step[m] = sol * ds
+                scale[m] = 1.0
+                if float(grad @ step[m]) < tol * max(1.0, abs(obj)):
+                    active.discard(m)
         if active:
             raise RuntimeError(f"{len(active)} fits did not converge in {max_iter} passes")
     finally:
         data.unpersist()
-    if group is None:
-        beta = {None: beta[0]} if 0 in beta else {None: np.zeros(d + 1)}
-        history = {None: history.get(0, [])}
-    return NewtonResult(beta, history)
+    return NewtonResult({names[m]: beta[m] for m in keys}, {names[m]: history[m] for m in keys})
 
 
 def to_vector(df: DataFrame, array_col: str, name: str = "features_vec") -> DataFrame:

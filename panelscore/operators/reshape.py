@@ -68,3 +68,13 @@ def drop_exact_copies(df: DataFrame) -> DataFrame:
     no sort and no per-column buffers (``first`` over strings would force a sort-based
     aggregate)."""
     return df.distinct()
+
+
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """As :func:`drop_exact_copies`, for wide tables in which few rows repeat and copies share ``key``.
+
+    Only the keys are shuffled to find those that repeat. All other rows pass straight on; the
+    few rows of repeated keys are read again and made distinct. A NULL key is a key too."""
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key")
+    same = df[key].eqNullSafe(repeated["_key"])
+    return df.join(repeated, same, "left_anti").unionByName(df.join(repeated, same, "left_semi").distinct())

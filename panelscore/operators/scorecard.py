@@ -197,7 +197,7 @@ def points_per_level(woe: DataFrame, params: DataFrame, scale: float, offset: fl
         .otherwise(F.col("_n")),
     )
     raw = (F.col("woe") * F.col("slope") + F.col("intercept")) * F.lit(scale) + F.lit(offset)
-    return woe.join(F.broadcast(checked), ["factor", "level"], "left").select(
+    return woe.join(checked, ["factor", "level"], "left").select(
         characteristic_name().alias("characteristic_name"),
         "factor",
         "level",
@@ -212,18 +212,16 @@ def encode_levels(
     value: str,
     names: Mapping[str, str],
 ) -> DataFrame:
-    """Replace each factor's level by ``value`` of ``table`` (factor, level, value) for
-    that level, as column ``names[factor]``. The table has factors x levels rows, so each
-    factor's slice is broadcast and joined without a shuffle."""
-    out = levelled
-    for f in factors:
-        lookup = table.filter(F.col("factor") == f.name).select(
-            F.col("level").alias(f"_lv_{f.name}"), F.col(value).alias(names[f.name])
-        )
-        out = out.join(
-            F.broadcast(lookup), out[f.level_column] == F.col(f"_lv_{f.name}"), "left"
-        ).drop(f"_lv_{f.name}")
-    return out
+    """Replace each factor's level by ``value`` of ``table`` (factor, level, value) for that level, as column
+    ``names[factor]``; NULL for a level that the table lacks. The table is gathered into one
+    row, an array of values per factor, and every level is an index into it: no join."""
+    of = lambda f, level: F.max(F.when((F.col("factor") == f.name) & (F.col("level") == level), F.col(value)))
+    values = table.agg(
+        F.struct(*[F.array(*[of(f, level) for level in f.levels]).alias(f"f{i}") for i, f in enumerate(factors)]).alias("v")
+    ).scalar()
+    return levelled.withColumns({
+        names[f.name]: F.get(values[f"f{i}"], F.col(f.level_column) - f.levels[0]) for i, f in enumerate(factors)
+    })
 
 
 def sum_points(points_by_factor: Sequence[str]):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelscore.functions.columns import round_even, valid_reading
 from panelscore.operators.ordering import ordered_index, ordered_runs
 from panelscore.operators.reshape import date_spine
-from panelscore.session import fresh_output
+from panelscore.session import fresh_output, materialize
 from panelscore.sources.files import read_vector, write_vector
 from panelscore.sources.html import (
     after_last,
@@ -275,11 +275,13 @@ def air_region_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def air_quality_daily(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    """Whole job: pages to the state-day air table, written and read back."""
-    daily = state_daily(air_region_daily(spark, source_dir))
+    """Whole job: pages to the state-day air table, written under ``daily`` and read back. Pages that the
+    site answered with an error are written apart, under ``error_pages``, with their html."""
     out = out or fresh_output(spark, "air_quality_daily")
-    daily.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(daily.schema).parquet(out)
+    air_error_pages(spark, source_dir, f"{out}/error_pages")
+    daily = state_daily(air_region_daily(spark, source_dir))
+    daily.write.mode("errorifexists").parquet(f"{out}/daily")
+    return spark.read.schema(daily.schema).parquet(f"{out}/daily")
 
 
 def air_run_means(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,7 +304,7 @@ def air_vectors_zip(spark: SparkSession, source_dir: str, out: str | None = None
     for missing) as (pos, value) files, read them back and pair them by position in
     blocks of one calendar length."""
     block = (CALENDAR[1] - CALENDAR[0]).days + 1
-    days = air_region_daily(spark, source_dir)
+    days = materialize(air_region_daily(spark, source_dir))  # pages are parsed once
     regions = ordered_index(days.select("region_id", "geo_code").distinct(), ["region_id"], "i")
     ids = regions.select(F.col("region_id").alias("_r"), "i")
     # Pages without a region id form one region: match it null-safely.

@@ -80,12 +80,9 @@ def coefficient_rows(spark: SparkSession, names, beta) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def fit_logistic(train: DataFrame, n_features: int, group: str | None = None) -> fitting.NewtonResult:
+def fit_logistic(train: DataFrame, n_features: int) -> fitting.NewtonResult:
     """Class-balanced L2 logistic regression, C = 1, intercept not penalised."""
-    weighted = mdl.balanced_weights(train) if group is None else train
-    return fitting.newton_fit(
-        weighted, "features", "label", "weight", n_features, "logistic", C, False, group
-    )
+    return fitting.newton_fit(mdl.balanced_weights(train), "features", "label", "weight", n_features, "logistic", C, False)
 
 
 def fit_squared_hinge_svm(train: DataFrame, n_features: int, c: float = C) -> fitting.NewtonResult:
@@ -368,20 +365,27 @@ def thresholded_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def walk_forward_accuracy(spark: SparkSession, source_dir: str, first_day: int = 72) -> DataFrame:
-    """Refit the logistic model on all earlier days for each day from ``first_day`` on,
-    all refits in the same Newton passes (one group per scored day)."""
-    feats = _features(spark, source_dir).cache()
-    last = mdl.day_count(feats) - 1
-    expanded = feats.filter(F.col("day_index") < last).select(
-        "*", F.explode(F.sequence(F.greatest(F.col("day_index") + 1, F.lit(first_day)), F.lit(last))).alias("t")
-    )
-    counts = expanded.groupBy("t", "label").agg(F.count(F.lit(1)).alias("_nl"))
-    totals = counts.groupBy("t").agg(F.sum("_nl").alias("_n"))
-    weights = counts.join(totals, "t").select(
-        "t", "label", (F.col("_n") / (2 * F.col("_nl"))).alias("weight")
+    """Refit the logistic model on all earlier days for each day from ``first_day`` on. All refits run
+    in the same Newton passes; a row has a weight in each refit that its day comes before."""
+    feats = materialize(_features(spark, source_dir))
+    # Goods and bads per day: one row per day of the calendar.
+    per_day = feats.groupBy("day_index").agg(F.count("*").alias("n"), F.sum("label").alias("bad")).collect()
+    scored_days = range(first_day, max((r.day_index for r in per_day), default=-1) + 1)
+
+    def weights(label: int) -> list[float]:
+        """n / (2 n_label) over the days before each scored day."""
+        out = []
+        for t in scored_days:
+            n = sum(r.n for r in per_day if r.day_index < t)
+            own = sum(r.bad if label else r.n - r.bad for r in per_day if r.day_index < t)
+            out.append(n / (2 * own) if own else 0.0)
+        return out
+
+    by_label = F.when(F.col("label") == 1, F.lit(weights(1))).otherwise(F.lit(weights(0)))
+    weight = F.transform(by_label, lambda w, i: F.when(i + first_day > F.col("day_index"), w).otherwise(0.0))
+    fit = fitting.newton_fit(
+        feats.withColumn("weight", weight), "features", "label", "weight", len(FEATURES), "logistic", C, models=scored_days
     )
-    train = expanded.join(F.broadcast(weights), ["t", "label"])
-    fit = fit_logistic(train, len(FEATURES), group="t")
     # One coefficient row per scored day: bounded by the calendar, so it is broadcast.
     betas = spark.createDataFrame(
         [(int(t), [float(v) for v in beta]) for t, beta in fit.coefficients.items()], "t int, beta array<double>"
@@ -485,8 +489,8 @@ BALANCED_WEIGHTS_SQL = f"""
 WITH s AS ({TIME_SPLIT_SQL}), f AS ({MODEL_FEATURES_SQL}),
 t AS (SELECT f.row_id, f.label FROM f JOIN s USING (row_id) WHERE s.split = 'train'),
 c AS (SELECT label, count(*) AS nl FROM t GROUP BY label),
-n AS (SELECT count(*) AS n, count(DISTINCT label) AS k FROM t)
-SELECT t.row_id, t.label, n.n / (n.k * c.nl) AS weight FROM t JOIN c USING (label), n
+n AS (SELECT count(*) AS n FROM t)
+SELECT t.row_id, t.label, n.n / (2 * c.nl) AS weight FROM t JOIN c USING (label), n
 """
 
 POWER_FEATURES_SQL = f"""

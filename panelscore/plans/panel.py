@@ -19,12 +19,13 @@ from pyspark.sql import types as T
 from panelscore.functions.columns import guarded_rate, ratio, state_key
 from panelscore.operators.reshape import (
     daily_sums_wide,
+    drop_copies,
     drop_exact_copies,
     melt_dates,
     wide_day_columns,
 )
 from panelscore.plans import air, trends
-from panelscore.session import fresh_output
+from panelscore.session import fresh_output, materialize
 from panelscore.sources.files import read_csv, write_csv
 from panelscore.sources.tables import CASE_SERIES_DAYS, read_table
 
@@ -58,17 +59,17 @@ def state_rows(provinces: DataFrame) -> DataFrame:
 
 def county_long(series: DataFrame) -> DataFrame:
     """One row per distinct series id and day column (NULL cells kept)."""
-    unique = drop_exact_copies(series)
+    unique = drop_copies(series, "uid")
     return melt_dates(unique, ["uid", "fips", "province_state", "measure"])
 
 
 def state_cases(series: DataFrame) -> DataFrame:
     """State totals per day of confirmed cases and deaths, for states with both.
 
-    One scan: series are summed per (state, measure) while wide, with their count, and
+    Series are summed per (state, measure) while wide, with their count, and
     the measure test happens after the unpivot, on the small aggregate."""
     days = wide_day_columns(series)
-    unique = drop_exact_copies(series).withColumn("state_key", state_key("province_state"))
+    unique = drop_copies(series, "uid").withColumn("state_key", state_key("province_state"))
     per_measure = unique.groupBy("state_key", "measure").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(name).alias(name) for name, _ in days]
     )
@@ -113,27 +114,28 @@ def county_lookup(capacity: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def state_visits(visits: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Grocery and hospital visit totals side by side per state and day.
+    """Grocery and hospital visit totals side by side per state and day, for states with both.
 
-    Series are summed per (county, venue) before the county-to-state join, so the join
-    sees one row per county and venue however many series a county has."""
+    Series are summed per county before the county-to-state join, both venues side by side, so
+    the join sees one row per county however many series a county has."""
     days = wide_day_columns(visits)
     codes = drop_exact_copies(capacity.select("fips", "geo_code")).filter(
         F.col("geo_code").isNotNull()
     )
-    unique = drop_exact_copies(visits).filter(F.col("venue").isin(*VENUES))
-    per_county = daily_sums_wide(unique, ["fips", "venue"], days).join(codes, "fips")
-    wide = daily_sums_wide(per_county, ["geo_code", "venue"], days)
-    counties = per_county.groupBy("geo_code").agg(F.count_distinct("fips").alias("n_counties"))
-    long = melt_dates(wide, ["geo_code", "venue"], days)
-    side = long.groupBy("geo_code", "obs_date").agg(
-        F.sum(F.when(F.col("venue") == "grocery", F.col("value"))).alias("grocery"),
-        F.sum(F.when(F.col("venue") == "hospital", F.col("value"))).alias("hospital"),
-        F.count_if(F.col("venue") == "grocery").alias("_g"),
-        F.count_if(F.col("venue") == "hospital").alias("_h"),
-    ).filter((F.col("_g") > 0) & (F.col("_h") > 0))
-    return side.join(counties, "geo_code").select(
-        "geo_code", "obs_date", "grocery", "hospital", "n_counties"
+    unique = drop_copies(visits.filter(F.col("venue").isin(*VENUES)), "uid")
+    sums = [f"{venue}_{name}" for venue in VENUES for name, _ in days]
+    per_county = unique.groupBy("fips").agg(
+        *[F.count_if(F.col("venue") == venue).alias(f"n_{venue}") for venue in VENUES],
+        *[F.sum(F.when(F.col("venue") == venue, F.col(name))).alias(f"{venue}_{name}") for venue in VENUES for name, _ in days],
+    )
+    per_state = per_county.join(codes, "fips").groupBy("geo_code").agg(
+        F.count(F.lit(1)).alias("n_counties"), *[F.sum(c).alias(c) for c in [f"n_{v}" for v in VENUES] + sums]
+    )
+    side = F.inline(F.array(*[
+        F.struct(F.lit(day).alias("obs_date"), *[F.col(f"{venue}_{name}").alias(venue) for venue in VENUES]) for name, day in days
+    ]))
+    return per_state.where(" and ".join(f"n_{v} > 0" for v in VENUES)).select("geo_code", "n_counties", side).select(
+        "geo_code", "obs_date", *VENUES, "n_counties"
     )
 
 
@@ -286,6 +288,10 @@ def panel_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFram
 def unmatched_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which states the panel's inner joins drop, and which source each one lacks."""
     src = PanelSources(spark, source_dir)
+    # Each source is computed once, for its flag and for the panel.
+    state_cases_, capacity_, interest_, air_ = (
+        materialize(df) for df in (src.cases(), src.capacity(), src.interest(), src.air())
+    )
     states = src.states().select("state_key", "geo_code")
     raw_keys = (
         src.series.select(state_key("province_state").alias("state_key"))
@@ -296,11 +302,12 @@ def unmatched_states(spark: SparkSession, source_dir: str) -> DataFrame:
         "state_key", F.lit(None).cast("string").alias("geo_code")
     )
     keys = states.unionByName(orphans)
-    cases = src.cases().select("state_key").distinct().withColumn("has_cases", F.lit(True))
-    capacity = src.capacity().select("state_key").withColumn("has_capacity", F.lit(True))
-    interest = src.interest().select("geo_code").distinct().withColumn("has_interest", F.lit(True))
-    air_codes = src.air().select("geo_code").distinct().withColumn("has_air", F.lit(True))
-    panel_rows = src.panel().groupBy("geo_code").agg(F.count(F.lit(1)).alias("panel_rows"))
+    cases = state_cases_.select("state_key").distinct().withColumn("has_cases", F.lit(True))
+    capacity = capacity_.select("state_key").withColumn("has_capacity", F.lit(True))
+    interest = interest_.select("geo_code").distinct().withColumn("has_interest", F.lit(True))
+    air_codes = air_.select("geo_code").distinct().withColumn("has_air", F.lit(True))
+    panel = assemble_panel(state_cases_, capacity_, src.states(), interest_, air_)
+    panel_rows = panel.groupBy("geo_code").agg(F.count(F.lit(1)).alias("panel_rows"))
     out = (
         keys.join(cases, "state_key", "left")
         .join(capacity, "state_key", "left")

@@ -58,13 +58,19 @@ def test_squared_hinge_svm_matches_dense_newton(burn_in):
     np.testing.assert_allclose(fit, want, rtol=1e-6, atol=1e-10)
 
 
-def test_grouped_fits_equal_separate_fits(spark, sf001):
+def test_fits_in_the_same_passes_equal_separate_fits(spark, sf001):
     feats = models._features(spark, sf001)
-    a = mdl.balanced_weights(feats.filter("day_index < 40")).withColumn("g", F.lit(40))
-    b = mdl.balanced_weights(feats.filter("day_index < 60")).withColumn("g", F.lit(60))
-    both = fitting.newton_fit(a.unionByName(b), "features", "label", "weight", 10, group="g").coefficients
-    single = models.fit_logistic(feats.filter("day_index < 60"), 10).coefficients[None]
-    np.testing.assert_allclose(both[60], single, rtol=1e-6, atol=1e-10)
+    rows = feats
+    for day in (40, 60):
+        own = mdl.balanced_weights(feats.filter(f"day_index < {day}")).select("row_id", F.col("weight").alias(f"w{day}"))
+        rows = rows.join(own, "row_id", "left")
+    rows = rows.withColumn("weight", F.array(F.coalesce("w40", F.lit(0.0)), F.coalesce("w60", F.lit(0.0)), F.lit(0.0)))
+    got = fitting.newton_fit(rows, "features", "label", "weight", 10, models=["a", "b", "none"]).coefficients
+    for name, day in (("a", 40), ("b", 60)):
+        single = models.fit_logistic(feats.filter(f"day_index < {day}"), 10).coefficients[None]
+        np.testing.assert_allclose(got[name], single, rtol=1e-6, atol=1e-10)
+    assert not got["none"].any()
+    assert not fitting.newton_fit(rows.limit(0), "features", "label", None, 10).coefficients[None].any()
 
 
 def test_least_squares_fitted_values(spark, sf001):

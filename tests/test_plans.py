@@ -38,7 +38,8 @@ def test_one_aggregate_counts_all_factors(spark):
     assert plan.count("Generate inline") == 1
 
 
-def test_panel_scans_each_source_once(spark, sf0001):
+def test_panel_reads_sources_once_and_shuffles_no_wide_rows(spark, sf0001):
+    """The wide series are read once more for the few rows whose uid repeats, and once for the uids alone."""
     import collections
     import re
 
@@ -46,4 +47,16 @@ def test_panel_scans_each_source_once(spark, sf0001):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     scans = collections.Counter(re.findall(r"InMemoryFileIndex\(1 paths\)\[file:[^\]]*/(\w+)\.parquet", plan))
-    assert scans == {"case_series_wide": 1, "county_capacity": 1, "provinces": 1, "trend_responses": 1, "air_pages": 1}
+    series = scans.pop("case_series_wide")
+    assert scans == {"county_capacity": 1, "provinces": 1, "trend_responses": 1, "air_pages": 1} and series <= 5
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReadSchema: struct<uid:bigint>" in final
+
+
+def test_wide_rows_are_summed_before_any_exchange(spark, sf001):
+    """Of the exchanges below the state totals, only that of the repeated rows carries single series."""
+    df = panel.state_cases(panel.read_table(spark, sf001, "case_series_wide"))
+    df.write.format("noop").mode("overwrite").save()
+    final = _plan(df).split("Initial Plan")[0]
+    exchanges = [line for line in final.splitlines() if "Exchange hashpartitioning(uid" in line and "d_2020_01_22" in line]
+    assert len(exchanges) <= 1 and "LeftAnti" in final and "BroadcastHashJoin" in final
