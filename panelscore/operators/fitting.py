@@ -95,11 +95,13 @@ def newton_fit(
     c: float = 1.0,
     penalize_intercept: bool = False,
     models: Sequence[object] | None = None,
+    uses: Sequence[Sequence[int]] | None = None,
     max_iter: int = 100,
     tol: float = 1e-12,
 ) -> NewtonResult:
     """Fit one model, or with ``models`` one per name there: ``weight`` then holds an array with the row's
-    weight in each of them. Models that no row has a weight in stay at zero."""
+    weight in each of them. Models that no row has a weight in stay at zero. ``uses`` names the features
+    that each model may use; its other coefficients are zero."""
     d = n_features
     pen = np.ones(d + 1)
     if not penalize_intercept:
@@ -112,6 +114,7 @@ def newton_fit(
     ).cache()
     names = [None] if models is None else list(models)
     keys = range(len(names))
+    free = [np.array([*(range(d) if uses is None else uses[m]), d]) for m in keys]
     beta = {m: np.zeros(d + 1) for m in keys}
     step = {m: np.zeros(d + 1) for m in keys}
     scale = {m: 1.0 for m in keys}
@@ -136,9 +139,11 @@ def newton_fit(
                 grad = c * gr + pen * b
                 hess = c * he + np.diag(pen)
                 # Jacobi scaling keeps the solve accurate for unscaled features.
+                own, hess = grad[free[m]], hess[np.ix_(free[m], free[m])]
                 ds = 1.0 / np.sqrt(np.maximum(np.diag(hess), 1e-300))
-                sol = np.linalg.lstsq(hess * np.outer(ds, ds), grad * ds, rcond=None)[0]
-                step[m] = sol * ds
+                sol = np.linalg.lstsq(hess * np.outer(ds, ds), own * ds, rcond=None)[0]
+                step[m] = np.zeros(d + 1)
+                step[m][free[m]] = sol * ds
                 scale[m] = 1.0
                 if float(grad @ step[m]) < tol * max(1.0, abs(obj)):
                     active.discard(m)

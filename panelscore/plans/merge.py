@@ -19,6 +19,7 @@ from panelscore.session import result_table
 from panelscore.sources.parts import children, hadoop_path
 
 VERSION_PREFIX = "v="
+FORMER = "_former"
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
@@ -38,7 +39,7 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
 
 def _all_versions(spark: SparkSession, table: str) -> list[int]:
     """Every version folder: committed, left behind by a stopped run, or set aside."""
-    names = [n.lstrip("_") for n in children(spark, table)]
+    names = children(spark, table) + children(spark, f"{table}/{FORMER}")
     return [int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
 
 
@@ -52,16 +53,17 @@ def read_current(spark: SparkSession, table: str, schema) -> DataFrame | None:
 
 def write_version(df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as the next version of ``table`` and return it read back. Once it is committed, earlier
-    versions are set aside under names that Spark's readers pass over, so that reading the folder
-    gives this result alone; nothing is deleted. A frame that still reads an earlier version
+    versions are set aside in a folder that Spark's readers pass over, so that reading the table's
+    folder gives this result alone; nothing is deleted. A frame that still reads an earlier version
     has to be used before the next run."""
     spark = df.sparkSession
     name = f"{VERSION_PREFIX}{max([0, *_all_versions(spark, table)]) + 1}"
     df.write.mode("errorifexists").parquet(f"{table}/{name}")
+    former, fs = hadoop_path(spark, f"{table}/{FORMER}")
+    fs.mkdirs(former)
     for old in children(spark, table):
         if old.startswith(VERSION_PREFIX) and old != name:
-            source, fs = hadoop_path(spark, f"{table}/{old}")
-            fs.rename(source, hadoop_path(spark, f"{table}/_{old}")[0])
+            fs.rename(hadoop_path(spark, f"{table}/{old}")[0], former)
     return spark.read.schema(df.schema).parquet(f"{table}/{name}")
 
 

@@ -101,11 +101,22 @@ def separation(scored: DataFrame) -> DataFrame:
     )
 
 
+def scored_levels(levels: DataFrame, points: DataFrame) -> DataFrame:
+    """``level_mr`` and ``score``, the sum of the row's unrounded points, for each row of a levelled panel."""
+    rows = sc.encode_levels(levels, points, card.PANEL_FACTORS, "point", card.POINT_NAMES)
+    return rows.select("level_mr", sc.sum_points(list(card.POINT_NAMES.values())).alias("score"))
+
+
+def split_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training rows, and the later rows that have a target."""
+    is_train = F.col("obs_date") < F.lit(card.TRAIN_END)
+    return levels.where(is_train), levels.where(~is_train & F.col("level_mr").isNotNull())
+
+
 def validate(levels: DataFrame) -> DataFrame:
     """Fit weights of evidence and coefficients on the training days; judge later days by the
     fixed and by the fitted scorecard."""
-    is_train = F.col("obs_date") < F.lit(card.TRAIN_END)
-    train, test = levels.where(is_train), levels.where(~is_train & F.col("level_mr").isNotNull())
+    train, test = split_levels(levels)
     woe = materialize(card.woe_from_levels(train))
     coefficients, intercept = card.fit_scorecard_coefficients(card.encoded(train, woe))
     fitted = sc.points(
@@ -113,8 +124,7 @@ def validate(levels: DataFrame) -> DataFrame:
     )
 
     def scored(name: str, points: DataFrame) -> DataFrame:
-        rows = sc.encode_levels(test, points, card.PANEL_FACTORS, "point", card.POINT_NAMES)
-        return rows.select(F.lit(name).alias("scorecard"), "level_mr", sc.sum_points(list(card.POINT_NAMES.values())).alias("score"))
+        return scored_levels(test, points).select(F.lit(name).alias("scorecard"), "level_mr", "score")
 
     measured = separation(scored("fixed", card.fixed_model_points(woe, rounded=False)).union(scored("fitted", fitted)))
     names = levels.sparkSession.createDataFrame([("fixed",), ("fitted",)], "scorecard string")

@@ -4,6 +4,7 @@ import datetime
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -37,10 +38,21 @@ CASES = [
     (new_cases.state_new_cases, new_cases.STATE_NEW_CASES_SQL),
     (stability.factor_stability, stability.FACTOR_STABILITY_SQL),
     (stability.iv_without_state, stability.IV_WITHOUT_STATE_SQL),
+    (air.air_vectors_zip, air.AIR_VECTORS_ZIP_SQL),
+    (models.class_counts_by_day, models.CLASS_COUNTS_BY_DAY_SQL),
+    (models.power_features, models.POWER_FEATURES_SQL),
+    (panel.panel_preview, panel.PANEL_PREVIEW_SQL),
+    (panel.panel_with_visits, panel.PANEL_WITH_VISITS_SQL),
+    (scorecard.global_class_totals, scorecard.GLOBAL_CLASS_TOTALS_SQL),
+    (scorecard.scorecard_build, scorecard.SCORECARD_POINTS_SQL),
+    (scorecard.woe_train_only, scorecard.WOE_TRAIN_ONLY_SQL),
+    (scorecard.woe_encoded_panel, scorecard.WOE_ENCODED_PANEL_SQL),
 ]
 
 
 def _text(v):
+    if isinstance(v, (list, np.ndarray)):
+        return str([float(f"{x:.9g}") for x in v])
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
         return None
     if isinstance(v, (pd.Timestamp, datetime.datetime)):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.functions.columns import (
-    binary_target, guarded_rate, level_by_cuts, parse_date, ratio, valid_reading,
+    binary_target, excluding, guarded_rate, level_by_cuts, parse_date, ratio, suffix, valid_reading,
 )
 from panelscore.operators.ordering import ordered_index, ordered_runs
 from panelscore.operators.reshape import date_spine
@@ -64,3 +64,9 @@ def test_ordered_index_is_dense(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("x"))
     got = ordered_index(df, ["x"], partitions=5).orderBy("x").collect()
     assert [r.seq for r in got] == list(range(1000))
+
+
+def test_suffix_and_exclusion(spark):
+    df = spark.createDataFrame([("ZHQ-HB",), ("B",), (None,), ("",)], "c string")
+    assert [r[0] for r in df.select(suffix("c", 2)).collect()] == ["HB", "B", None, ""]
+    assert [r[0] for r in df.where(excluding("c", ["B", "x"])).collect()] == ["ZHQ-HB", ""]

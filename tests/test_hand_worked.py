@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.operators import metrics, modeling
-from panelscore.plans import events, models, trends
+from panelscore.plans import events, merge, models, trends
 from panelscore.sources import files, jsonbody, parts
 from panelscore.streaming import air_stream
 
@@ -103,3 +103,12 @@ def test_power_svm_is_at_the_minimum(spark, sf001):
     assert gradient @ np.linalg.lstsq(hessian, gradient, rcond=None)[0] < 1e-6 * objective
     with pytest.raises(ValueError):
         models.polynomial_svm(spark, sf001, 0)
+
+
+def test_a_rerun_replaces_the_result_table(spark, scratch):
+    """Reading the folder gives the last result alone; the earlier one is set aside, not deleted."""
+    for value in (1, 2, 3):
+        got = merge.write_version(spark.createDataFrame([(value,)], "x int"), f"{scratch}/t")
+        assert [r.x for r in got.collect()] == [r.x for r in spark.read.parquet(f"{scratch}/t").collect()] == [value]
+    assert merge.committed_versions(spark, f"{scratch}/t") == [3]
+    assert [r.x for r in spark.read.parquet(f"{scratch}/t/_former/v=1").collect()] == [1]
