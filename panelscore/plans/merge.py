@@ -59,11 +59,11 @@ def write_version(df: DataFrame, table: str) -> DataFrame:
     spark = df.sparkSession
     name = f"{VERSION_PREFIX}{max([0, *_all_versions(spark, table)]) + 1}"
     df.write.mode("errorifexists").parquet(f"{table}/{name}")
-    former, fs = hadoop_path(spark, f"{table}/{FORMER}")
-    fs.mkdirs(former)
+    aside, fs = hadoop_path(spark, f"{table}/{FORMER}")
+    fs.mkdirs(aside)
     for old in children(spark, table):
         if old.startswith(VERSION_PREFIX) and old != name:
-            fs.rename(hadoop_path(spark, f"{table}/{old}")[0], former)
+            fs.rename(hadoop_path(spark, f"{table}/{old}")[0], hadoop_path(spark, f"{table}/{FORMER}/{old}")[0])
     return spark.read.schema(df.schema).parquet(f"{table}/{name}")
 
 
