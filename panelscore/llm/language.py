@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.llm.tables import buckets
+from panelscore.llm.tables import buckets, portions
 
 DIMENSIONS = 4096
 CENTROIDS = 4
@@ -133,7 +133,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, centroids: int = CENTRO
         share = F.when(F.col("lang") == lang, min(1.0, sample / n)).otherwise(share)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in portions(batches):
             counts = [trigram_counts(t).clip(0, 65535).astype(np.uint16).tobytes() for t in pdf["text"]]
             yield pd.DataFrame({"lang": pdf["lang"], "counts": counts})
 

@@ -45,3 +45,13 @@ def test_filters_lose_no_block():
         words = rng.permutation(source)
         want = {(k, len(np.intersect1d(s, words)) / len(s)) for k, s in enumerate(index.sets) if len(np.intersect1d(s, words)) >= index.needed[k]}
         assert {(k, share) for k, _, _, share in index.search(words, 64)} == want
+
+
+def test_similar_notices_are_told_apart(spark):
+    """Each notice gets its own label alone, also in the middle of a long text and a word or two off."""
+    filler = " ".join(f"w{i}" for i in range(90))
+    rows = [(i, f"{filler[: 40 * (i % 5)]} {notice} {filler}", label) for i, (notice, label) in enumerate(licenses.NOTICES.items())]
+    rows.append((50, "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", "lgpl"))
+    rows.append((51, list(licenses.NOTICES)[0] + " " + filler + " " + list(licenses.NOTICES)[3], "bsd,mit"))
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, label string"), phrases={}).collect()
+    assert {r.doc_id: ",".join(sorted({n.label for n in r.notices})) for r in got} == {i: label for i, _, label in rows}
