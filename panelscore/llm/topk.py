@@ -10,21 +10,18 @@ could still beat it, given the largest possible quantisation error, are scored e
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelscore.llm.tables import stored
+from panelscore.llm.blockscan import LARGEST, matrix, scan_blocks, usable_vectors
 
 TOP = 5
 #: Bits kept of each value in the slices; the rest is resolved exactly.
 SLICES = 6
-ROWS = 8192
-QUERIES = 256
 
 
 class BitSlicedIndex:
@@ -99,61 +96,34 @@ class BitSlicedIndex:
         return self.ids[rows][best], scores[best]
 
 
-def integer_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``values``, floor(256 x) of each component. Vectors that are null or hold a
-    null or non-finite component are left out."""
-    fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    values = F.transform(F.col("embedding"), lambda x: F.floor(x.cast("double") * 256).cast("long"))
-    return vectors.where(
-        F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & F.forall("embedding", fine)
-    ).select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("values"))
-
-
-def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows dealt by hash into parcels of about ``size`` vectors of one length."""
-    count = rows.groupBy(F.size("values").alias("width")).agg(F.ceil(F.count("*") / F.lit(size)).cast("int").alias("parcels"))
-
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = np.stack(pdf["values"].to_numpy()).astype(np.int64)
-        return pd.DataFrame({
-            "width": [values.shape[1]], "parcel": pdf["parcel"].iloc[:1].to_numpy(),
-            "ids": [pdf["vec_id"].to_numpy(np.int64).tobytes()], "matrix": [values.tobytes()],
-        })
+def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, largest: int = LARGEST) -> DataFrame:
+    """For each row of ``vectors`` (``vec_id``, ``embedding``) where ``is_query`` holds, the ``k`` rows of
+    the highest inner product of integer vectors, floor(256 x) of each component: ``query_id, rank,
+    vec_id, score``, ties to the smaller ``vec_id``; all rows if there are fewer.
 
-    dealt = rows.withColumn("width", F.size("values")).join(count, "width").withColumn(
-        "parcel", F.expr("cast(pmod(xxhash64(vec_id), parcels) as int)")
-    )
-    return stored(
-        dealt.groupBy("width", "parcel").applyInPandas(pack, "width int, parcel int, ids binary, matrix binary"), name
+    Vectors that are null, empty or hold a null or non-finite component take no part. A row's own
+    ``vec_id`` is no match for it. Of repeated rows of a query id the smallest vector asks;
+    repeated candidates each count. Vectors are compared with those of the same length.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
+    usable = usable_vectors(vectors)
+    rows = usable.select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"))
+    queries = (
+        usable.where(is_query).select(F.col("vec_id").cast("long").alias("query_id"), whole.alias("vector"))
+        .groupBy("query_id").agg(F.min("vector").alias("vector"))
     )
 
+    def prepare(block: pa.Table) -> BitSlicedIndex:
+        return BitSlicedIndex(block["vec_id"].to_numpy(), matrix(block["vector"], np.int64))
 
-def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, rows: int = ROWS, queries: int = QUERIES) -> DataFrame:
-    """For each row of ``vectors`` (``vec_id``, ``embedding``) where ``is_query`` holds, the ``k`` rows of
-    the highest inner product of integer vectors: ``query_id, rank, vec_id, score``, ties to the
-    smaller ``vec_id``; all rows if there are fewer.
+    def search(block: BitSlicedIndex, asked: pa.Table) -> Iterator[pa.RecordBatch]:
+        questions = asked["query_id"].to_numpy()
+        found = [block.search(int(q), v, k) for q, v in zip(questions, matrix(asked["vector"], np.int64), strict=True)]
+        ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+        owner = np.repeat(questions, [len(x) for x, _ in found])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (owner, ids, scores)], ["query_id", "vec_id", "score"])
 
-    A row's own ``vec_id`` is no match for it. Repeated rows of a query id count as one query;
-    repeated candidates each count. Vectors are compared with those of the same length.
-    """
-    usable = integer_vectors(vectors)
-    index = _packed(usable, rows, "index")
-    asked = _packed(usable.where(is_query).dropDuplicates(["vec_id"]), queries, "queries")
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for r in pdf.itertuples():
-                ids = np.frombuffer(r.ids, dtype=np.int64)
-                own = BitSlicedIndex(ids, np.frombuffer(r.matrix, dtype=np.int64).reshape(-1, r.width))
-                questions = np.frombuffer(r.asked, dtype=np.int64)
-                for q, vector in zip(questions, np.frombuffer(r.asked_matrix, dtype=np.int64).reshape(-1, r.width), strict=True):
-                    found, scores = own.search(int(q), vector, k)
-                    yield pd.DataFrame({"query_id": int(q), "vec_id": found, "score": scores})
-
-    blocks = asked.select("width", F.col("parcel").alias("part"), F.col("ids").alias("asked"), F.col("matrix").alias("asked_matrix"))
-    tasks = index.join(blocks, "width")
-    spread = max(1, math.ceil(tasks.count()))
-    found = tasks.repartition(spread, "parcel", "part").mapInPandas(search, "query_id long, vec_id long, score long")
+    found = scan_blocks(rows, queries, prepare, search, "query_id long, vec_id long, score long", largest)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

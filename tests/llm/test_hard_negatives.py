@@ -46,7 +46,8 @@ def test_ties_and_odd_rows(spark):
              (350, [float("nan"), 1.0, 1.0], 2), (400, [2.0], 1), (401, [2.0], 1), (402, [1.5], 0), (450, [0.0, 0.0, 0.0], 1)]
     rows += [rows[3], rows[3], rows[7]]
     df = spark.createDataFrame([(*r, 1, 1) for r in rows], "vec_id long, embedding array<float>, label int, rank int, block int")
-    got = sorted(map(tuple, hard_negatives.mine_hard_negatives(df, F.col("vec_id") % 50 == 0).collect()))
-    assert got == plain_negatives(rows, 50)
+    for largest in (60, 1 << 20):  # numbers in a block
+        got = sorted(map(tuple, hard_negatives.mine_hard_negatives(df, F.col("vec_id") % 50 == 0, largest=largest).collect()))
+        assert got == plain_negatives(rows, 50)
     assert (400, 401, 1, 402, 512 * 512, 512 * 384) in got
     assert hard_negatives.mine_hard_negatives(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0

@@ -58,7 +58,8 @@ def test_odd_rows(spark):
             (7, [float("nan"), 1.0]), (8, [float("inf"), 1.0]), (20, [0.0, 0.0]), (40, [1.0]), (60, [3.0, -1.0])]
     df = spark.createDataFrame([(i, v, 1, 1, 1) for i, v in rows], "vec_id long, embedding array<float>, score int, block int, width int")
     want = {q: found for q, found in _plain(rows, 20, 3).items() if found}
-    assert _found(neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=3)) == want
+    for largest in (2, 6, 1 << 20):  # numbers in a block
+        assert _found(neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=3, largest=largest)) == want
     again = df.union(df.where("vec_id = 60")).union(df.where("vec_id = 3")).union(df.withColumn("vec_id", F.lit(None).cast("long")))
     got = _found(neighbours.nearest_neighbours(again, F.col("vec_id") % 20 == 0, k=9))
     assert [i for i, _ in got[60]] == [0, 1, 2, 3, 3] and [i for i, _ in got[0]] == [1, 2, 60, 60, 3, 3]

@@ -40,6 +40,6 @@ def test_odd_rows(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.0]), (2, [1.0, 2.0]), (50, [-1.0, 0.5]), (51, None), (52, []),
             (53, [1.0, None]), (54, [float("nan"), 1.0]), (55, [float("inf"), 1.0]), (100, [0.0, 0.0]), (150, [1.0])]
     df = spark.createDataFrame([(i, v, 1, 1) for i, v in rows], "vec_id long, embedding array<float>, score int, values int")
-    got = topk.top_matches(df, F.col("vec_id") % 50 == 0, rows=3, queries=2)
+    got = topk.top_matches(df, F.col("vec_id") % 50 == 0, largest=6)
     assert sorted(map(tuple, got.collect())) == _plain(rows, 50, 5)
     assert topk.top_matches(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
