@@ -6,12 +6,14 @@ in which every direction counts alike, so that what a passage shares with all ot
 little. Passages near a benchmark item by cosine are candidates. A candidate is a leak if the
 longest common subsequence of words covers most of the item, or a good part of it together
 with the item's answer, its last sentence. This also finds items whose wording was edited.
+Items of a few words say too little for that; they are found as whole phrases.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.llm.wordhash import PLAIN_WORDS, hash_words, hashed_texts
+from panelscore.llm.wordhash import PLAIN_WORDS, hash_words, hashed_texts, mix
 
 PLACES_BITS = 12
 RANK, EXTRA = 64, 16
@@ -30,10 +32,12 @@ MIN_COSINE = 0.4
 SLACK = 2 * CELL
 #: Least share of an item's words in a common subsequence; the second holds with the answer.
 MIN_SHARE, MIN_SHARE_ANSWERED, MIN_ANSWER = 0.75, 0.6, 0.9
-#: Items with fewer words are too common to be called leaked.
+#: Items with fewer words must stand in a text as a whole phrase.
 MIN_WORDS = 8
-#: Items searched for at a time.
-ITEMS = 20_000
+#: Items searched for at a time, and characters of these from which on no more are added.
+ITEMS, ITEM_CHARS = 20_000, 10_000_000
+#: Windows of texts, and windows of items, compared at a time.
+_BLOCK = 4096
 _SLICES = 16
 _CHUNK = 200_000
 
@@ -179,11 +183,11 @@ class Item(NamedTuple):
 
 
 def benchmark_items(rows: Iterable[tuple[int, str | None]]) -> list[Item]:
-    """Items with their words and their answer's; those too short to judge are left out."""
+    """Items with their words and their answer's; those without words are left out."""
     out = []
     for item_id, text in rows:
         words = hash_words((text or "").encode(), PLAIN_WORDS)
-        if item_id is not None and len(words) >= MIN_WORDS:
+        if item_id is not None and len(words):
             last = [s for s in re.split(r"[.!?\n]+", text) if len(hash_words(s.encode(), PLAIN_WORDS))][-1]
             out.append(Item(int(item_id), words, hash_words(last.encode(), PLAIN_WORDS)))
     return out
@@ -196,11 +200,40 @@ class Leak(NamedTuple):
     start: int
 
 
+def _phrase_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` consecutive words."""
+    keys = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
+    for i in range(size):
+        keys = mix(keys + words[i : i + len(keys)])
+    return keys
+
+
+class PhraseFinder:
+    """Finds items in texts where all their words stand one after the other."""
+
+    def __init__(self, items: Iterable[Item]):
+        self.items: dict[int, dict[int, list[int]]] = {}
+        for item in items:
+            size = len(item.words)
+            self.items.setdefault(size, {}).setdefault(int(_phrase_keys(item.words, size)[0]), []).append(item.item_id)
+        self.keys = {size: np.array(list(held), dtype=np.uint64) for size, held in self.items.items()}
+
+    def find(self, words: np.ndarray) -> Iterator[Leak]:
+        """Each item in the text, at its first place."""
+        for size, wanted in self.keys.items():
+            keys = _phrase_keys(words, size)
+            at = np.flatnonzero(np.isin(keys, wanted))
+            for key, first in zip(*np.unique(keys[at], return_index=True), strict=True):
+                for item_id in self.items[size][int(key)]:
+                    yield Leak(item_id, 1.0, True, int(at[first]))
+
+
 class LeakFinder:
     """Finds leaked items in texts."""
 
     def __init__(self, space: LatentSpace, items: Sequence[Item]):
-        self.space, self.items = space, items
+        self.space, self.phrases = space, PhraseFinder(i for i in items if len(i.words) < MIN_WORDS)
+        self.items = items = [i for i in items if len(i.words) >= MIN_WORDS]
         if items:
             self.vectors, self.owner, self.offset = space.windows([i.words for i in items])
             self.sizes = np.array([len(i.words) for i in items])
@@ -210,14 +243,15 @@ class LeakFinder:
     def find(self, texts: Iterable[str | None]) -> Iterator[list[Leak]]:
         """The leaks of each text, best place per item."""
         for part in _chunks(texts):
-            found: list[dict[int, Leak]] = [{} for _ in part]
+            found = [{leak.item_id: leak for leak in self.phrases.find(words)} for words in part]
             if self.items:
                 vectors, owner, first = self.space.windows(part)
                 begin = np.cumsum([0, *map(len, part)])
                 places = _places(np.concatenate(part))
-                for at in range(0, len(vectors), 4096):
-                    w, v = np.nonzero(vectors[at : at + 4096] @ self.vectors.T >= MIN_COSINE)
-                    tried = np.column_stack([owner[at + w], self.owner[v], first[at + w] - self.offset[v]])
+                for at, to in product(range(0, len(vectors), _BLOCK), range(0, len(self.vectors), _BLOCK)):
+                    w, v = np.nonzero(vectors[at : at + _BLOCK] @ self.vectors[to : to + _BLOCK].T >= MIN_COSINE)
+                    w, v = w + at, v + to
+                    tried = np.column_stack([owner[w], self.owner[v], first[w] - self.offset[v]])
                     for text, item, place in np.unique(self._promising(tried, begin, places), axis=0).tolist():
                         leak = self._compare(part[text], self.items[item], place)
                         if leak and leak.share > found[text].get(leak.item_id, leak._replace(share=0)).share:
@@ -251,22 +285,24 @@ class LeakFinder:
 
 
 def _finders(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None) -> Iterator:
-    """One shared set of items and space after the other, at most ``ITEMS`` items each."""
+    """One shared set of items and space after the other, each bounded by ``ITEMS`` and ``ITEM_CHARS``."""
     space = space or fit_latent_space(docs)
-    held = []
+    held, size = [], 0
     for r in benchmark.select("item_id", "text").toLocalIterator():
         held.append((r.item_id, r.text))
-        if len(held) == ITEMS:
+        size += len(r.text or "")
+        if len(held) == ITEMS or size >= ITEM_CHARS:
             yield docs.sparkSession.sparkContext.broadcast((space, benchmark_items(held)))
-            held = []
+            held, size = [], 0
     yield docs.sparkSession.sparkContext.broadcast((space, benchmark_items(held)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None) -> DataFrame:
     """``doc_id, item_id, share, answered, start`` for each item of ``benchmark`` (``item_id``,
     ``text``) found in a row of ``docs`` (``doc_id``, ``text``); ``start`` is the word from which the
-    text was compared. Null, empty and clean texts have no row. Items that are null or have fewer
-    than ``MIN_WORDS`` words are not searched for. Repeated rows each have theirs."""
+    text was compared. Null, empty and clean texts have no row. Items of fewer than ``MIN_WORDS``
+    words are found as whole phrases, even a single common word, so leave out of ``benchmark`` what
+    gives nothing away. Items without id or words are not searched for. Repeated rows each have theirs."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     results = []
     for shared in _finders(docs, benchmark, space):

@@ -59,13 +59,13 @@ def _compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton], list
     )
 
 
-def _longest(machine: Automaton, data: bytes) -> int:
-    """The length of the longest match at the start of ``data``; -1 without one."""
+def _longest(machine: Automaton, data: bytes, places: range) -> int:
+    """The length of the longest match that reads ``data`` at ``places`` in their order; -1 without one."""
     state, classes, best = machine.start, machine.classes, -1
-    for i, b in enumerate(data):
-        state = machine.moves[state + classes[b]]
+    for length, at in enumerate(places, 1):
+        state = machine.moves[state + classes[data[at]]]
         if state >= machine.accepting:
-            best = i + 1
+            best = length
         elif state == machine.dead:
             break
     return best
@@ -84,11 +84,11 @@ def find_secrets(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[Span
             for k in joint.rules[state]:
                 if at < done[k]:
                     continue
-                length = _longest(before[k], data[done[k] : at + 1][::-1])
+                length = _longest(before[k], data, range(at, done[k] - 1, -1))
                 if length < 0:
                     continue
                 start = at + 1 - length
-                done[k] = start + _longest(after[k], data[start:])
+                done[k] = start + _longest(after[k], data, range(start, len(data)))
                 if done[k] - at >= rules[k].tail:
                     found.append((start, k, done[k]))
     return [Span(rules[k].kind, start, end) for start, k, end in sorted(found)]

@@ -60,7 +60,26 @@ def test_whole_table(spark, sf001):
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, ""), (None, "a b c d e f g h i"), (2, "x")], "doc_id long, text string")
     items = spark.createDataFrame([(1, None), (2, ""), (3, "a b c d e f g h i"), (4, "x"), (None, "x y z")], "item_id long, text string")
-    assert [(r.doc_id, r.item_id) for r in d.find_leaks(docs, items).collect()] == [(None, 3)]
+    assert sorted((r.doc_id or 0, r.item_id) for r in d.find_leaks(docs, items).collect()) == [(0, 3), (2, 4)]
     assert d.find_leaks(docs, items.limit(0)).count() == 0
     assert d.find_leaks(docs.limit(0), items).count() == 0
-    assert d.without_leaks(docs, items).count() == 3
+    assert d.without_leaks(docs, items).count() == 2
+
+
+def test_short_items_are_whole_phrases(spark):
+    rng = random.Random(3)
+    draw = lambda n: " ".join(rng.choice("abcde") for _ in range(n))
+    texts, phrases = [draw(rng.randrange(12)) for _ in range(200)], [draw(n) for n in range(1, 8) for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(phrases)), "item_id long, text string")
+    want = sorted((i, k) for i, t in enumerate(texts) for k, p in enumerate(phrases) if f" {p} " in f" {t} ")
+    assert sorted((r.doc_id, r.item_id) for r in d.find_leaks(docs, items).collect()) == want
+
+
+def test_blocks_change_nothing(spark, sf001, monkeypatch):
+    docs = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").limit(2000).collect()]
+    items = d.benchmark_items((r.item_id, r.text) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect())
+    space = d.fit_latent_space(spark.read.parquet(f"{sf001}/documents.parquet"))
+    whole = list(d.LeakFinder(space, items).find(docs))
+    monkeypatch.setattr(d, "_BLOCK", 37)
+    assert any(whole) and list(d.LeakFinder(space, items).find(docs)) == whole
