@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.llm.tables import buckets
+from panelscore.llm.tables import text_buckets
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
@@ -83,7 +83,7 @@ def encode_documents(
     as little-endian unsigned 32-bit integers) into the values of ``schema``; the result has
     ``doc_id`` and these. A null or empty text has no ids. Repeated rows each get a row."""
     spark: SparkSession = docs.sparkSession
-    n = buckets(spark)
+    n = text_buckets(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn(
         "block", F.expr(f"cast(pmod(xxhash64(doc_id, substring(text, 1, 64)), {n}) as int)")
     )

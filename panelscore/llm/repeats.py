@@ -13,7 +13,8 @@ anchor stands for a run of consecutive strings.
    bytes share a bucket, so no run of equal suffixes crosses a boundary. Each bucket sorts its
    strings by place relative to the anchor and content, and all but the first of equal strings
    are repeats. A piece with very many surroundings has its strings sent one by one, with all
-   their bytes as the leading ones, so that it spreads over buckets.
+   their bytes as the leading ones, so that it spreads over buckets. Of equal ones among these,
+   each block of documents sends only its first, so a common passage costs one row per block.
 3. The found runs return to their documents.
 """
 
@@ -27,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.llm.tables import buckets, portions, stored
+from panelscore.llm.tables import portions, stored, text_buckets
 from panelscore.llm.wordhash import PIECE, byte_sums, mix
 
 LENGTH = 100
@@ -88,6 +89,28 @@ def _bytes(text: object) -> bytes:
     return text.encode() if isinstance(text, str) else b""
 
 
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Runs of repeated strings, with those that touch or overlap made one."""
+    runs = np.sort(runs, order=["doc", "text", "start"])
+    new = np.ones(len(runs), dtype=bool)
+    new[1:] = (runs["doc"][1:] != runs["doc"][:-1]) | (runs["text"][1:] != runs["text"][:-1]) | (runs["start"][1:] > runs["end"][:-1])
+    heads = np.flatnonzero(new)
+    joined = runs[heads]
+    joined["end"] = runs["end"][np.append(heads[1:], len(runs)) - 1]
+    return joined
+
+
+def _first_strings(strings: Iterator[tuple[bytes, tuple[int, int, int]]]) -> tuple[dict[bytes, tuple], list[tuple]]:
+    """The first place (document, text, start) of each string, and all other places."""
+    first, others = {}, []
+    for string, place in strings:
+        known = first.setdefault(string, place)
+        if known is not place:
+            first[string] = min(known, place)
+            others.append(max(known, place))
+    return first, others
+
+
 def _found_runs(docs: DataFrame, n: int, length: int, gram: int, spread: int) -> DataFrame:
     """Runs of repeated strings, and the anchors whose bytes must be compared, packed by the
     block of their document."""
@@ -206,20 +229,34 @@ def _compared_suffixes(docs: DataFrame, runs: DataFrame, n: int, length: int, gr
     """Repeats among the strings of pieces with several surroundings, packed like ``runs``."""
 
     def suffixes(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        """The suffixes to sort, and a row without suffix for the repeats found on the way."""
         known, out, seen = _Runs(found), [], set()
-        for doc, text in zip(texts["id"], texts["text"], strict=True):
-            data = _bytes(text)
-            if (key := (doc, data)) in seen:
-                continue
-            for r in (mine := known.of(doc, data)):
-                start, end, at = int(r["start"]), int(r["end"]), int(r["anchor"])
-                if r["kind"] == _OPEN:
-                    out.append((data[at : at + gram], doc, zlib.crc32(data), start, at - start, data[start:end]))
-                else:
-                    out += [(data[p : p + length], doc, zlib.crc32(data), p, 0, data[p : p + length]) for p in range(start, end - length + 1)]
-            if len(mine):
-                seen.add(key)
-        return pd.DataFrame(out, columns=["suffix", "doc", "text", "start", "lead", "bytes"])
+
+        def single_strings() -> Iterator[tuple[bytes, tuple[int, int, int]]]:
+            for doc, text in zip(texts["id"], texts["text"], strict=True):
+                data = _bytes(text)
+                if (key := (doc, data)) in seen:
+                    continue
+                crc = zlib.crc32(data)
+                for r in (mine := known.of(doc, data)):
+                    start, end, at = int(r["start"]), int(r["end"]), int(r["anchor"])
+                    if r["kind"] == _OPEN:
+                        out.append((data[at : at + gram], doc, crc, start, at - start, data[start:end]))
+                    else:
+                        yield from ((data[p : p + length], (doc, crc, p)) for p in range(start, end - length + 1))
+                if len(mine):
+                    seen.add(key)
+
+        first, others = _first_strings(single_strings())
+        out += [(string, *place, 0, string) for string, place in first.items()]
+        if others:
+            runs = np.zeros(len(others), dtype=_RUN)
+            runs["doc"], runs["text"], runs["start"] = np.array(others, dtype=np.int64).T
+            runs["end"] = runs["start"] + length
+            out.append((None, 0, 0, 0, 0, _joined(runs).tobytes()))
+        return pd.DataFrame(out, columns=["suffix", "doc", "text", "start", "lead", "bytes"]).assign(
+            block=texts["block"].iloc[0] if len(texts) else 0
+        )
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = [b for b in batches if len(b)]
@@ -255,22 +292,20 @@ def _compared_suffixes(docs: DataFrame, runs: DataFrame, n: int, length: int, gr
         out = np.zeros(len(found), dtype=_RUN)
         out["doc"], out["text"] = pdf["doc"].to_numpy()[found[:, 0]], pdf["text"].to_numpy()[found[:, 0]]
         out["start"], out["end"] = found[:, 1], found[:, 1] + length
-        out = np.sort(out, order=["doc", "text", "start"])
-        new = np.ones(len(out), dtype=bool)  # join consecutive strings to runs
-        new[1:] = (out["doc"][1:] != out["doc"][:-1]) | (out["text"][1:] != out["text"][:-1]) | (out["start"][1:] > out["end"][:-1])
-        heads = np.flatnonzero(new)
-        joined = out[heads]
-        joined["end"] = out["end"][np.append(heads[1:], len(out)) - 1]
+        joined = _joined(out)
         block = _block(joined, n)
         for k in np.unique(block):
             yield pd.DataFrame({"block": [int(k)], "runs": [joined[block == k].tobytes()]})
 
-    schema = "suffix binary, doc long, text long, start long, lead int, bytes binary"
+    schema = "suffix binary, doc long, text long, start long, lead int, bytes binary, block int"
     open_runs = runs.where("open")
     rows = stored(
         docs.groupBy("block").cogroup(open_runs.groupBy("block")).applyInPandas(suffixes, schema), "suffixes"
     )
-    return rows.repartitionByRange(n, "suffix").mapInPandas(sort, "block int, runs binary")
+    compared = rows.where("suffix is not null").drop("block").repartitionByRange(n, "suffix")
+    return compared.mapInPandas(sort, "block int, runs binary").union(
+        rows.where("suffix is null").select("block", F.col("bytes").alias("runs"))
+    )
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, spread: int = SPREAD) -> DataFrame:
@@ -282,7 +317,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, spre
     ``doc_id`` are ordered by a checksum of their texts; rows equal in both are one document,
     and each gets its result. Null and empty texts have no bytes.
     """
-    n = buckets(docs.sparkSession)
+    n = text_buckets(docs)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn(
         "id", F.coalesce("doc_id", F.lit(int(_LAST)))
     )

@@ -25,6 +25,17 @@ def buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+#: Bytes of text that one part of an exchange should hold at most.
+PART_BYTES = 128 << 20
+
+
+def text_buckets(docs: DataFrame) -> int:
+    """How many parts an exchange of all texts should have: as the session sizes them, and more
+    where a part would exceed ``PART_BYTES``."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(buckets(docs.sparkSession), -(-size // PART_BYTES))
+
+
 def portions(batches: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
     """The batches in smaller parts, which bounds what a task derives from them at a time."""
     for pdf in batches:

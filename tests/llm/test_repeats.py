@@ -40,6 +40,17 @@ def test_equals_all_strings(spark, spread):
     assert _got(repeats.remove_repeats(df, spread=spread)) == _plain(rows)
 
 
+def test_common_passage_is_sent_once_per_block(spark):
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = word(160)
+    rows = [(i, word(60) + passage + word(60)) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert _got(repeats.remove_repeats(df, spread=100)) == _plain(rows)
+    first, others = repeats._first_strings((s, (d, 0, 0)) for s, d in [(b"x", 3), (b"y", 2), (b"x", 1), (b"x", 2)])
+    assert first == {b"x": (1, 0, 0), b"y": (2, 0, 0)} and sorted(others) == [(2, 0, 0), (3, 0, 0)]
+
+
 def test_long_texts_in_pieces(monkeypatch):
     import numpy as np
 
