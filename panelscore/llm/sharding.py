@@ -3,8 +3,9 @@
 Documents with equal texts stay together, so groups are indivisible. A partial partition
 holds one sum per shard. Differencing repeatedly takes the two partial partitions with the
 largest spread and adds them in opposite order, largest to smallest, until one is left. Each
-task does this for its own groups; only the resulting sums, one row per task and shard, go
-to the driver, which combines them in the same way.
+task does this for its own groups, batch by batch, with its sums so far as one more partial
+partition; only the resulting sums, one row per task and shard, go to the driver, which combines
+them in the same way.
 
 A group larger than an even share can't be balanced: such groups, fewer than there are
 shards, get a shard of their own first.
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelscore.llm.tables import stored
+from panelscore.llm.tables import buckets, stored
 
 SHARDS = 24
 
@@ -58,10 +59,14 @@ def _spread(groups: DataFrame, shards: int) -> DataFrame:
     """``key, part, bin, bytes``: each task's own differencing of its groups."""
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [b for b in batches if len(b)]
-        if held:
-            pdf = pd.concat(held, ignore_index=True)
-            yield pdf.assign(bin=[p[0] for p in differencing([(int(x),) for x in pdf["bytes"]], shards)])
+        sums = [0] * shards
+        for pdf in batches:
+            sizes = pdf["bytes"].tolist()
+            old, *new = differencing([sums, *((x,) for x in sizes)], shards)
+            bins = [old.index(place) for (place,) in new]  # the former sums keep their places
+            for place, size in zip(bins, sizes, strict=True):
+                sums[place] += size
+            yield pdf.assign(bin=bins)
 
     return groups.mapInPandas(combine, "key binary, bytes long, bin int").withColumn("part", F.spark_partition_id())
 
@@ -111,7 +116,10 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     lone = spark.createDataFrame([(bytearray(k), s) for k, s in alone], "key binary, shard int")
     chosen = parts.join(places, ["part", "bin"]).select("key", "shard").union(lone)
     placed = stored(
-        rows.join(chosen, "key").select("doc_id", "size", "text_crc32", "shard").withColumn("run", F.spark_partition_id()),
+        # Rows are numbered in runs dealt by id, so those of a very common text spread.
+        rows.join(chosen, "key").select("doc_id", "size", "text_crc32", "shard").withColumn(
+            "run", F.pmod(F.xxhash64("doc_id"), F.lit(buckets(docs.sparkSession)))
+        ),
         "placed",
     )
     counts = placed.groupBy("shard", "run").agg(F.count("*").alias("n"))

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import defaultdict
 
@@ -16,6 +17,19 @@ def test_differencing_is_tight():
     assert sharding.differencing([], 3) == []
 
 
+def test_batches_of_groups(spark):
+    rng = random.Random(4)
+    rows = [(i, "x" * rng.randrange(1, 3000) + str(i)) for i in range(3000)]
+    before = spark.conf.get(name := "spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set(name, 50)
+    try:
+        got = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 7).collect()
+    finally:
+        spark.conf.set(name, before)
+    sums = _check(rows, got, 7)
+    assert max(sums) - min(sums) <= 0.001 * sum(sums)
+
+
 def _check(rows, got, shards):
     want = sorted((d if d is not None else -1, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for d, t in rows)
     assert sorted((r.doc_id if r.doc_id is not None else -1, r.size, r.text_crc32) for r in got) == want
