@@ -23,16 +23,25 @@ RULES = (
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 )
-#: One of these is enough to block.
+#: One of these is enough to block: words that hardly occur in other addresses.
 STRICT_TERMS = (
-    "adult", "casino", "jackpot", "malware", "phishing", "porn", "sexcam", "spam", "viagra", "warez", "xxx",
+    "bestiality", "blowjob", "bukkake", "camgirl", "camgirls", "camsex", "casino", "casinos", "cialis",
+    "creampie", "cumshot", "erotik", "escorts", "gangbang", "hentai", "jackpot", "levitra", "milf", "milfs",
+    "nudes", "porn", "porno", "pornos", "pornstar", "sexcam", "sexcams", "sexshop", "sexvideo", "sexvideos",
+    "upskirt", "viagra", "warez", "xxx",
 )
-#: These block only together.
+#: These have harmless uses and block only together.
 SOFT_TERMS = (
-    "ads", "bet", "bets", "bonus", "cheap", "crack", "dating", "discount", "free", "keygen", "loan",
-    "pills", "poker", "replica", "slots", "torrent", "track", "win",
+    "adult", "bet", "bets", "betting", "bingo", "bonus", "bonuses", "cams", "cheap", "cheats", "clickbait",
+    "crack", "cracked", "dating", "discount", "download-now", "escort", "farm", "fetish", "followers",
+    "gambling", "giveaway", "hack", "hookup", "hot", "keygen", "kredit", "lingerie", "loan", "loans",
+    "lottery", "malware", "naked", "nude", "nulled", "payday", "pharmacy", "phishing", "pills", "poker",
+    "prescription", "replica", "rolex", "roulette", "serial", "sex", "sexy", "singles", "slots", "spam",
+    "swingers", "teen", "teens", "torrent", "torrents", "wetten",
 )
 MIN_SOFT = 2
+#: Most terms that a vocabulary table may hold.
+MAX_TERMS = 1_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -58,20 +67,35 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return choice
 
 
+def read_vocabulary(terms: DataFrame) -> tuple[list[str], list[str]]:
+    """The strict and the soft terms of a table with the columns ``term`` and ``strict`` (boolean; null:
+    soft), in lower case. Null and blank terms are left out; a term listed as both is strict. Every
+    task holds the vocabulary, so more than ``MAX_TERMS`` terms are an error."""
+    term = F.lower(F.trim("term"))
+    rows = (
+        terms.select(term.alias("term"), F.coalesce("strict", F.lit(False)).alias("strict")).where("term <> ''")
+        .groupBy("term").agg(F.max("strict").alias("strict")).orderBy("term").limit(MAX_TERMS + 1).collect()
+    )
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"the vocabulary has more than {MAX_TERMS} terms")
+    return [r.term for r in rows if r.strict], [r.term for r in rows if not r.strict]
+
+
 @lru_cache(maxsize=4)
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for terms, weight in ((soft, 0), (strict, 1)):
         for term in terms:
             found.add_word(term, (term, weight))
-    found.make_automaton()
+    if len(found):
+        found.make_automaton()
     return found
 
 
 def term_hits(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
     """How many distinct strict and soft terms stand alone in ``url`` (in lower case)."""
-    hits = set()
-    for end, (term, weight) in _automaton(strict, soft).iter(url):
+    hits, automaton = set(), _automaton(strict, soft)
+    for end, (term, weight) in automaton.iter(url) if len(automaton) else ():
         start = end - len(term) + 1
         if not url[max(0, start - 1) : start].isalnum() and not url[end + 1 : end + 2].isalnum():
             hits.add((term, weight))
