@@ -25,19 +25,19 @@ RULES = (
 )
 #: One of these is enough to block: words that hardly occur in other addresses.
 STRICT_TERMS = (
-    "bestiality", "blowjob", "bukkake", "camgirl", "camgirls", "camsex", "casino", "casinos", "cialis",
+    "adult", "bestiality", "blowjob", "bukkake", "camgirl", "camgirls", "camsex", "casino", "casinos", "cialis",
     "creampie", "cumshot", "erotik", "escorts", "gangbang", "hentai", "jackpot", "levitra", "milf", "milfs",
     "nudes", "porn", "porno", "pornos", "pornstar", "sexcam", "sexcams", "sexshop", "sexvideo", "sexvideos",
     "upskirt", "viagra", "warez", "xxx",
 )
 #: These have harmless uses and block only together.
 SOFT_TERMS = (
-    "adult", "bet", "bets", "betting", "bingo", "bonus", "bonuses", "cams", "cheap", "cheats", "clickbait",
-    "crack", "cracked", "dating", "discount", "download-now", "escort", "farm", "fetish", "followers",
+    "ads", "bet", "bets", "betting", "bingo", "bonus", "bonuses", "cams", "cheap", "cheats", "clickbait",
+    "crack", "cracked", "dating", "discount", "download-now", "escort", "farm", "fetish", "followers", "free",
     "gambling", "giveaway", "hack", "hookup", "hot", "keygen", "kredit", "lingerie", "loan", "loans",
     "lottery", "malware", "naked", "nude", "nulled", "payday", "pharmacy", "phishing", "pills", "poker",
     "prescription", "replica", "rolex", "roulette", "serial", "sex", "sexy", "singles", "slots", "spam",
-    "swingers", "teen", "teens", "torrent", "torrents", "wetten",
+    "swingers", "teen", "teens", "torrent", "torrents", "track", "wetten",
 )
 MIN_SOFT = 2
 #: Most terms that a vocabulary table may hold.
