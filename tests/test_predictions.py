@@ -82,3 +82,10 @@ def test_comparison_repeats_the_single_metrics(spark, sf001, scratch):
     r2 = models.regression_r_squared(spark, sf001).first()
     assert table["linear_regression", "r_squared"] == (pytest.approx(r2.r_squared), r2.n_test)
     assert len(table) == 7 and all(n > 0 for _, n in table.values())
+
+
+def test_comparison_reports_the_forest_of_the_single_job(spark, sf001, scratch):
+    table = {(r.model, r.metric): (r.value, r.n_test) for r in models.model_comparison(spark, sf001, f"{scratch}/c").collect()}
+    found = models.random_forest(spark, sf001).collect()
+    share = sum(r.prediction == r.label for r in found) / len(found)
+    assert table["random_forest", "accuracy"] == (pytest.approx(share), len(found))
