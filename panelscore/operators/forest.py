@@ -1,4 +1,4 @@
-"""Random forest of trees without a depth limit, for two classes, grown on DataFrames.
+"""Random forests and single trees without a depth limit, for two classes, grown on DataFrames.
 
 Feature values become codes of at most 256 bins. Nodes with more than ``cell_rows`` rows are split
 level by level from histograms that every partition counts and a grouped job adds up. As soon as a
@@ -43,6 +43,18 @@ def bootstrap_weights(keys: np.ndarray, tree: int) -> np.ndarray:
     return np.searchsorted(POISSON, ((h ^ (h >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53).astype(np.uint8)
 
 
+def every_row_once(keys: np.ndarray, tree: int) -> np.ndarray:
+    """The weights of a tree that is fitted on all rows as they are."""
+    return np.ones(len(keys), np.uint8)
+
+
+def features_to_try(rng: np.random.Generator, n_nodes: int, d: int, n_tried: int) -> np.ndarray:
+    """Random features for each node, or all in their order: of equally good splits, the first is taken."""
+    if n_tried == d:
+        return np.tile(np.arange(d), (n_nodes, 1))
+    return rng.random((n_nodes, d)).argsort(axis=1)[:, :n_tried]
+
+
 def descend(nodes: np.ndarray, codes: np.ndarray, start: int) -> np.ndarray:
     """The unsplit node that each row reaches from the node ``start``."""
     at = np.full(len(codes), start)
@@ -63,7 +75,7 @@ def gini_gain(n_left, bad_left, n, bad):
 
 def grow(codes: np.ndarray, label: np.ndarray, weight: np.ndarray, n_tried: int, rng: np.random.Generator) -> np.ndarray:
     """Grow a whole tree on rows with weights under 128, all nodes of a level at once. Each node tries
-    ``n_tried`` random features and stays a leaf when none of them lowers its impurity."""
+    ``n_tried`` features and stays a leaf when none of them lowers its impurity."""
     d = codes.shape[1]
     tail = weight.astype(np.int64) << 1 | label
     rows, at = np.arange(len(codes)), np.zeros(len(codes), np.int64)
@@ -73,7 +85,7 @@ def grow(codes: np.ndarray, label: np.ndarray, weight: np.ndarray, n_tried: int,
         bad = np.bincount(at, weight[rows] * label[rows], n_nodes)
         level = np.zeros(n_nodes, NODE)
         level["feature"], level["share"] = LEAF, bad / n
-        tried = rng.random((n_nodes, d)).argsort(axis=1)[:, :n_tried]
+        tried = features_to_try(rng, n_nodes, d, n_tried)
         mixed = (bad > 0) & (bad < n)
         rows, at = rows[mixed[at]], at[mixed[at]]
         n_before, bad_before = np.cumsum(n * mixed) - n * mixed, np.cumsum(bad * mixed) - bad * mixed
@@ -158,7 +170,7 @@ def _by_node(at: np.ndarray, rows: np.ndarray):
     return pd.DataFrame({"node": found, "rows": [p.tobytes() for p in np.split(rows[order], starts[1:])] if len(found) else []})
 
 
-def _split_large(blocks: DataFrame, nodes: np.ndarray, tried: dict[int, np.ndarray], n_trees: int, d: int) -> list:
+def _split_large(blocks: DataFrame, nodes: np.ndarray, tried: dict[int, np.ndarray], n_trees: int, d: int, weights) -> list:
     """The best split of each node in ``tried`` among its features there."""
     large = np.array(sorted(tried))
     features = np.array([tried[m] for m in large])
@@ -171,7 +183,7 @@ def _split_large(blocks: DataFrame, nodes: np.ndarray, tried: dict[int, np.ndarr
 
         codes, label, key = _read(batches, d)
         for tree in range(n_trees):
-            weight = bootstrap_weights(key, tree)
+            weight = weights(key, tree)
             rows = np.flatnonzero(weight)
             at = rank[descend(nodes, codes[rows], tree)]
             rows, at = rows[at >= 0], at[at >= 0]
@@ -269,9 +281,19 @@ def _groups(df: DataFrame, nodes: np.ndarray) -> int:
     return max(1, min(int((nodes["feature"] == CELL).sum()), 4 * _tasks(df)))
 
 
+def fit_tree(train: DataFrame, seed: int = 5, cell_rows: int = CELL_ROWS) -> Forest:
+    """Fit one tree on ``features`` and ``label`` (0 or 1): all rows as they are, and all features at every node."""
+    return _fit(train, 1, seed, cell_rows, every_row_once, lambda d: d)
+
+
 def fit(train: DataFrame, n_trees: int = 100, seed: int = 5, cell_rows: int = CELL_ROWS) -> Forest:
     """Fit a forest on ``features`` and ``label`` (0 or 1); every node tries the square root of the number
     of features, rounded up. ``row_id`` and the features seed a row's bootstrap weights."""
+    return _fit(train, n_trees, seed, cell_rows, bootstrap_weights, lambda d: math.ceil(math.sqrt(d)))
+
+
+def _fit(train: DataFrame, n_trees: int, seed: int, cell_rows: int, weights, tries) -> Forest:
+    """``weights`` gives the rows' weights in a tree, ``tries`` the number of features tried out of all."""
     data = train.select(
         F.col("features").alias("x"), F.col("label").alias("y"), F.xxhash64(F.lit(seed), "row_id", "features").alias("key")
     ).repartition(_tasks(train)).persist()
@@ -281,7 +303,7 @@ def fit(train: DataFrame, n_trees: int = 100, seed: int = 5, cell_rows: int = CE
         if not n:
             raise ValueError("there are no rows to train on")
         d = len(data.first()["x"])
-        n_tried = math.ceil(math.sqrt(d))
+        n_tried = tries(d)
         cuts = cut_points(data, d)
         blocks = _blocks(data, cuts).persist()
         rng = np.random.default_rng(seed)
@@ -289,9 +311,9 @@ def fit(train: DataFrame, n_trees: int = 100, seed: int = 5, cell_rows: int = CE
         nodes["feature"] = CELL
         large = list(range(n_trees)) if n > cell_rows else []
         while large:
-            tried = {m: rng.permutation(d)[:n_tried] for m in large}
+            tried = {m: np.arange(d) if n_tried == d else rng.permutation(d)[:n_tried] for m in large}
             large, children = [], []
-            for r in _split_large(blocks, nodes, tried, n_trees, d):
+            for r in _split_large(blocks, nodes, tried, n_trees, d, weights):
                 left = len(nodes) + len(children)
                 nodes[r["node"]] = r["feature"], r["cut"], left if r["feature"] >= 0 else 0, r["share"]
                 if r["feature"] >= 0:
@@ -302,7 +324,7 @@ def fit(train: DataFrame, n_trees: int = 100, seed: int = 5, cell_rows: int = CE
         def gather(batches):
             codes, label, key = _read(batches, d)
             for tree in range(n_trees):
-                weight = bootstrap_weights(key, tree)
+                weight = weights(key, tree)
                 rows = np.flatnonzero(weight)
                 at = descend(nodes, codes[rows], tree)
                 rows, at = rows[nodes["feature"][at] == CELL], at[nodes["feature"][at] == CELL]

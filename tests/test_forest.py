@@ -24,7 +24,8 @@ def noise(x, rng):
     return rng.random() > 0.5
 
 
-def test_passes_do_not_follow_the_depth_of_the_trees(spark):
+@pytest.mark.parametrize("fit", ["fit_forest", "fit_tree"])
+def test_passes_do_not_follow_the_depth_of_the_trees(spark, fit):
     """Labels that are noise need trees many times as deep and large, but no more jobs."""
     from panelscore.plans import models
 
@@ -32,9 +33,9 @@ def test_passes_do_not_follow_the_depth_of_the_trees(spark):
     for label in (planted, noise):
         train = rows_of(spark, label).cache()
         train.count()
-        spark.sparkContext.setJobGroup(f"forest-{label.__name__}", "")
-        models.fit_forest(train)
-        jobs[label] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest-{label.__name__}"))
+        spark.sparkContext.setJobGroup(f"{fit}-{label.__name__}", "")
+        getattr(models, fit)(train)
+        jobs[label] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{fit}-{label.__name__}"))
         spark.sparkContext.setJobGroup("rest", "")
     assert jobs[planted] == jobs[noise] > 0
 
@@ -54,6 +55,14 @@ def test_large_nodes_are_split_before_small_ones_are_finished(spark, cell_rows):
     assert all(p == (share > 0.5) for p, _, share in found[0].values())
 
 
+@pytest.mark.parametrize("cell_rows", [20, 1000])
+def test_a_single_tree_knows_every_row_it_was_fitted_on(spark, cell_rows):
+    """It takes all rows and has no depth limit, so even labels that are noise come back."""
+    df = rows_of(spark, noise, n=200)
+    found = forest.fit_tree(df, cell_rows=cell_rows).transform(df).collect()
+    assert len(found) == 200 and all(r.prediction == r.label == r.probability[1] for r in found)
+
+
 def test_a_tree_grows_until_every_leaf_is_pure():
     rng = np.random.default_rng(1)
     codes = rng.integers(0, 256, (500, 4)).astype(np.uint8)

@@ -154,3 +154,17 @@ def test_walk_forward_day_equals_a_separate_fit(spark, sf001):
     day = models.logistic_predictions(feats.filter("day_index = 72"), beta)
     assert got[72] == day.filter("prediction = label").count()
     assert sorted(got) == list(range(72, 90))
+
+
+def test_newton_passes_have_no_more_tasks_than_cores(spark, monkeypatch):
+    """Rows spread over many almost empty partitions are gathered once, not visited in every pass."""
+    rows = spark.range(200).selectExpr("array(id % 7 / 7D) as x", "int(id % 3 = 0) as y").repartition(50)
+    tasks, totals = [], fitting._totals
+
+    def counted(data, *rest):
+        tasks.append(data.rdd.getNumPartitions())
+        return totals(data, *rest)
+
+    monkeypatch.setattr(fitting, "_totals", counted)
+    fitting.newton_fit(rows, "x", "y", None, 1)
+    assert 0 < max(tasks) <= spark.sparkContext.defaultParallelism
