county_daily_long: gather a series' days before making rows of them

Symptom: Turning the wide county series into one row per day took far more CPU than reading and writing the rows needs.
Evidence: The stage that makes and writes 32.4 million rows took 47 of about 57 CPU seconds. The generator built a struct for each of 90 columns, which makes one method of over 11,000 bytes of bytecode with the row loop in it; the JVM only interprets methods of over 8,000.
Fix: melt_dates gathers the values of a row in an array first, and the generator only walks through that array. The date comes from the value's position.
Effect: at 1 GB of input CPU 1084 -> 673 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 88 -> 52 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5799 -> 2630 s, shuffle 5.90 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 224 -> 83 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1092 -> 578 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 91 -> 43 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,9 +1,9 @@
 """Reshaping: wide day columns to rows, day calendars, per-key totals.
 
-Wide series are unpivoted with one generator over an array of (date, value) structs
-whose dates are literals, so the plan carries no per-row string parsing of column names
-and stays in one codegen stage. Aggregations over wide tables are done before the
-unpivot where the semantics allow, which shrinks what is shuffled by the number of days.
+Wide series are unpivoted with one generator over the array of a row's values. Each value's
+position gives its date from a literal array, so the plan carries no per-row string parsing
+of column names. Aggregations over wide tables are done before the unpivot where the
+semantics allow, which shrinks what is shuffled by the number of days.
 """
 
 from __future__ import annotations
@@ -38,11 +38,12 @@ def melt_dates(
     """One row per input row and day column: ``ids``, ``period`` (date), ``value``.
     NULL cells are kept."""
     day_cols = list(day_cols) if day_cols is not None else wide_day_columns(df)
-    pairs = F.array(*[
-        F.struct(F.lit(day).alias(period), F.col(name).cast("double").alias(value))
-        for name, day in day_cols
-    ])
-    return df.select(*ids, F.inline(pairs))
+    # The values are gathered before the generator, not in it: one method with both is too long for
+    # the JVM to compile well, and every row made would pay for that.
+    values = F.array(*[F.col(name).cast("double") for name, _ in day_cols])
+    days = F.array(*[F.lit(day) for _, day in day_cols])
+    long = df.select(*ids, values.alias("_values")).select(*ids, F.posexplode("_values").alias("_day", value))
+    return long.select(*ids, F.get(days, F.col("_day")).alias(period), value)
 
 
 def date_spine(start: dt.date, end: dt.date) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.operators import metrics, modeling
-from panelscore.plans import events, merge, models, trends
+from panelscore.plans import events, merge, models, panel, trends
 from panelscore.sources import files, jsonbody, parts
 from panelscore.streaming import air_stream
 
@@ -112,3 +112,17 @@ def test_a_rerun_replaces_the_result_table(spark, scratch):
         assert [r.x for r in got.collect()] == [r.x for r in spark.read.parquet(f"{scratch}/t").collect()] == [value]
     assert merge.committed_versions(spark, f"{scratch}/t") == [3]
     assert [r.x for r in spark.read.parquet(f"{scratch}/t/_former/v=1").collect()] == [1]
+
+
+def test_county_series_keep_null_cells_and_null_ids(spark):
+    schema = "uid long, fips string, province_state string, measure string, d_2020_01_23 double, d_2020_01_22 double"
+    rows = [(1, "1", " X ", "deaths", 4.0, None), (1, "1", " X ", "deaths", 4.0, None), (2, None, "Y", None, None, None), (None, "3", "Z", "deaths", 1.0, 2.0)]
+    got = panel.county_long(spark.createDataFrame(rows, schema))
+    assert got.columns == ["uid", "fips", "province_state", "measure", "obs_date", "value"]
+    first, second = dt.date(2020, 1, 22), dt.date(2020, 1, 23)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (1, "1", " X ", "deaths", first, None), (1, "1", " X ", "deaths", second, 4.0),
+        (2, None, "Y", None, first, None), (2, None, "Y", None, second, None),
+        (None, "3", "Z", "deaths", first, 2.0), (None, "3", "Z", "deaths", second, 1.0),
+    ], key=str)
+    assert panel.county_long(spark.createDataFrame([], schema)).count() == 0

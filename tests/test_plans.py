@@ -60,3 +60,11 @@ def test_wide_rows_are_summed_before_any_exchange(spark, sf001):
     final = _plan(df).split("Initial Plan")[0]
     exchanges = [line for line in final.splitlines() if "Exchange hashpartitioning(uid" in line and "d_2020_01_22" in line]
     assert len(exchanges) <= 1 and "LeftAnti" in final and "BroadcastHashJoin" in final
+
+
+def test_generator_of_days_does_not_gather_the_wide_row(spark, sf0001):
+    """With some ninety columns in the generator, the method that makes the long rows is too long to be compiled well."""
+    long = panel.county_long(panel.read_table(spark, sf0001, "case_series_wide"))
+    plan = long._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate " in line]
+    assert len(generators) == 1 and "d_2020_01_22" not in generators[0]
