air_run_means: place a region's records on the calendar by one sort

Symptom: Averaging air readings over runs of regions took far more CPU than parsing the pages, and grew faster than its input.
Evidence: Two stages of 18 to 19 CPU seconds each filled the calendar, against 28 for parsing. For each of 118 days, every region's whole list of records was searched.
Fix: calendar_records sorts a region's days and records together and keeps the last entry of each date, so a later record still wins a repeated date and a day without one stays missing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 928 -> 688 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4296 -> 2791 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 76 -> 79 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 983 -> 695 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -131,14 +131,14 @@ def latest_region_pages(pages: DataFrame) -> DataFrame:
 
 def calendar_records(start: dt.date, end: dt.date) -> Column:
     """For each calendar day its record (``hit``) among ``recs``, NULL without one; the later
-    record wins a repeated date."""
-    return F.transform(
-        date_spine(start, end),
-        lambda d: F.struct(
-            d.alias("obs_date"),
-            F.try_element_at(F.filter(F.col("recs"), lambda r: r["obs_date"] == d), F.lit(-1)).alias("hit"),
-        ),
-    )
+    record wins a repeated date. Days and records are sorted together, so no day searches all records."""
+    days = F.transform(date_spine(start, end), lambda d: F.struct(d.alias("obs_date"), F.lit(None).alias("hit")))
+    dated = F.filter(F.coalesce("recs", F.array()), lambda r: r["obs_date"].between(F.lit(start), F.lit(end)))
+    hits = F.transform(dated, lambda r: F.struct(r["obs_date"].alias("obs_date"), r.alias("hit")))
+    # A day without a record sorts before its records, and these by number: the last entry of a date counts.
+    entries = F.sort_array(F.concat(days, hits))
+    pairs = F.arrays_zip(entries.alias("day"), F.slice(entries, 2, F.size(entries)).alias("next"))
+    return F.filter(pairs, lambda p: ~p["day"]["obs_date"].eqNullSafe(p["next"]["obs_date"]))["day"]
 
 
 def densify_readings(latest: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

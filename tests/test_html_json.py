@@ -76,6 +76,40 @@ def test_region_daily_latest_page_repeats_and_gaps(spark):
         (1, 12.0, 1), (2, 0.0, 0), (3, 0.0, 0)]
 
 
+def test_calendar_takes_the_later_record_of_a_day(spark):
+    day = lambda n: dt.date(2020, 1, n)
+    # Records are made up for the test: repeated, undated and late ones, no records at all.
+    rows = [
+        ("a", [(0, day(2), 5), (1, day(2), None), (2, None, 7), (3, day(9), 1)]), ("b", None), ("c", []),
+        (None, [(0, day(3), 1), (1, day(1), 2), (2, day(3), 3)]),
+    ]
+    df = spark.createDataFrame(rows, "region_id string, recs array<struct<record: int, obs_date: date, reading: int>>")
+    got = df.select("region_id", air.calendar_records(day(1), day(3)).alias("days")).collect()
+    assert {r.region_id: [(d.obs_date.day, d.hit and (d.hit.record, d.hit.reading)) for d in r.days] for r in got} == {
+        "a": [(1, None), (2, (1, None)), (3, None)],
+        "b": [(1, None), (2, None), (3, None)],
+        "c": [(1, None), (2, None), (3, None)],
+        None: [(1, (1, 2)), (2, None), (3, (2, 3))],
+    }
+
+
+def _until_closed(text):
+    """``text`` up to the parenthesis that closes the one before it."""
+    opened = 1
+    for i, c in enumerate(text):
+        opened += (c == "(") - (c == ")")
+        if not opened:
+            return text[:i]
+    return text
+
+
+def test_no_calendar_day_searches_all_records(spark):
+    df = spark.createDataFrame([], "recs array<struct<record: int, obs_date: date, reading: int>>")
+    days = df.select(air.calendar_records(dt.date(2020, 1, 1), dt.date(2020, 1, 3)).alias("days"))
+    per_element = days._jdf.queryExecution().analyzed().toString().split("lambdafunction(")[1:]
+    assert per_element and all("recs#" not in _until_closed(text) for text in per_element)
+
+
 def test_bad_and_empty_json_give_no_rows(spark):
     schema = SCHEMAS["trend_responses"]
     good = ')]}\',{"default": {"geoMapData": [{"geoCode": "A-1", "geoName": "n", "value": [1, 2, 3, 4, 5]}]}}'
